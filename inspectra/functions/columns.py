@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from inspectra.schemas import ISO_FORMAT, NO_DEFECT, SHIFT_STARTS, SLASH_FORMAT
 
 # Exact text layouts of the accepted event-time formats: a regular expression
-# that must match the whole text, and the capture-group number of year, month,
-# day, hour, minute and second.
+# that must match the whole text, and the (start, length) of year, month, day,
+# hour, minute and second within it.
 _LAYOUTS = {
-    ISO_FORMAT: (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    SLASH_FORMAT: (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$", (3, 2, 1, 4, 5, 6)),
+    ISO_FORMAT: (
+        r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$",
+        ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)),
+    ),
+    SLASH_FORMAT: (
+        r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$",
+        ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2)),
+    ),
 }
 
 
@@ -43,10 +49,10 @@ def parse_wall_clock(text: str | Column, fmt: str) -> Column:
     c = col_of(text)
     if fmt not in _LAYOUTS:
         return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
-    pattern, groups = _LAYOUTS[fmt]
-    y, mo, d, h, mi, s = (F.regexp_extract(c, pattern, g).cast("int") for g in groups)
-    valid = c.rlike(pattern) & (s < 60) & (y >= 1)
-    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    pattern, fields = _LAYOUTS[fmt]
+    # One match decides the shape; the fields are then plain digit substrings.
+    y, mo, d, h, mi, s = (F.substring(c, start, length).cast("int") for start, length in fields)
+    return F.when(c.rlike(pattern), F.when((s < 60) & (y >= 1), F.try_make_timestamp_ntz(y, mo, d, h, mi, s)))
 
 
 def parse_first_format(text: str | Column, formats: Sequence[str]) -> Column:

@@ -44,7 +44,7 @@ def conform_codes(
     """
     mkey = master_key or key
     keys = master.select(F.col(mkey).alias("_master_key")).where(F.col("_master_key").isNotNull()).distinct()
-    keys = bounded_broadcast(keys, max_broadcast_rows)
+    keys = bounded_broadcast(keys, max_broadcast_rows, bound=master)
     joined = df.join(keys, F.col(key) == F.col("_master_key"), "left")
     return joined.withColumn(
         key, F.when(F.col("_master_key").isNull(), F.lit(unknown)).otherwise(F.col(key))

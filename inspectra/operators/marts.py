@@ -51,25 +51,31 @@ def attach_weight(
     )
     if not attrs:
         lookup = lookup.where(F.col("_n") > 1)
-    lookup = bounded_broadcast(lookup, max_broadcast_rows)
+    lookup = bounded_broadcast(lookup, max_broadcast_rows, bound=dim)
     joined = fact.join(lookup, fact[key] == lookup[k], "left").drop(k)
     return joined.withColumn(weight, F.coalesce(F.col("_n"), F.lit(1)).cast("long")).drop("_n")
 
 
-def _star_weighted(
+def weighted_star(
     fact: DataFrame,
     vehicle: DataFrame,
     station: DataFrame,
     defect: DataFrame,
-    vehicle_attrs: Sequence[tuple[str, str]] = (),
-    station_attrs: Sequence[tuple[str, str]] = (),
-    defect_attrs: Sequence[tuple[str, str]] = (),
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Fact rows with the requested dimension attributes and a star-row weight ``w``."""
-    out = attach_weight(fact, defect, "defect_id", defect_attrs, "_wd", max_broadcast_rows)
-    out = attach_weight(out, station, "station_id", station_attrs, "_ws", max_broadcast_rows)
-    out = attach_weight(out, vehicle, "vin", vehicle_attrs, "_wv", max_broadcast_rows)
+    """Fact rows with the dimension attributes the marts group by, and a star-row weight ``w``.
+
+    One row per fact row and distinct (model, color), (station_id, zone) and
+    severity of its matches; ``w`` is how many star rows that combination
+    stands for.  The four marts are sums over these rows, so a pipeline can
+    build them once (one shuffle of the fact by vin at most) and aggregate
+    all marts from the stored result.
+    """
+    out = attach_weight(fact, defect, "defect_id", [("severity_level", "severity_level")], "_wd",
+                        max_broadcast_rows)
+    out = attach_weight(out, station, "station_id", [("station_id", "dim_station_id"), ("zone_name", "zone_name")],
+                        "_ws", max_broadcast_rows)
+    out = attach_weight(out, vehicle, "vin", [("model", "model"), ("color", "color")], "_wv", max_broadcast_rows)
     return out.withColumn("w", F.col("_wd") * F.col("_ws") * F.col("_wv")).drop("_wd", "_ws", "_wv")
 
 
@@ -88,23 +94,15 @@ def _duration_stats(column: str = "inspection_duration_seconds") -> list[Column]
     ]
 
 
-def agg_daily_defects_by_model(
-    fact: DataFrame, vehicle: DataFrame, station: DataFrame, defect: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def daily_defects_by_model(weighted: DataFrame) -> DataFrame:
     """Defective star rows per day and model: critical, minor, unknown and total counts.
 
     ``unknown`` is a NULL severity (an unknown code, or a master code without
     severity); ``total`` counts rows with an id, so other severities (MAJOR)
-    appear only there.
+    appear only there.  Groups with no defective row have no row.
     """
-    rows = _star_weighted(
-        defective_only(fact), vehicle, station, defect,
-        vehicle_attrs=[("model", "model")], defect_attrs=[("severity_level", "severity_level")],
-        max_broadcast_rows=max_broadcast_rows,
-    )
     sev = F.col("severity_level")
-    return rows.groupBy("date_key", "model").agg(
+    return defective_only(weighted).groupBy("date_key", "model").agg(
         _wsum(sev == F.lit("CRITICAL")).alias("critical_defects"),
         _wsum(sev == F.lit("MINOR")).alias("minor_defects"),
         _wsum(sev.isNull()).alias("unknown_defects"),
@@ -112,21 +110,13 @@ def agg_daily_defects_by_model(
     )
 
 
-def agg_station_bottlenecks(
-    fact: DataFrame, vehicle: DataFrame, station: DataFrame, defect: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def station_bottlenecks(weighted: DataFrame) -> DataFrame:
     """Duration average (2 places, half up), minimum and maximum per day, station, zone and shift.
 
     Groups use the matched master's station id, so every station without a
     master row falls into one NULL group per day and shift.
     """
-    rows = _star_weighted(
-        fact, vehicle, station, defect,
-        station_attrs=[("station_id", "dim_station_id"), ("zone_name", "zone_name")],
-        max_broadcast_rows=max_broadcast_rows,
-    )
-    agg = rows.groupBy("date_key", "dim_station_id", "zone_name", "shift_number").agg(*_duration_stats())
+    agg = weighted.groupBy("date_key", "dim_station_id", "zone_name", "shift_number").agg(*_duration_stats())
     return agg.select(
         "date_key",
         F.col("dim_station_id").alias("station_id"),
@@ -138,34 +128,24 @@ def agg_station_bottlenecks(
     )
 
 
-def agg_quality_by_color(
-    fact: DataFrame, vehicle: DataFrame, station: DataFrame, defect: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, unknown: str = UNKNOWN_CODE,
-) -> DataFrame:
+def quality_by_color(weighted: DataFrame, unknown: str = UNKNOWN_CODE) -> DataFrame:
     """Defective star rows per day, colour and severity (NULL severity shown as UNKNOWN)."""
-    rows = _star_weighted(
-        defective_only(fact), vehicle, station, defect,
-        vehicle_attrs=[("color", "color")], defect_attrs=[("severity_level", "_severity")],
-        max_broadcast_rows=max_broadcast_rows,
+    rows = defective_only(weighted).withColumn(
+        "severity_level", F.coalesce(F.col("severity_level"), F.lit(unknown))
     )
-    rows = rows.withColumn("severity_level", F.coalesce(F.col("_severity"), F.lit(unknown)))
     return rows.groupBy("date_key", "color", "severity_level").agg(
         _wsum(F.col("inspection_id").isNotNull()).alias("defect_count")
     )
 
 
-def agg_shift_performance(
-    fact: DataFrame, vehicle: DataFrame, station: DataFrame, defect: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def shift_performance(weighted: DataFrame) -> DataFrame:
     """Per day and shift: inspections with an id, sum of defect flags, mean duration (2 places).
 
     Inspections are rows, not distinct vehicles; the flag sum also counts rows
     without an id, so it can exceed the inspection count.
     """
-    rows = _star_weighted(fact, vehicle, station, defect, max_broadcast_rows=max_broadcast_rows)
     d = F.col("inspection_duration_seconds")
-    agg = rows.groupBy("date_key", "shift_number").agg(
+    agg = weighted.groupBy("date_key", "shift_number").agg(
         _wsum(F.col("inspection_id").isNotNull()).alias("total_cars_inspected"),
         F.coalesce(F.sum(F.col("is_defective_flag") * F.col("w")), F.lit(0)).cast("long").alias("total_defective_cars"),
         F.sum(d * F.col("w")).alias("_dsum"),
@@ -180,6 +160,26 @@ def agg_shift_performance(
     )
 
 
+def agg_daily_defects_by_model(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
+    """:func:`daily_defects_by_model` straight from the fact and the dimensions."""
+    return daily_defects_by_model(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+
+
+def agg_station_bottlenecks(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
+    """:func:`station_bottlenecks` straight from the fact and the dimensions."""
+    return station_bottlenecks(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+
+
+def agg_quality_by_color(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
+    """:func:`quality_by_color` straight from the fact and the dimensions."""
+    return quality_by_color(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+
+
+def agg_shift_performance(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
+    """:func:`shift_performance` straight from the fact and the dimensions."""
+    return shift_performance(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+
+
 def shift_defect_rate(shift_performance: DataFrame) -> DataFrame:
     """Unrounded defective / inspected per day and shift; NULL when nothing was inspected."""
     return shift_performance.select(

@@ -90,7 +90,7 @@ def orphan_keys(
         .distinct()
     )
     keys = master.select(F.upper(F.col(mkey)).alias("_upper_key")).where(F.col("_upper_key").isNotNull()).distinct()
-    keys = bounded_broadcast(keys, max_broadcast_rows)
+    keys = bounded_broadcast(keys, max_broadcast_rows, bound=master)
     return values.join(keys, F.upper(F.col(key)) == F.col("_upper_key"), "left_anti")
 
 

@@ -22,7 +22,7 @@ def orphan_values(
     """Non-NULL values of ``key`` equal to no master key (exact), with their row counts."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
     keys = master.select(F.col(key).alias("_master_key")).where(F.col("_master_key").isNotNull()).distinct()
-    keys = bounded_broadcast(keys, max_broadcast_rows)
+    keys = bounded_broadcast(keys, max_broadcast_rows, bound=master)
     return counts.join(keys, F.col(key) == F.col("_master_key"), "left_anti")
 
 

@@ -33,6 +33,8 @@ TableHook = Callable[[str, str], None]
 SILVER = "silver"
 GOLD = "gold"
 RESULTS = "_quality_results"
+# Working table of the Gold build; the leading underscore keeps it out of registration.
+WEIGHTED_STAR = "_weighted_star"
 
 
 def _written(hook: TableHook | None, layer: str, name: str) -> None:
@@ -90,13 +92,13 @@ def build_gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_marts(fact: DataFrame, vehicle: DataFrame, station: DataFrame, defect: DataFrame) -> dict[str, DataFrame]:
-    """The four marts over the fact and the dimensions."""
+def build_marts(weighted: DataFrame) -> dict[str, DataFrame]:
+    """The four marts over weighted star rows (see :func:`marts.weighted_star`)."""
     return {
-        "agg_daily_defects_by_model": marts.agg_daily_defects_by_model(fact, vehicle, station, defect),
-        "agg_station_bottlenecks": marts.agg_station_bottlenecks(fact, vehicle, station, defect),
-        "agg_quality_by_color": marts.agg_quality_by_color(fact, vehicle, station, defect),
-        "agg_shift_performance": marts.agg_shift_performance(fact, vehicle, station, defect),
+        "agg_daily_defects_by_model": marts.daily_defects_by_model(weighted),
+        "agg_station_bottlenecks": marts.station_bottlenecks(weighted),
+        "agg_quality_by_color": marts.quality_by_color(weighted),
+        "agg_shift_performance": marts.shift_performance(weighted),
     }
 
 
@@ -119,8 +121,13 @@ def silver_to_gold(
         _written(on_table_written, GOLD, name)
     gold = {n: read_table(spark, table_path(gold_root, n), fmt) for n in
             ("fact_inspections", "dim_vehicle", "dim_station", "dim_defect")}
-    built = build_marts(gold["fact_inspections"], gold["dim_vehicle"], gold["dim_station"], gold["dim_defect"])
-    for name, df in built.items():
+    # The fact joined once to per-key dimension summaries; every mart is an
+    # aggregation of this stored table, so the fact is shuffled by vin at most once.
+    weighted_path = table_path(gold_root, WEIGHTED_STAR)
+    weighted = marts.weighted_star(gold["fact_inspections"], gold["dim_vehicle"], gold["dim_station"],
+                                   gold["dim_defect"])
+    write_table(weighted, weighted_path, fmt, overwrite_schema=True)
+    for name, df in build_marts(read_table(spark, weighted_path, fmt)).items():
         write_table(df, table_path(gold_root, name), fmt, overwrite_schema=True)
         _written(on_table_written, GOLD, name)
     return gold["fact_inspections"]

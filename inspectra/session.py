@@ -40,13 +40,21 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows per partition, so it is cheap
-    for a small table and bounded for a large one.  A larger table is returned
-    unhinted and joined by shuffle.
+    ``bound`` is a DataFrame with at least as many rows as ``df`` - typically
+    the raw master a lookup is derived from by filtering, projecting or
+    grouping - so the check never has to run the derivation itself.  The
+    check fetches at most ``max_rows + 1`` one-column rows and stops reading as
+    soon as it has them, so it costs one small task for a master and stays
+    bounded for a table that grows.  A larger side is returned unhinted: the
+    planner then joins by shuffle, and adaptive execution may still switch to
+    a broadcast once it has measured the side at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    source = df if bound is None else bound
+    if len(source.select(F.lit(1)).take(max_rows + 1)) <= max_rows:
         return F.broadcast(df)
     return df
