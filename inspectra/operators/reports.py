@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inspectra.functions.columns import date_key, share
+from inspectra.functions.columns import date_key, half_up_ratio, share
 from inspectra.operators.marts import attach_weight, defective_only
+from inspectra.operators.quality import inspection_rules
 from inspectra.schemas import NO_DEFECT, UNKNOWN_CODE
 from inspectra.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
@@ -254,3 +255,59 @@ def mart_reconciliation(
         for n, e, a in pairs
     ])))
     return checks.withColumn("ok", F.col("expected") == F.col("actual"))
+
+
+def source_file_quality(silver: DataFrame, rules=None, late_after_seconds: int = 86_400,
+                        unknown: str = UNKNOWN_CODE) -> DataFrame:
+    """Per delivered source file: rows, rows failing any rule, unknown codes and late rows.
+
+    A row is late when it landed more than ``late_after_seconds`` after its
+    parsed event time.  One pass with map-side partial aggregation per file.
+    """
+    checks = list(rules or inspection_rules())
+    any_fail = F.lit(False)
+    for r in checks:
+        any_fail = any_fail | r.fails
+    lag = F.timestamp_diff("SECOND", F.col("timestamp"), F.col("landed_at"))
+    return silver.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(any_fail).cast("long").alias("failing_rows"),
+        F.count_if(F.col("defect_id") == F.lit(unknown)).cast("long").alias("unknown_codes"),
+        F.count_if(lag > late_after_seconds).cast("long").alias("late_rows"),
+    )
+
+
+def station_hourly_load(silver: DataFrame) -> DataFrame:
+    """Per station id as logged (NULL a group) and hour of day: rows and mean duration (2 places).
+
+    Rows without a parsed time are left out, since they have no hour.
+    """
+    d = F.col("inspection_duration_seconds")
+    agg = (
+        silver.where(F.col("timestamp").isNotNull())
+        .groupBy("station_id", F.hour("timestamp").cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("inspections"), F.sum(d).alias("_s"), F.count(d).alias("_n"))
+    )
+    return agg.select("station_id", "hour", "inspections", half_up_ratio("_s", "_n").alias("avg_duration"))
+
+
+def repeat_defects_by_vehicle(silver: DataFrame, no_defect: str = NO_DEFECT, unknown: str = UNKNOWN_CODE) -> DataFrame:
+    """Vehicles on which one real defect code was found on two or more rows.
+
+    Per (vin, code): occurrences, first and last parsed time, and distinct
+    stations that found it.  Passes and unknown codes are not defects of a
+    known kind and are left out; repeated rows count as found again.
+    """
+    ts = F.col("timestamp")
+    return (
+        silver.where(F.col("vin").isNotNull() & ~F.col("defect_id").isin(no_defect, unknown))
+        .groupBy("vin", "defect_id")
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.min(ts).alias("first_found_at"),
+            F.max(ts).alias("last_found_at"),
+            F.countDistinct("station_id").cast("long").alias("stations"),
+        )
+        .where(F.col("occurrences") >= 2)
+    )

@@ -379,3 +379,17 @@ def write_fact_partitioned(spark: SparkSession, root: str) -> DataFrame:
     schema = fact.schema
     tables.write_partitioned(fact, location, "date_key")
     return tables.read_partitioned(spark, location, schema).select(*FACT_COLUMNS)
+
+
+# Delivery and operations reports.
+
+def source_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    return reports.source_file_quality(_silver(spark, root))
+
+
+def station_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    return reports.station_hourly_load(_silver(spark, root))
+
+
+def repeat_defects_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeat_defects_by_vehicle(_silver(spark, root))

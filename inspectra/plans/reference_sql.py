@@ -459,6 +459,30 @@ UNION ALL SELECT 'agg_quality_by_color', count(*) FROM (
 UNION ALL SELECT 'agg_shift_performance', count(*) FROM (SELECT DISTINCT date_key, shift_number FROM star)"""
 
 
+SOURCE_FILE_QUALITY = f"""
+WITH {SILVER_CTE}
+SELECT source_file, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS "rows",
+       CAST(count(*) FILTER (WHERE vin IS NULL OR coalesce(length(vin) <> 17, true) OR "timestamp" IS NULL
+                                   OR coalesce(inspection_duration_seconds < 0, true)) AS BIGINT) AS failing_rows,
+       CAST(count(*) FILTER (WHERE defect_id = 'UNKNOWN') AS BIGINT) AS unknown_codes,
+       CAST(count(*) FILTER (WHERE date_diff('second', "timestamp", landed_at) > 86400) AS BIGINT) AS late_rows
+FROM silver GROUP BY source_file"""
+
+STATION_HOURLY_LOAD = f"""
+WITH {SILVER_CTE}
+SELECT station_id, CAST(hour("timestamp") AS INTEGER) AS "hour", CAST(count(*) AS BIGINT) AS inspections,
+       {_half_up("sum(inspection_duration_seconds)", "count(inspection_duration_seconds)")} AS avg_duration
+FROM silver WHERE "timestamp" IS NOT NULL
+GROUP BY station_id, hour("timestamp")"""
+
+REPEAT_DEFECTS_BY_VEHICLE = f"""
+WITH {SILVER_CTE}
+SELECT vin, defect_id, CAST(count(*) AS BIGINT) AS occurrences, min("timestamp") AS first_found_at,
+       max("timestamp") AS last_found_at, CAST(count(DISTINCT station_id) AS BIGINT) AS stations
+FROM silver WHERE vin IS NOT NULL AND defect_id NOT IN ('NONE', 'UNKNOWN')
+GROUP BY vin, defect_id HAVING count(*) >= 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -519,4 +543,7 @@ def reference_sql() -> dict[str, str]:
         "full_refresh": GOLD_ROW_COUNTS,
         "refresh_after_stop": GOLD_ROW_COUNTS,
         "register_gold_tables": GOLD_ROW_COUNTS,
+        "source_file_quality": SOURCE_FILE_QUALITY,
+        "station_hourly_load": STATION_HOURLY_LOAD,
+        "repeat_defects_by_vehicle": REPEAT_DEFECTS_BY_VEHICLE,
     }
