@@ -123,3 +123,25 @@ def test_defect_pareto_ranks_and_shares(spark, sf_small):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     assert rows[-1]["cumulative_share"] == 1.0
     assert all(a["defect_count"] >= b["defect_count"] for a, b in zip(rows, rows[1:]))
+
+
+def test_shuffle_join_fallback_gives_the_same_results(spark, odd_dir):
+    raw = _inputs(spark, odd_dir)
+    vehicle, station, defect = raw[VEHICLES], raw[STATIONS], raw[DEFECTS]
+
+    def build(max_rows):
+        silver = cleanse.clean_inspections(raw[INSPECTION_LOGS], defect, max_broadcast_rows=max_rows)
+        weighted = marts.weighted_star(star.fact_inspections(silver), vehicle, station, defect, max_rows)
+        return silver, marts.shift_performance(weighted), marts.daily_defects_by_model(weighted)
+
+    broadcast = build(200_000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = build(0)
+        plan = shuffled[1]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        for a, b in zip(broadcast, shuffled):
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
