@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inspectra.functions.columns import half_up_ratio, share
 from inspectra.schemas import UNKNOWN_CODE
-from inspectra.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from inspectra.session import DEFAULT_BROADCAST_ROWS, lookup_join
 
 
 def defective_only(df: DataFrame) -> DataFrame:
@@ -51,8 +51,7 @@ def attach_weight(
     )
     if not attrs:
         lookup = lookup.where(F.col("_n") > 1)
-    lookup = bounded_broadcast(lookup, max_broadcast_rows, bound=dim)
-    joined = fact.join(lookup, fact[key] == lookup[k], "left").drop(k)
+    joined = lookup_join(fact, lookup, key, k, bound=dim, max_rows=max_broadcast_rows).drop(k)
     return joined.withColumn(weight, F.coalesce(F.col("_n"), F.lit(1)).cast("long")).drop("_n")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inspectra.functions.columns import date_key, defect_flag, shift_number
 from inspectra.schemas import FACT_COLUMNS, NO_DEFECT, SHIFT_STARTS
-from inspectra.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from inspectra.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, lookup_join
 
 
 def dim_vehicle(vehicles: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def star_join(
     it exactly once, so year, month and day follow from ``date_key`` and the
     join is skipped.
     """
-    f = fact.alias("f")
-    v = bounded_broadcast(vehicle.select("vin", "model", "trim", "color"), max_broadcast_rows).alias("v")
+    v = vehicle.select(F.col("vin").alias("v_vin"), "model", "trim", "color")
+    f = lookup_join(fact, v, "vin", "v_vin", max_rows=max_broadcast_rows).alias("f")
     s = bounded_broadcast(
         station.select(F.col("station_id").alias("dim_station_id"), "zone_name", "inspection_type"),
         max_broadcast_rows,
@@ -103,15 +103,14 @@ def star_join(
         defect.select(F.col("defect_id").alias("dim_defect_id"), "severity_level"), max_broadcast_rows
     ).alias("d")
     out = (
-        f.join(v, F.col("f.vin") == F.col("v.vin"), "left")
-        .join(s, F.col("f.station_id") == F.col("s.dim_station_id"), "left")
+        f.join(s, F.col("f.station_id") == F.col("s.dim_station_id"), "left")
         .join(d, F.col("f.defect_id") == F.col("d.dim_defect_id"), "left")
     )
     fact_cols = [F.col(f"f.{c}") for c in FACT_COLUMNS]
     dims = [
-        F.col("v.model"),
-        F.col("v.trim"),
-        F.col("v.color"),
+        F.col("f.model"),
+        F.col("f.trim"),
+        F.col("f.color"),
         F.col("s.dim_station_id"),
         F.col("s.zone_name"),
         F.col("s.inspection_type"),

@@ -40,6 +40,16 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def fits_broadcast(bound: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``bound`` is proven to hold at most ``max_rows`` rows.
+
+    The check fetches at most ``max_rows + 1`` one-column rows and stops
+    reading as soon as it has them, so it costs one small task for a master
+    and stays bounded for a table that grows.
+    """
+    return len(bound.select(F.lit(1)).take(max_rows + 1)) <= max_rows
+
+
 def bounded_broadcast(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
 ) -> DataFrame:
@@ -47,14 +57,36 @@ def bounded_broadcast(
 
     ``bound`` is a DataFrame with at least as many rows as ``df`` - typically
     the raw master a lookup is derived from by filtering, projecting or
-    grouping - so the check never has to run the derivation itself.  The
-    check fetches at most ``max_rows + 1`` one-column rows and stops reading as
-    soon as it has them, so it costs one small task for a master and stays
-    bounded for a table that grows.  A larger side is returned unhinted: the
-    planner then joins by shuffle, and adaptive execution may still switch to
-    a broadcast once it has measured the side at run time.
+    grouping - so the check never has to run the derivation itself.  A larger
+    side is returned unhinted: the planner then joins by shuffle, and adaptive
+    execution may still switch to a broadcast once it has measured the side
+    at run time.
     """
-    source = df if bound is None else bound
-    if len(source.select(F.lit(1)).take(max_rows + 1)) <= max_rows:
+    if fits_broadcast(df if bound is None else bound, max_rows):
         return F.broadcast(df)
     return df
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    lookup_key: str,
+    bound: DataFrame | None = None,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left join of ``df`` to ``lookup`` on ``df[key] == lookup[lookup_key]``.
+
+    A lookup proven small (see :func:`fits_broadcast`) is broadcast.  Otherwise
+    the join shuffles both sides by key; rows of ``df`` whose text key is NULL
+    can match nothing, so they are given distinct, never-matching shuffle keys
+    instead of all hashing to one partition, and a residual condition keeps
+    them unmatched.  Hot non-NULL keys are left to adaptive execution, which
+    splits a skewed partition of the preserved side.
+    """
+    if fits_broadcast(lookup if bound is None else bound, max_rows):
+        return df.join(F.broadcast(lookup), df[key] == lookup[lookup_key], "left")
+    if dict(df.dtypes).get(key) != "string":
+        return df.join(lookup, df[key] == lookup[lookup_key], "left")
+    spread = F.coalesce(df[key], F.concat(F.lit("\u0000null:"), F.xxhash64(*[df[c] for c in df.columns]).cast("string")))
+    return df.join(lookup, (spread == lookup[lookup_key]) & df[key].isNotNull(), "left")

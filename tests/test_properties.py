@@ -145,3 +145,17 @@ def test_shuffle_join_fallback_gives_the_same_results(spark, odd_dir):
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_star_join_shuffle_path_keeps_null_vins_unmatched(spark, odd_dir):
+    raw = _inputs(spark, odd_dir)
+    fact = star.fact_inspections(cleanse.clean_inspections(raw[INSPECTION_LOGS], raw[DEFECTS]))
+    broadcast = star.star_join(fact, raw[VEHICLES], raw[STATIONS], raw[DEFECTS])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = star.star_join(fact, raw[VEHICLES], raw[STATIONS], raw[DEFECTS], max_broadcast_rows=0)
+        assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+        assert shuffled.where("vin IS NULL AND model IS NOT NULL").count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
