@@ -55,26 +55,34 @@ def attach_weight(
     return joined.withColumn(weight, F.coalesce(F.col("_n"), F.lit(1)).cast("long")).drop("_n")
 
 
+VEHICLE_ATTRS = (("model", "model"), ("color", "color"))
+STATION_ATTRS = (("station_id", "dim_station_id"), ("zone_name", "zone_name"))
+DEFECT_ATTRS = (("severity_level", "severity_level"),)
+
+
 def weighted_star(
     fact: DataFrame,
     vehicle: DataFrame,
     station: DataFrame,
     defect: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    vehicle_attrs: Sequence[tuple[str, str]] = VEHICLE_ATTRS,
+    station_attrs: Sequence[tuple[str, str]] = STATION_ATTRS,
+    defect_attrs: Sequence[tuple[str, str]] = DEFECT_ATTRS,
 ) -> DataFrame:
     """Fact rows with the dimension attributes the marts group by, and a star-row weight ``w``.
 
-    One row per fact row and distinct (model, color), (station_id, zone) and
-    severity of its matches; ``w`` is how many star rows that combination
-    stands for.  The four marts are sums over these rows, so a pipeline can
-    build them once (one shuffle of the fact by vin at most) and aggregate
-    all marts from the stored result.
+    One row per fact row and distinct combination of the requested
+    attributes of its matches (by default model and colour, station id and
+    zone, severity); ``w`` is how many star rows that combination stands for.
+    The four marts are sums over these rows, so a pipeline can build them
+    once (one shuffle of the fact by vin at most) and aggregate every mart
+    from the stored result.  A single mart asks only for the attributes it
+    groups by, which keeps its lookups as small as possible.
     """
-    out = attach_weight(fact, defect, "defect_id", [("severity_level", "severity_level")], "_wd",
-                        max_broadcast_rows)
-    out = attach_weight(out, station, "station_id", [("station_id", "dim_station_id"), ("zone_name", "zone_name")],
-                        "_ws", max_broadcast_rows)
-    out = attach_weight(out, vehicle, "vin", [("model", "model"), ("color", "color")], "_wv", max_broadcast_rows)
+    out = attach_weight(fact, defect, "defect_id", defect_attrs, "_wd", max_broadcast_rows)
+    out = attach_weight(out, station, "station_id", station_attrs, "_ws", max_broadcast_rows)
+    out = attach_weight(out, vehicle, "vin", vehicle_attrs, "_wv", max_broadcast_rows)
     return out.withColumn("w", F.col("_wd") * F.col("_ws") * F.col("_wv")).drop("_wd", "_ws", "_wv")
 
 
@@ -161,22 +169,29 @@ def shift_performance(weighted: DataFrame) -> DataFrame:
 
 def agg_daily_defects_by_model(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
     """:func:`daily_defects_by_model` straight from the fact and the dimensions."""
-    return daily_defects_by_model(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+    weighted = weighted_star(fact, vehicle, station, defect, max_broadcast_rows,
+                             vehicle_attrs=(("model", "model"),), station_attrs=())
+    return daily_defects_by_model(weighted)
 
 
 def agg_station_bottlenecks(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
     """:func:`station_bottlenecks` straight from the fact and the dimensions."""
-    return station_bottlenecks(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+    weighted = weighted_star(fact, vehicle, station, defect, max_broadcast_rows, vehicle_attrs=(), defect_attrs=())
+    return station_bottlenecks(weighted)
 
 
 def agg_quality_by_color(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
     """:func:`quality_by_color` straight from the fact and the dimensions."""
-    return quality_by_color(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+    weighted = weighted_star(fact, vehicle, station, defect, max_broadcast_rows,
+                             vehicle_attrs=(("color", "color"),), station_attrs=())
+    return quality_by_color(weighted)
 
 
 def agg_shift_performance(fact, vehicle, station, defect, max_broadcast_rows=DEFAULT_BROADCAST_ROWS):
     """:func:`shift_performance` straight from the fact and the dimensions."""
-    return shift_performance(weighted_star(fact, vehicle, station, defect, max_broadcast_rows))
+    weighted = weighted_star(fact, vehicle, station, defect, max_broadcast_rows,
+                             vehicle_attrs=(), station_attrs=(), defect_attrs=())
+    return shift_performance(weighted)
 
 
 def shift_defect_rate(shift_performance: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,31 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+# Outcomes of size checks on file-backed tables, keyed by the plan and its exact
+# data files; a rewritten table has new file names, so it is checked afresh.
+_SIZE_CHECKS: OrderedDict[tuple, bool] = OrderedDict()
+_SIZE_CHECKS_KEPT = 256
+
+
 def fits_broadcast(bound: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``bound`` is proven to hold at most ``max_rows`` rows.
 
     The check fetches at most ``max_rows + 1`` one-column rows and stops
     reading as soon as it has them, so it costs one small task for a master
-    and stays bounded for a table that grows.
+    and stays bounded for a table that grows.  For tables read from files the
+    outcome is remembered per plan and set of data files.
     """
-    return len(bound.select(F.lit(1)).take(max_rows + 1)) <= max_rows
+    files = tuple(sorted(bound.inputFiles()))
+    key = (bound.semanticHash(), files, max_rows) if files else None
+    if key is not None and key in _SIZE_CHECKS:
+        _SIZE_CHECKS.move_to_end(key)
+        return _SIZE_CHECKS[key]
+    fits = len(bound.select(F.lit(1)).take(max_rows + 1)) <= max_rows
+    if key is not None:
+        _SIZE_CHECKS[key] = fits
+        while len(_SIZE_CHECKS) > _SIZE_CHECKS_KEPT:
+            _SIZE_CHECKS.popitem(last=False)
+    return fits
 
 
 def bounded_broadcast(

@@ -43,14 +43,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet", declared: bool = True) -> DataFrame:
-    """One raw input under ``root``; with ``declared`` it is bound to its declared layout."""
+    """One raw input under ``root``; with ``declared`` it is read in its declared layout.
+
+    Without ``declared`` the stored layout is returned as is, for schema
+    profiling.
+    """
+    schema = RAW_SCHEMAS.get(name) if declared else None
     if fmt == "csv":
-        df = read_csv(spark, raw_path(root, name, fmt), RAW_SCHEMAS.get(name) if declared else None)
-    else:
-        df = spark.read.format(fmt).load(raw_path(root, name, fmt))
-    if declared and name in RAW_SCHEMAS:
-        df = conform(df, RAW_SCHEMAS[name])
-    return df
+        return read_csv(spark, raw_path(root, name, fmt), schema)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        # Self-describing formats bind the declared columns by name, so no
+        # footer has to be read to plan the query.
+        reader = reader.schema(schema)
+    return reader.load(raw_path(root, name, fmt))
 
 
 def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet", declared: bool = True) -> dict[str, DataFrame]:
