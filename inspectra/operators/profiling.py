@@ -170,11 +170,13 @@ def profile_raw_inputs(spark: SparkSession, tables: Mapping[str, DataFrame], mas
     """The exploration profile as one long table of (section, table_name, item, value).
 
     Sections: row counts, schemas, defect-code spellings, orphan codes,
-    duration extremes and timestamp layouts.  Each section is its own
-    aggregation; together they read the log a few times but never collect it.
+    duration extremes and mean, and timestamp layouts.  The log is read twice:
+    one global aggregation gives its row count, durations and layout counts,
+    and one grouping gives the code spellings, from which the orphan codes are
+    found without going back to the log.
     """
     logs = tables["inspection_logs"]
-    counts = row_counts(tables).select(
+    others = row_counts({n: df for n, df in tables.items() if n != "inspection_logs"}).select(
         F.lit("row_count").alias("section"), "table_name", F.lit("rows").alias("item"),
         F.col("row_count").cast("string").alias("value"),
     )
@@ -182,36 +184,33 @@ def profile_raw_inputs(spark: SparkSession, tables: Mapping[str, DataFrame], mas
         F.lit("schema").alias("section"), "table_name", "column_name",
         F.concat(F.col("data_type"), F.when(F.col("nullable"), F.lit(" nullable")).otherwise(F.lit(""))),
     ).toDF("section", "table_name", "item", "value")
-    spellings = spelling_variants(logs, "defect_id").select(
+    d = F.col("inspection_duration_seconds")
+    iso = matches_layout("timestamp", ISO_FORMAT)
+    slash = ~iso & matches_layout("timestamp", SLASH_FORMAT)
+    totals = logs.agg(
+        F.count(F.lit(1)).alias("rows"), F.max(d).alias("max"), F.min(d).alias("min"),
+        half_up_ratio(F.sum(d), F.count(d)).alias("avg"),
+        F.count_if(iso).alias("iso"), F.count_if(slash).alias("slash"), F.count_if(~iso & ~slash).alias("other"),
+    )
+    items = [("row_count", "rows", "rows"), ("duration", "max", "max"), ("duration", "min", "min"),
+             ("duration", "avg", "avg"), ("timestamp_layout", "iso", "iso"),
+             ("timestamp_layout", "day_first", "slash"), ("timestamp_layout", "other", "other")]
+    log_totals = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), F.lit("inspection_logs").alias("table_name"),
+                 F.lit(item).alias("item"), F.col(c).cast("string").alias("value"))
+        for section, item, c in items
+    ])))
+    spelling_counts = spelling_variants(logs, "defect_id")
+    spellings = spelling_counts.select(
         F.lit("defect_code_spelling").alias("section"), F.lit("inspection_logs").alias("table_name"),
         F.coalesce(F.col("spelling"), F.lit("<NULL>")).alias("item"), F.col("row_count").cast("string").alias("value"),
     )
-    orphans = orphan_keys(logs, master_defects, "defect_id").select(
+    orphans = orphan_keys(spelling_counts.select(F.col("spelling").alias("defect_id")), master_defects,
+                          "defect_id").select(
         F.lit("orphan_defect_code").alias("section"), F.lit("inspection_logs").alias("table_name"),
         F.col("defect_id").alias("item"), F.lit("no master code").alias("value"),
     )
-    durations = numeric_summary(logs, "inspection_duration_seconds")
-    durations = durations.select(
-        F.lit("duration").alias("section"), F.lit("inspection_logs").alias("table_name"),
-        F.inline(F.array(
-            F.struct(F.lit("max").alias("item"), F.col("max_duration").cast("string").alias("value")),
-            F.struct(F.lit("min").alias("item"), F.col("min_duration").cast("string").alias("value")),
-            F.struct(F.lit("avg").alias("item"), F.col("avg_duration").cast("string").alias("value")),
-        )),
-    )
-    iso = matches_layout("timestamp", ISO_FORMAT)
-    slash = ~iso & matches_layout("timestamp", SLASH_FORMAT)
-    layouts = logs.agg(
-        F.count_if(iso).alias("iso"), F.count_if(slash).alias("slash"), F.count_if(~iso & ~slash).alias("other")
-    ).select(
-        F.lit("timestamp_layout").alias("section"), F.lit("inspection_logs").alias("table_name"),
-        F.inline(F.array(
-            F.struct(F.lit("iso").alias("item"), F.col("iso").cast("string").alias("value")),
-            F.struct(F.lit("day_first").alias("item"), F.col("slash").cast("string").alias("value")),
-            F.struct(F.lit("other").alias("item"), F.col("other").cast("string").alias("value")),
-        )),
-    )
-    out = counts
-    for part in (schemas, spellings, orphans, durations, layouts):
+    out = log_totals
+    for part in (others, schemas, spellings, orphans):
         out = out.unionByName(part)
     return out

@@ -150,10 +150,12 @@ def write_table(
 def write_partitioned(df: DataFrame, path: str, column: str = "date_key", fmt: str = "parquet") -> None:
     """Write ``df`` split into one folder per value of ``column`` (NULL its own folder).
 
-    Rows are clustered by the column before the write, so each task writes
-    few partitions and each partition gets few files.
+    Rows are rebalanced by the column before the write: each task writes few
+    folders, and adaptive execution splits a value that holds a large share of
+    the rows (a busy day) over several tasks instead of sending it to one, so
+    output files stay near the advisory size whatever the skew.
     """
-    df.repartition(column).write.format(fmt).mode("overwrite").partitionBy(column).save(path)
+    df.hint("rebalance", column).write.format(fmt).mode("overwrite").partitionBy(column).save(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
