@@ -225,3 +225,80 @@ def zone_bottlenecks(
         "min_inspection_time",
         "max_inspection_time",
     )
+
+
+# Grouping columns of the four marts, in the order the combined aggregation uses.
+_MART_COLUMNS = ("date_key", "model", "dim_station_id", "zone_name", "shift_number", "color", "severity_group")
+_MART_SETS = {
+    "agg_daily_defects_by_model": ("date_key", "model"),
+    "agg_station_bottlenecks": ("date_key", "dim_station_id", "zone_name", "shift_number"),
+    "agg_quality_by_color": ("date_key", "color", "severity_group"),
+    "agg_shift_performance": ("date_key", "shift_number"),
+}
+
+
+def _grouping_id(columns: Sequence[str]) -> int:
+    """The ``grouping_id()`` of a grouping set: a 1 bit for each column left out, first column highest."""
+    n = len(_MART_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_MART_COLUMNS) if c not in columns)
+
+
+def mart_totals(weighted: DataFrame, unknown: str = UNKNOWN_CODE) -> DataFrame:
+    """The sums behind all four marts, from one pass over weighted star rows.
+
+    One grouping-sets aggregation computes every mart's groups at once: rows
+    are expanded per grouping set and combined map-side, so the shuffle
+    carries only partial sums and the fact is read once for all marts.  The
+    ``_set`` column tells which mart a row belongs to; :func:`split_marts`
+    turns the (small) result into the four tables.
+    """
+    w = F.col("w")
+    flag = F.col("is_defective_flag") == 1
+    has_id = F.col("inspection_id").isNotNull()
+    sev = F.col("severity_level")
+    d = F.col("inspection_duration_seconds")
+
+    def wsum(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, w).otherwise(F.lit(0))), F.lit(0)).cast("long")
+
+    rows = weighted.withColumn("severity_group", F.coalesce(sev, F.lit(unknown)))
+    return rows.groupingSets([list(cols) for cols in _MART_SETS.values()], *_MART_COLUMNS).agg(
+        F.grouping_id().alias("_set"),
+        wsum(flag).alias("defective_rows"),
+        wsum(flag & (sev == F.lit("CRITICAL"))).alias("critical_defects"),
+        wsum(flag & (sev == F.lit("MINOR"))).alias("minor_defects"),
+        wsum(flag & sev.isNull()).alias("unknown_defects"),
+        wsum(flag & has_id).alias("defective_with_id"),
+        wsum(has_id).alias("total_cars_inspected"),
+        F.coalesce(F.sum(F.col("is_defective_flag") * w), F.lit(0)).cast("long").alias("total_defective_cars"),
+        F.sum(d * w).alias("_dsum"),
+        F.sum(F.when(d.isNotNull(), w)).alias("_dcnt"),
+        F.min(d).alias("min_inspection_time"),
+        F.max(d).alias("max_inspection_time"),
+    )
+
+
+def split_marts(totals: DataFrame) -> dict[str, DataFrame]:
+    """The four marts from :func:`mart_totals`; groups without defective rows leave A1 and A3."""
+    def part(name: str) -> DataFrame:
+        return totals.where(F.col("_set") == _grouping_id(_MART_SETS[name]))
+
+    return {
+        "agg_daily_defects_by_model": part("agg_daily_defects_by_model").where(F.col("defective_rows") > 0).select(
+            "date_key", "model", "critical_defects", "minor_defects", "unknown_defects",
+            F.col("defective_with_id").alias("total_defects"),
+        ),
+        "agg_station_bottlenecks": part("agg_station_bottlenecks").select(
+            "date_key", F.col("dim_station_id").alias("station_id"), "zone_name", "shift_number",
+            half_up_ratio("_dsum", "_dcnt").alias("avg_inspection_time"),
+            "min_inspection_time", "max_inspection_time",
+        ),
+        "agg_quality_by_color": part("agg_quality_by_color").where(F.col("defective_rows") > 0).select(
+            "date_key", "color", F.col("severity_group").alias("severity_level"),
+            F.col("defective_with_id").alias("defect_count"),
+        ),
+        "agg_shift_performance": part("agg_shift_performance").select(
+            "date_key", "shift_number", "total_cars_inspected", "total_defective_cars",
+            half_up_ratio("_dsum", "_dcnt").alias("avg_processing_time_sec"),
+        ),
+    }

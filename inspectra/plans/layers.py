@@ -34,7 +34,7 @@ SILVER = "silver"
 GOLD = "gold"
 RESULTS = "_quality_results"
 # Working table of the Gold build; the leading underscore keeps it out of registration.
-WEIGHTED_STAR = "_weighted_star"
+MART_TOTALS = "_mart_totals"
 
 
 def _written(hook: TableHook | None, layer: str, name: str) -> None:
@@ -111,9 +111,10 @@ def silver_to_gold(
 ) -> DataFrame:
     """Write the four dimensions, the fact and the four marts; return the stored fact.
 
-    The marts are computed from the stored Gold fact and dimensions, so the
-    Silver log is read twice in all (date dimension and fact) instead of
-    once per mart.  Each Gold write replaces rows and schema.
+    The marts are computed from the stored Gold fact and dimensions in one
+    aggregation pass, so the Silver log is read twice in all (date dimension
+    and fact) and the fact once for all marts.  Each Gold write replaces rows
+    and schema.
     """
     silver = read_silver(spark, silver_root, fmt)
     for name, df in build_gold_tables(silver).items():
@@ -121,13 +122,13 @@ def silver_to_gold(
         _written(on_table_written, GOLD, name)
     gold = {n: read_table(spark, table_path(gold_root, n), fmt) for n in
             ("fact_inspections", "dim_vehicle", "dim_station", "dim_defect")}
-    # The fact joined once to per-key dimension summaries; every mart is an
-    # aggregation of this stored table, so the fact is shuffled by vin at most once.
-    weighted_path = table_path(gold_root, WEIGHTED_STAR)
+    # All four marts come from one grouping-sets pass over the fact joined to
+    # per-key dimension summaries; only the small combined result is stored.
+    totals_path = table_path(gold_root, MART_TOTALS)
     weighted = marts.weighted_star(gold["fact_inspections"], gold["dim_vehicle"], gold["dim_station"],
                                    gold["dim_defect"])
-    write_table(weighted, weighted_path, fmt, overwrite_schema=True)
-    for name, df in build_marts(read_table(spark, weighted_path, fmt)).items():
+    write_table(marts.mart_totals(weighted), totals_path, fmt, overwrite_schema=True)
+    for name, df in marts.split_marts(read_table(spark, totals_path, fmt)).items():
         write_table(df, table_path(gold_root, name), fmt, overwrite_schema=True)
         _written(on_table_written, GOLD, name)
     return gold["fact_inspections"]

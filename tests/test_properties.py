@@ -159,3 +159,20 @@ def test_star_join_shuffle_path_keeps_null_vins_unmatched(spark, odd_dir):
         assert shuffled.where("vin IS NULL AND model IS NOT NULL").count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_one_pass_mart_totals_equal_the_separate_marts(spark, odd_dir):
+    raw = _inputs(spark, odd_dir)
+    fact = star.fact_inspections(cleanse.clean_inspections(raw[INSPECTION_LOGS], raw[DEFECTS]))
+    weighted = marts.weighted_star(fact, raw[VEHICLES], raw[STATIONS], raw[DEFECTS])
+    combined = marts.split_marts(marts.mart_totals(weighted))
+    separate = {
+        "agg_daily_defects_by_model": marts.daily_defects_by_model(weighted),
+        "agg_station_bottlenecks": marts.station_bottlenecks(weighted),
+        "agg_quality_by_color": marts.quality_by_color(weighted),
+        "agg_shift_performance": marts.shift_performance(weighted),
+    }
+    for name, df in separate.items():
+        other = combined[name]
+        assert other.columns == df.columns, name
+        assert other.exceptAll(df).count() == 0 and df.exceptAll(other).count() == 0, name
