@@ -311,3 +311,17 @@ def repeat_defects_by_vehicle(silver: DataFrame, no_defect: str = NO_DEFECT, unk
         )
         .where(F.col("occurrences") >= 2)
     )
+
+
+def defect_rate_by_station_and_shift(fact: DataFrame) -> DataFrame:
+    """Per station id as logged (NULL a group) and shift: rows, defective rows and their share.
+
+    Reading a station's rate across its three shifts separates a station
+    problem (high in every shift) from a shift problem (high in one).
+    """
+    agg = fact.groupBy("station_id", "shift_number").agg(
+        F.count(F.lit(1)).alias("inspections"),
+        F.coalesce(F.sum("is_defective_flag"), F.lit(0)).cast("long").alias("defective"),
+    )
+    return agg.select("station_id", "shift_number", "inspections", "defective",
+                      share("defective", "inspections").alias("defect_rate"))

@@ -393,3 +393,7 @@ def station_hourly_load(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_defects_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeat_defects_by_vehicle(_silver(spark, root))
+
+
+def defect_rate_by_station_and_shift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.defect_rate_by_station_and_shift(_fact(spark, root))

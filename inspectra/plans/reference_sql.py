@@ -483,6 +483,14 @@ FROM silver WHERE vin IS NOT NULL AND defect_id NOT IN ('NONE', 'UNKNOWN')
 GROUP BY vin, defect_id HAVING count(*) >= 2"""
 
 
+DEFECT_RATE_BY_STATION_AND_SHIFT = f"""
+WITH {FACT_CTE}
+SELECT station_id, shift_number, CAST(count(*) AS BIGINT) AS inspections,
+       CAST(sum(is_defective_flag) AS BIGINT) AS defective,
+       CAST(sum(is_defective_flag) AS DOUBLE) / count(*) AS defect_rate
+FROM fact GROUP BY station_id, shift_number"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -546,4 +554,5 @@ def reference_sql() -> dict[str, str]:
         "source_file_quality": SOURCE_FILE_QUALITY,
         "station_hourly_load": STATION_HOURLY_LOAD,
         "repeat_defects_by_vehicle": REPEAT_DEFECTS_BY_VEHICLE,
+        "defect_rate_by_station_and_shift": DEFECT_RATE_BY_STATION_AND_SHIFT,
     }
