@@ -73,3 +73,40 @@ def test_shift_boundaries(spark):
     got = [r[0] for r in df.select(shift_number("ts")).collect()]
     want = [1 if 6 <= h < 14 else 2 if 14 <= h < 22 else 3 for h in hours] + [3]
     assert got == want
+
+
+SILVER_DDL = ("inspection_id long, vin string, station_id string, defect_id string, "
+              "inspection_duration_seconds long, remarks string, source_file string, "
+              "landed_at timestamp_ntz, timestamp timestamp_ntz")
+
+small_text = st.one_of(st.none(), st.sampled_from(["a", "b", "B", "a ", "é", "z"]))
+small_time = st.one_of(st.none(), st.sampled_from([dt.datetime(2026, 3, 2, h) for h in (1, 2)]))
+silver_row = st.tuples(
+    st.one_of(st.none(), st.integers(1, 4)), small_text, small_text, small_text,
+    st.one_of(st.none(), st.integers(0, 2)), small_text, small_text, small_time, small_time,
+)
+
+
+def python_dedup(rows):
+    """Greatest row per id by (timestamp, landed_at, station, code, vin, duration, remarks, file), NULL lowest."""
+    def key(r):
+        order = (r[8], r[7], r[2], r[3], r[1], r[4], r[5], r[6])
+        return tuple((v is not None, v if v is not None else 0) for v in order)
+
+    best = {}
+    for r in rows:
+        if r[0] is None:
+            continue
+        if r[0] not in best or key(r) > key(best[r[0]]):
+            best[r[0]] = r
+    return sorted(list(best.values()) + [r for r in rows if r[0] is None], key=repr)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(silver_row, min_size=1, max_size=40))
+def test_deduplicate_matches_a_plain_python_choice(spark, rows):
+    from inspectra.operators.cleanse import deduplicate
+
+    df = spark.createDataFrame(rows, SILVER_DDL)
+    got = sorted((tuple(r) for r in deduplicate(df).collect()), key=repr)
+    assert got == python_dedup(rows)

@@ -20,7 +20,7 @@ ODD_QUERIES = [
     "agg_shift_performance", "zone_bottlenecks", "defect_rate_by_model", "first_pass_yield_by_model",
     "defects_by_zone_and_severity", "duplicate_inspection_ids", "master_key_check", "orphan_defect_codes",
     "mart_reconciliation", "vehicle_inspection_history", "landing_lag_by_day", "defect_pareto",
-    "source_file_quality", "station_hourly_load", "repeat_defects_by_vehicle",
+    "source_file_quality", "station_hourly_load", "repeat_defects_by_vehicle", "defect_rate_by_station_and_shift",
 ]
 
 
