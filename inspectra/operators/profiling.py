@@ -108,9 +108,13 @@ def numeric_summary(df: DataFrame, column: str, prefix: str = "duration") -> Dat
     )
 
 
-def pattern_sample(df: DataFrame, column: str, needle: str = "/", n: int = 10) -> DataFrame:
-    """Up to ``n`` raw values that contain ``needle``; which rows is not fixed."""
-    return df.select(column).where(F.col(column).contains(needle)).limit(n)
+def pattern_sample(df: DataFrame, column: str, pattern: str = "%/%", n: int = 10) -> DataFrame:
+    """Up to ``n`` raw values matching the SQL ``LIKE`` pattern; which rows is not fixed.
+
+    The limit is the feature (a sample to look at); Spark stops reading once
+    it has ``n`` matching rows.
+    """
+    return df.select(column).where(F.col(column).like(pattern)).limit(n)
 
 
 def spelling_variants(df: DataFrame, column: str) -> DataFrame:

@@ -58,6 +58,39 @@ def fact_inspections(silver: DataFrame, starts=SHIFT_STARTS, no_defect: str = NO
     )
 
 
+def enrich(
+    fact: DataFrame,
+    dim: DataFrame,
+    keys: str | list[str],
+    columns: list[str] | None = None,
+    keep_key_as: str | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join ``fact`` to every row of ``dim`` with equal ``keys`` (NULL matches nothing).
+
+    Adds ``columns`` of the dimension (all non-key columns by default); with
+    ``keep_key_as`` the matched dimension's key is kept under that name (NULL
+    when there is no match), which is what groups by "the master's id" need.
+    The dimension is broadcast behind a size check; otherwise the join
+    shuffles, with NULL keys of the fact spread over partitions.
+    """
+    key_list = [keys] if isinstance(keys, str) else list(keys)
+    cols = columns if columns is not None else [c for c in dim.columns if c not in key_list]
+    renamed = {k: f"_dim_{k}" for k in key_list}
+    right = dim.select(*[F.col(k).alias(renamed[k]) for k in key_list], *cols)
+    if keep_key_as and len(key_list) == 1:
+        right = right.withColumn(keep_key_as, F.col(renamed[key_list[0]]))
+    if len(key_list) == 1:
+        joined = lookup_join(fact, right, key_list[0], renamed[key_list[0]], bound=dim, max_rows=max_broadcast_rows)
+    else:
+        right = bounded_broadcast(right, max_broadcast_rows, bound=dim)
+        cond = F.lit(True)
+        for k in key_list:
+            cond = cond & (fact[k] == right[renamed[k]])
+        joined = fact.join(right, cond, "left")
+    return joined.drop(*renamed.values())
+
+
 STAR_COLUMNS = FACT_COLUMNS + (
     "model",
     "trim",
@@ -93,51 +126,19 @@ def star_join(
     it exactly once, so year, month and day follow from ``date_key`` and the
     join is skipped.
     """
-    v = vehicle.select(F.col("vin").alias("v_vin"), "model", "trim", "color")
-    f = lookup_join(fact, v, "vin", "v_vin", max_rows=max_broadcast_rows).alias("f")
-    s = bounded_broadcast(
-        station.select(F.col("station_id").alias("dim_station_id"), "zone_name", "inspection_type"),
-        max_broadcast_rows,
-    ).alias("s")
-    d = bounded_broadcast(
-        defect.select(F.col("defect_id").alias("dim_defect_id"), "severity_level"), max_broadcast_rows
-    ).alias("d")
-    out = (
-        f.join(s, F.col("f.station_id") == F.col("s.dim_station_id"), "left")
-        .join(d, F.col("f.defect_id") == F.col("d.dim_defect_id"), "left")
-    )
-    fact_cols = [F.col(f"f.{c}") for c in FACT_COLUMNS]
-    dims = [
-        F.col("f.model"),
-        F.col("f.trim"),
-        F.col("f.color"),
-        F.col("s.dim_station_id"),
-        F.col("s.zone_name"),
-        F.col("s.inspection_type"),
-        F.col("d.severity_level"),
-    ]
+    out = enrich(fact, vehicle, "vin", ["model", "trim", "color"], max_broadcast_rows=max_broadcast_rows)
+    out = enrich(out, station, "station_id", ["zone_name", "inspection_type"], keep_key_as="dim_station_id",
+                 max_broadcast_rows=max_broadcast_rows)
+    out = enrich(out, defect, "defect_id", ["severity_level"], max_broadcast_rows=max_broadcast_rows)
+    dims = ["model", "trim", "color", "dim_station_id", "zone_name", "inspection_type", "severity_level"]
     if date is None:
-        dk = F.col("f.date_key")
+        dk = F.col("date_key")
         parts = [
             F.floor(dk / 10000).cast("int").alias("year"),
             (F.floor(dk / 100) % 100).cast("int").alias("month"),
             (dk % 100).cast("int").alias("day"),
         ]
-        return out.select(*fact_cols, *dims, *parts)
-    dt = bounded_broadcast(
-        date.select(
-            F.col("date_key").alias("dt_date_key"),
-            F.col("shift_number").alias("dt_shift_number"),
-            "year",
-            "month",
-            "day",
-        ),
-        max_broadcast_rows,
-    ).alias("dt")
-    out = out.join(
-        dt,
-        (F.col("f.date_key") == F.col("dt.dt_date_key"))
-        & (F.col("f.shift_number") == F.col("dt.dt_shift_number")),
-        "left",
-    )
-    return out.select(*fact_cols, *dims, F.col("dt.year"), F.col("dt.month"), F.col("dt.day"))
+        return out.select(*FACT_COLUMNS, *dims, *parts)
+    out = enrich(out, date, ["date_key", "shift_number"], ["year", "month", "day"],
+                 max_broadcast_rows=max_broadcast_rows)
+    return out.select(*FACT_COLUMNS, *dims, "year", "month", "day")

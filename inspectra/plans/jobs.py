@@ -138,7 +138,7 @@ def duration_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slash_timestamp_sample(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.pattern_sample(_raw(spark, root, INSPECTION_LOGS), "timestamp", "/", 10)
+    return profiling.pattern_sample(_raw(spark, root, INSPECTION_LOGS), "timestamp", "%/%", 10)
 
 
 def defect_code_spellings(spark: SparkSession, root: str) -> DataFrame:

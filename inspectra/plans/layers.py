@@ -64,12 +64,11 @@ def bronze_to_silver(
     write (one scan serves both) and published under ``run_id``; a failed
     rule does not stop the writes.  Silver writes refuse a schema change.
     """
-    raw = read_raw_tables(spark, bronze_root, raw_fmt)
+    silver = build_silver(read_raw_tables(spark, bronze_root, raw_fmt))
     for name in (VEHICLES, STATIONS, DEFECTS):
-        write_table(raw[name], table_path(silver_root, name), fmt)
+        write_table(silver[name], table_path(silver_root, name), fmt)
         _written(on_table_written, SILVER, name)
-    silver_log = cleanse.clean_inspections(raw[INSPECTION_LOGS], raw[DEFECTS])
-    observed, obs = quality.observe_rules(silver_log)
+    observed, obs = quality.observe_rules(silver[INSPECTION_LOGS])
     write_table(observed, table_path(silver_root, INSPECTION_LOGS), fmt)
     _written(on_table_written, SILVER, INSPECTION_LOGS)
     results = quality.observed_results(spark, obs)
@@ -81,8 +80,18 @@ def bronze_to_silver(
     return read_table(spark, table_path(silver_root, INSPECTION_LOGS), fmt)
 
 
+def build_silver(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four Silver plans over the raw inputs: the cleaned log and the masters unchanged."""
+    return {
+        INSPECTION_LOGS: cleanse.clean_inspections(raw[INSPECTION_LOGS], raw[DEFECTS]),
+        VEHICLES: raw[VEHICLES],
+        STATIONS: raw[STATIONS],
+        DEFECTS: raw[DEFECTS],
+    }
+
+
 def build_gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The dimension and fact plans over Silver tables (marts need the stored fact)."""
+    """The dimension and fact plans over Silver tables."""
     return {
         "dim_vehicle": star.dim_vehicle(silver[VEHICLES]),
         "dim_station": star.dim_station(silver[STATIONS]),
@@ -92,14 +101,22 @@ def build_gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_marts(weighted: DataFrame) -> dict[str, DataFrame]:
-    """The four marts over weighted star rows (see :func:`marts.weighted_star`)."""
-    return {
+def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All nine Gold plans over Silver tables, without writing anything.
+
+    The marts are lazy plans over the fact; :func:`silver_to_gold` is the
+    stored, one-pass version of the same tables.
+    """
+    gold = build_gold_tables(silver)
+    weighted = marts.weighted_star(gold["fact_inspections"], gold["dim_vehicle"], gold["dim_station"],
+                                   gold["dim_defect"])
+    gold.update({
         "agg_daily_defects_by_model": marts.daily_defects_by_model(weighted),
         "agg_station_bottlenecks": marts.station_bottlenecks(weighted),
         "agg_quality_by_color": marts.quality_by_color(weighted),
         "agg_shift_performance": marts.shift_performance(weighted),
-    }
+    })
+    return gold
 
 
 def silver_to_gold(
@@ -193,3 +210,25 @@ def quality_gated_refresh(
         return results
     full_refresh(spark, bronze_root, warehouse_root, run, fmt, raw_fmt, on_table_written)
     return results
+
+
+def refresh(
+    spark: SparkSession,
+    bronze_root: str,
+    warehouse_root: str,
+    gate: bool = False,
+    run_id: str | None = None,
+    fmt: str = "parquet",
+    raw_fmt: str = "parquet",
+) -> DataFrame:
+    """Full refresh; with ``gate`` nothing is written and QualityCheckFailed is raised when a rule fails.
+
+    Returns the Gold table row counts of the refresh.
+    """
+    if not gate:
+        return full_refresh(spark, bronze_root, warehouse_root, run_id, fmt, raw_fmt)
+    results = quality_gated_refresh(spark, bronze_root, warehouse_root, run_id, fmt, raw_fmt)
+    failures = quality.failed_rules(results)
+    if failures:
+        raise quality.QualityCheckFailed(failures)
+    return gold_row_counts(spark, table_path(warehouse_root, GOLD), fmt)

@@ -181,7 +181,7 @@ def test_profiles(golden):
     assert orphans == {"ERR-999", "null"}
     summary = profiling.numeric_summary(golden["logs"], "inspection_duration_seconds").first()
     assert (summary["max_duration"], summary["min_duration"], summary["avg_duration"]) == (700, -500, 118.27)
-    assert profiling.pattern_sample(golden["logs"], "timestamp", "/", 10).count() == 2
+    assert profiling.pattern_sample(golden["logs"], "timestamp", "%/%", 10).count() == 2
 
 
 def test_master_without_pass_code_turns_passes_unknown(spark, golden):

@@ -199,3 +199,30 @@ def test_star_join_with_date_dimension_equals_derived_parts(spark, sf_small):
     joined = star.star_join(fact, vehicle, station, defect, jobs.dim_date(spark, sf_small))
     derived = star.star_join(fact, vehicle, station, defect)
     assert joined.exceptAll(derived).count() == 0 and derived.exceptAll(joined).count() == 0
+
+
+def test_gated_refresh_raises_naming_failed_rules(spark, sf_small):
+    warehouse = fresh_location(spark, "test-refresh-gate")
+    with pytest.raises(quality.QualityCheckFailed) as err:
+        layers.refresh(spark, sf_small, warehouse, gate=True, run_id="g")
+    assert 'IsComplete "vin"' in str(err.value)
+    assert tables.stored_schema(spark, tables.table_path(warehouse, layers.GOLD) + "/dim_date") is None
+
+
+def test_lazy_gold_plans_equal_the_stored_gold_tables(spark, sf_small):
+    warehouse = fresh_location(spark, "test-lazy-gold")
+    layers.full_refresh(spark, sf_small, warehouse, run_id="lazy")
+    silver = layers.build_silver(tables.read_raw_tables(spark, sf_small))
+    lazy = layers.build_gold(silver)
+    for name, df in lazy.items():
+        stored = tables.read_table(spark, tables.table_path(tables.table_path(warehouse, layers.GOLD), name))
+        assert stored.columns == df.columns, name
+        assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0, name
+
+
+def test_enrich_keeps_the_matched_key_and_every_fact_row(spark, sf_small):
+    fact = jobs.fact_inspections(spark, sf_small)
+    out = star.enrich(fact, jobs.dim_station(spark, sf_small), "station_id", ["zone_name"], keep_key_as="dim_station_id")
+    assert out.count() == fact.count()
+    assert out.where("dim_station_id IS NOT NULL AND dim_station_id <> station_id").count() == 0
+    assert out.where("dim_station_id IS NULL AND zone_name IS NOT NULL").count() == 0
