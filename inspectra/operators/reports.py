@@ -325,3 +325,45 @@ def defect_rate_by_station_and_shift(fact: DataFrame) -> DataFrame:
     )
     return agg.select("station_id", "shift_number", "inspections", "defective",
                       share("defective", "inspections").alias("defect_rate"))
+
+
+def rework_time_by_station(silver: DataFrame, no_defect: str = NO_DEFECT) -> DataFrame:
+    """Per station: vehicles found defective there, how many later passed there, and how long it took.
+
+    A vehicle's rework at a station runs from its first defective inspection
+    there to its first passing inspection there after that.  Only rows with a
+    vin, a station and a parsed time can be placed in such a sequence.  Both
+    steps are aggregations (combined map-side) and one join of the passing
+    rows to one row per (vin, station), so a vehicle or station with a huge
+    share of rows never gathers its rows in one task (adaptive execution
+    splits a skewed join partition).
+    """
+    ts = F.col("timestamp")
+    events = silver.where(F.col("vin").isNotNull() & F.col("station_id").isNotNull() & ts.isNotNull())
+    keys = ["vin", "station_id"]
+    first_defect = (
+        events.where(F.col("defect_id") != F.lit(no_defect))
+        .groupBy(*keys)
+        .agg(F.min(ts).alias("first_defect_at"))
+    )
+    passes = events.where(F.col("defect_id") == F.lit(no_defect)).select(*keys, ts.alias("passed_at"))
+    first_pass = (
+        passes.join(first_defect, keys, "inner")
+        .where(F.col("passed_at") > F.col("first_defect_at"))
+        .groupBy(*keys)
+        .agg(F.min("passed_at").alias("passed_at"))
+    )
+    per_vehicle = first_defect.join(first_pass, keys, "left").withColumn(
+        "_lag", F.timestamp_diff("SECOND", F.col("first_defect_at"), F.col("passed_at"))
+    )
+    agg = per_vehicle.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("defective_vehicles"),
+        F.count("passed_at").alias("reworked_vehicles"),
+        F.sum("_lag").alias("_s"),
+        F.count("_lag").alias("_n"),
+        F.max("_lag").cast("long").alias("max_rework_seconds"),
+    )
+    return agg.select(
+        "station_id", "defective_vehicles", "reworked_vehicles",
+        half_up_ratio("_s", "_n").alias("avg_rework_seconds"), "max_rework_seconds",
+    )

@@ -397,3 +397,7 @@ def repeat_defects_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
 
 def defect_rate_by_station_and_shift(spark: SparkSession, root: str) -> DataFrame:
     return reports.defect_rate_by_station_and_shift(_fact(spark, root))
+
+
+def rework_time_by_station(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rework_time_by_station(_silver(spark, root))

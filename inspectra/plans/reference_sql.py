@@ -491,6 +491,26 @@ SELECT station_id, shift_number, CAST(count(*) AS BIGINT) AS inspections,
 FROM fact GROUP BY station_id, shift_number"""
 
 
+REWORK_TIME_BY_STATION = f"""
+WITH {SILVER_CTE},
+events AS (SELECT * FROM silver WHERE vin IS NOT NULL AND station_id IS NOT NULL AND "timestamp" IS NOT NULL),
+first_defect AS (
+  SELECT vin, station_id, min("timestamp") AS first_defect_at FROM events WHERE defect_id <> 'NONE'
+  GROUP BY vin, station_id
+),
+per_vehicle AS (
+  SELECT d.vin, d.station_id, d.first_defect_at,
+         (SELECT min(e."timestamp") FROM events e
+          WHERE e.vin = d.vin AND e.station_id = d.station_id AND e.defect_id = 'NONE'
+            AND e."timestamp" > d.first_defect_at) AS passed_at
+  FROM first_defect d
+),
+lags AS (SELECT *, date_diff('second', first_defect_at, passed_at) AS lag FROM per_vehicle)
+SELECT station_id, CAST(count(*) AS BIGINT) AS defective_vehicles, CAST(count(passed_at) AS BIGINT) AS reworked_vehicles,
+       {_half_up("sum(lag)", "count(lag)")} AS avg_rework_seconds, CAST(max(lag) AS BIGINT) AS max_rework_seconds
+FROM lags GROUP BY station_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -555,4 +575,5 @@ def reference_sql() -> dict[str, str]:
         "station_hourly_load": STATION_HOURLY_LOAD,
         "repeat_defects_by_vehicle": REPEAT_DEFECTS_BY_VEHICLE,
         "defect_rate_by_station_and_shift": DEFECT_RATE_BY_STATION_AND_SHIFT,
+        "rework_time_by_station": REWORK_TIME_BY_STATION,
     }
