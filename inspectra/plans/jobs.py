@@ -8,7 +8,6 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inspectra.operators import cleanse, marts, profiling, quality, reports, star
 from inspectra.plans import layers
