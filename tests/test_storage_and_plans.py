@@ -226,3 +226,20 @@ def test_enrich_keeps_the_matched_key_and_every_fact_row(spark, sf_small):
     assert out.count() == fact.count()
     assert out.where("dim_station_id IS NOT NULL AND dim_station_id <> station_id").count() == 0
     assert out.where("dim_station_id IS NULL AND zone_name IS NOT NULL").count() == 0
+
+
+def test_refresh_from_csv_bronze_equals_refresh_from_parquet(spark, sf_small):
+    bronze = fresh_location(spark, "test-bronze-csv")
+    for name, df in tables.read_raw_tables(spark, sf_small).items():
+        (df.write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{bronze}/{name}.csv"))
+    from_csv = fresh_location(spark, "test-wh-csv")
+    from_parquet = fresh_location(spark, "test-wh-parquet")
+    csv_counts = {r[0]: r[1] for r in layers.full_refresh(spark, bronze, from_csv, raw_fmt="csv").collect()}
+    parquet_counts = {r[0]: r[1] for r in layers.full_refresh(spark, sf_small, from_parquet).collect()}
+    assert csv_counts == parquet_counts
+    for name in ("agg_shift_performance", "agg_station_bottlenecks"):
+        a = tables.read_table(spark, f"{from_csv}/gold/{name}")
+        b = tables.read_table(spark, f"{from_parquet}/gold/{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
