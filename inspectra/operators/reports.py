@@ -367,3 +367,44 @@ def rework_time_by_station(silver: DataFrame, no_defect: str = NO_DEFECT) -> Dat
         "station_id", "defective_vehicles", "reworked_vehicles",
         half_up_ratio("_s", "_n").alias("avg_rework_seconds"), "max_rework_seconds",
     )
+
+
+def rework_cycle_time(silver: DataFrame, no_defect: str = NO_DEFECT) -> DataFrame:
+    """Per station and defect code: defective inspections, how many were followed by a pass, and how fast.
+
+    For every defective row the cycle ends at the first passing inspection of
+    the same vehicle at the same station strictly later in time (an as-of
+    lookup forward in time).  Rows are first reduced to one row per vehicle,
+    station and second (combined map-side), so the ordered scan that finds
+    the next pass works on at most one row per second of the period for any
+    vehicle and station, however many rows they hold; the scan runs in
+    descending time with a growing frame, which Spark evaluates in one pass.
+    Defective rows, also reduced per second and code with a repeat count,
+    are then joined to that result on their exact key.
+    """
+    ts = F.col("timestamp")
+    keys = ["vin", "station_id"]
+    events = silver.where(F.col("vin").isNotNull() & F.col("station_id").isNotNull() & ts.isNotNull())
+    is_pass = F.col("defect_id") == F.lit(no_defect)
+    seconds = events.groupBy(*keys, "timestamp").agg(F.max(is_pass).alias("_has_pass"))
+    later = Window.partitionBy(*keys).orderBy(ts.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.select(
+        *keys, "timestamp", F.min(F.when(F.col("_has_pass"), ts)).over(later).alias("_next_pass_at")
+    )
+    defects = events.where(~is_pass).groupBy(*keys, "timestamp", "defect_id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = defects.join(seconds, [*keys, "timestamp"], "left").withColumn(
+        "_lag", F.timestamp_diff("SECOND", ts, F.col("_next_pass_at"))
+    )
+    n = F.col("_n")
+    lag = F.col("_lag")
+    agg = joined.groupBy("station_id", "defect_id").agg(
+        F.sum(n).cast("long").alias("defects"),
+        F.coalesce(F.sum(F.when(lag.isNotNull(), n)), F.lit(0)).cast("long").alias("reworked"),
+        F.sum(lag * n).alias("_s"),
+        F.sum(F.when(lag.isNotNull(), n)).alias("_c"),
+        F.max(lag).cast("long").alias("max_cycle_seconds"),
+    )
+    return agg.select(
+        "station_id", "defect_id", "defects", "reworked",
+        half_up_ratio("_s", "_c").alias("avg_cycle_seconds"), "max_cycle_seconds",
+    )

@@ -400,3 +400,7 @@ def defect_rate_by_station_and_shift(spark: SparkSession, root: str) -> DataFram
 
 def rework_time_by_station(spark: SparkSession, root: str) -> DataFrame:
     return reports.rework_time_by_station(_silver(spark, root))
+
+
+def rework_cycle_time(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rework_cycle_time(_silver(spark, root))

@@ -511,6 +511,22 @@ SELECT station_id, CAST(count(*) AS BIGINT) AS defective_vehicles, CAST(count(pa
 FROM lags GROUP BY station_id"""
 
 
+REWORK_CYCLE_TIME = f"""
+WITH {SILVER_CTE},
+events AS (SELECT * FROM silver WHERE vin IS NOT NULL AND station_id IS NOT NULL AND "timestamp" IS NOT NULL),
+cycles AS (
+  SELECT e.station_id, e.defect_id,
+         date_diff('second', e."timestamp",
+                   (SELECT min(p."timestamp") FROM events p
+                    WHERE p.vin = e.vin AND p.station_id = e.station_id AND p.defect_id = 'NONE'
+                      AND p."timestamp" > e."timestamp")) AS lag
+  FROM events e WHERE e.defect_id <> 'NONE'
+)
+SELECT station_id, defect_id, CAST(count(*) AS BIGINT) AS defects, CAST(count(lag) AS BIGINT) AS reworked,
+       {_half_up("sum(lag)", "count(lag)")} AS avg_cycle_seconds, CAST(max(lag) AS BIGINT) AS max_cycle_seconds
+FROM cycles GROUP BY station_id, defect_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -576,4 +592,5 @@ def reference_sql() -> dict[str, str]:
         "repeat_defects_by_vehicle": REPEAT_DEFECTS_BY_VEHICLE,
         "defect_rate_by_station_and_shift": DEFECT_RATE_BY_STATION_AND_SHIFT,
         "rework_time_by_station": REWORK_TIME_BY_STATION,
+        "rework_cycle_time": REWORK_CYCLE_TIME,
     }
