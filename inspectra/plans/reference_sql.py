@@ -527,6 +527,38 @@ SELECT station_id, defect_id, CAST(count(*) AS BIGINT) AS defects, CAST(count(la
 FROM cycles GROUP BY station_id, defect_id"""
 
 
+SHIFT_FIGURES_OVER_GOLD = f"""
+WITH {STAR_CTE}, perf AS ({SHIFT_PERFORMANCE_SELECT})
+SELECT shift_number, CAST(sum(total_cars_inspected) AS BIGINT) AS inspections,
+       CAST(sum(total_defective_cars) AS BIGINT) AS defective, CAST(count(*) AS BIGINT) AS days
+FROM perf WHERE date_key BETWEEN 20000101 AND 29991231
+GROUP BY shift_number"""
+
+# Stored layout of the four raw inputs, as Spark names the types.
+SCHEMA_REPORT = """
+SELECT * FROM (VALUES
+  ('inspection_logs', 'inspection_id', 1, 'bigint', true),
+  ('inspection_logs', 'vin', 2, 'string', true),
+  ('inspection_logs', 'station_id', 3, 'string', true),
+  ('inspection_logs', 'defect_id', 4, 'string', true),
+  ('inspection_logs', 'inspection_duration_seconds', 5, 'bigint', true),
+  ('inspection_logs', 'timestamp', 6, 'string', true),
+  ('inspection_logs', 'remarks', 7, 'string', true),
+  ('inspection_logs', 'source_file', 8, 'string', true),
+  ('inspection_logs', 'landed_at', 9, 'timestamp_ntz', true),
+  ('vehicles', 'vin', 1, 'string', true),
+  ('vehicles', 'model', 2, 'string', true),
+  ('vehicles', 'trim', 3, 'string', true),
+  ('vehicles', 'color', 4, 'string', true),
+  ('stations', 'station_id', 1, 'string', true),
+  ('stations', 'zone_name', 2, 'string', true),
+  ('stations', 'inspection_type', 3, 'string', true),
+  ('defects', 'defect_id', 1, 'string', true),
+  ('defects', 'defect_description', 2, 'string', true),
+  ('defects', 'severity_level', 3, 'string', true)
+) AS t(table_name, column_name, "position", data_type, nullable)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -593,4 +625,6 @@ def reference_sql() -> dict[str, str]:
         "defect_rate_by_station_and_shift": DEFECT_RATE_BY_STATION_AND_SHIFT,
         "rework_time_by_station": REWORK_TIME_BY_STATION,
         "rework_cycle_time": REWORK_CYCLE_TIME,
+        "query_gold_sql": SHIFT_FIGURES_OVER_GOLD,
+        "schema_report": SCHEMA_REPORT,
     }

@@ -176,3 +176,16 @@ def test_one_pass_mart_totals_equal_the_separate_marts(spark, odd_dir):
         other = combined[name]
         assert other.columns == df.columns, name
         assert other.exceptAll(df).count() == 0 and df.exceptAll(other).count() == 0, name
+
+
+def test_samples_return_real_rows_up_to_their_limit(spark, odd_dir):
+    from inspectra.plans import jobs
+
+    logs = tables.read_raw(spark, odd_dir, INSPECTION_LOGS)
+    preview = jobs.preview_rows(spark, odd_dir)
+    assert preview.columns == logs.columns and preview.count() == min(5, logs.count())
+    assert preview.exceptAll(logs).count() == 0
+    sample = jobs.slash_timestamp_sample(spark, odd_dir)
+    slashed = logs.where(F.col("timestamp").contains("/")).select("timestamp")
+    assert sample.count() == min(10, slashed.count())
+    assert sample.exceptAll(slashed).count() == 0
