@@ -75,10 +75,10 @@ def weighted_star(
     One row per fact row and distinct combination of the requested
     attributes of its matches (by default model and colour, station id and
     zone, severity); ``w`` is how many star rows that combination stands for.
-    The four marts are sums over these rows, so a pipeline can build them
-    once (one shuffle of the fact by vin at most) and aggregate every mart
-    from the stored result.  A single mart asks only for the attributes it
-    groups by, which keeps its lookups as small as possible.
+    The four marts are sums over these rows, so a pipeline can join the fact
+    once (one shuffle of the fact by vin at most) and aggregate every mart in
+    a single pass (:func:`mart_totals`).  A single mart asks only for the
+    attributes it groups by, which keeps its lookups as small as possible.
     """
     out = attach_weight(fact, defect, "defect_id", defect_attrs, "_wd", max_broadcast_rows)
     out = attach_weight(out, station, "station_id", station_attrs, "_ws", max_broadcast_rows)
