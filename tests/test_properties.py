@@ -189,3 +189,20 @@ def test_samples_return_real_rows_up_to_their_limit(spark, odd_dir):
     slashed = logs.where(F.col("timestamp").contains("/")).select("timestamp")
     assert sample.count() == min(10, slashed.count())
     assert sample.exceptAll(slashed).count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone_or_ansi_mode(spark, sf_small):
+    from inspectra.plans import jobs
+
+    names = ("clean_inspections", "agg_shift_performance", "landing_lag_by_day", "rework_cycle_time")
+    baseline = {n: getattr(jobs, n)(spark, sf_small).collect() for n in names}
+    before = (spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        for n in names:
+            other = getattr(jobs, n)(spark, sf_small).collect()
+            assert sorted(map(repr, other)) == sorted(map(repr, baseline[n])), n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before[0])
+        spark.conf.set("spark.sql.ansi.enabled", before[1])
