@@ -50,17 +50,19 @@ _SIZE_CHECKS_KEPT = 256
 def fits_broadcast(bound: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``bound`` is proven to hold at most ``max_rows`` rows.
 
-    The check fetches at most ``max_rows + 1`` one-column rows and stops
-    reading as soon as it has them, so it costs one small task for a master
-    and stays bounded for a table that grows.  For tables read from files the
-    outcome is remembered per plan and set of data files.
+    The check asks whether anything is left after skipping ``max_rows``
+    one-column rows; Spark reads partitions incrementally and stops as soon as
+    it can answer, keeping the skipped rows on the JVM side, so it costs one
+    small task for a master and stays bounded for a table that grows.  For
+    tables read from files the outcome is remembered per plan and set of data
+    files.
     """
     files = tuple(sorted(bound.inputFiles()))
     key = (bound.semanticHash(), files, max_rows) if files else None
     if key is not None and key in _SIZE_CHECKS:
         _SIZE_CHECKS.move_to_end(key)
         return _SIZE_CHECKS[key]
-    fits = len(bound.select(F.lit(1)).take(max_rows + 1)) <= max_rows
+    fits = bound.select(F.lit(1)).offset(max_rows).isEmpty()
     if key is not None:
         _SIZE_CHECKS[key] = fits
         while len(_SIZE_CHECKS) > _SIZE_CHECKS_KEPT:
