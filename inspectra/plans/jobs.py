@@ -284,14 +284,14 @@ def station_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     vehicle, station, defect = _dims(spark, root)
     fact = _fact(spark, root)
-    weighted = marts.weighted_star(fact, vehicle, station, defect)
+    built = marts.split_marts(marts.mart_totals(marts.weighted_star(fact, vehicle, station, defect)))
     return reports.mart_reconciliation(
         _raw(spark, root, INSPECTION_LOGS),
         _silver(spark, root),
         fact,
-        marts.shift_performance(weighted),
-        marts.daily_defects_by_model(weighted),
-        marts.quality_by_color(weighted),
+        built["agg_shift_performance"],
+        built["agg_daily_defects_by_model"],
+        built["agg_quality_by_color"],
     )
 
 
