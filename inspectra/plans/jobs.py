@@ -47,44 +47,54 @@ def _dims(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFra
 # Cleansing steps on the raw log.
 
 def fill_missing_defect_code(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log with a missing defect code replaced by NONE; every other value untouched."""
     return cleanse.fill_missing(_raw(spark, root, INSPECTION_LOGS), "defect_id")
 
 
 def normalize_defect_case(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log with defect codes upper-cased (no trimming), so case variants become equal."""
     return cleanse.normalize_case(_raw(spark, root, INSPECTION_LOGS), "defect_id")
 
 
 def conform_defect_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log with every code that has no exact master match replaced by UNKNOWN."""
     return cleanse.conform_codes(_raw(spark, root, INSPECTION_LOGS), _raw(spark, root, DEFECTS), "defect_id")
 
 
 def repair_duration_sign(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log with negative durations made positive; zero, NULL and long values kept."""
     return cleanse.repair_sign(_raw(spark, root, INSPECTION_LOGS))
 
 
 def parse_inspection_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log with event times parsed from the ISO or the day-first layout, else NULL."""
     return cleanse.parse_timestamps(_raw(spark, root, INSPECTION_LOGS))
 
 
 def clean_inspections(spark: SparkSession, root: str) -> DataFrame:
+    """The Silver log: all cleansing steps, one row per raw row."""
     return _silver(spark, root)
 
 
 def deduplicate_inspections(spark: SparkSession, root: str) -> DataFrame:
+    """The Silver log with one row per inspection id (the latest) and every row without an id."""
     return cleanse.deduplicate(_silver(spark, root))
 
 
 # Data quality.
 
 def evaluate_inspection_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The four data-quality rules on the Silver log: failing rows and pass flag per rule."""
     return quality.evaluate_rules(_silver(spark, root))
 
 
 def rule_failing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows that fail at least one rule, with the failed rules listed, for review."""
     return quality.failing_rows(_silver(spark, root))
 
 
 def rule_failures_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rule failures per event day and rule, to see when data quality changed."""
     return quality.rule_failures_by_day(_silver(spark, root))
 
 
@@ -110,45 +120,55 @@ def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """A first look at five raw log rows."""
     return profiling.preview(_raw(spark, root, INSPECTION_LOGS), 5)
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each raw input."""
     return profiling.row_counts(_raw_tables(spark, root))
 
 
 def schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Column names, positions and types of each raw input as stored, to spot drift."""
     stored = {name: tables.read_raw(spark, root, name, declared=False) for name in RAW_TABLES}
     return profiling.schema_report(spark, stored)
 
 
 def distinct_defect_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct defect code values in the raw log and in the master, NULL included."""
     return profiling.distinct_values(
         {INSPECTION_LOGS: _raw(spark, root, INSPECTION_LOGS), DEFECTS: _raw(spark, root, DEFECTS)}, "defect_id"
     )
 
 
 def orphan_defect_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw codes that match no master code even ignoring case (passes and NULL skipped)."""
     return profiling.orphan_keys(_raw(spark, root, INSPECTION_LOGS), _raw(spark, root, DEFECTS), "defect_id")
 
 
 def duration_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Largest, smallest and mean raw duration over the whole log, before cleaning."""
     return profiling.numeric_summary(_raw(spark, root, INSPECTION_LOGS), "inspection_duration_seconds")
 
 
 def slash_timestamp_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten raw time texts in the day-first layout, to see the second format."""
     return profiling.pattern_sample(_raw(spark, root, INSPECTION_LOGS), "timestamp", "%/%", 10)
 
 
 def defect_code_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw code spellings with their upper-case form and row counts."""
     return profiling.spelling_variants(_raw(spark, root, INSPECTION_LOGS), "defect_id")
 
 
 def duplicate_inspection_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Inspection ids on several raw rows, and whether those rows are exact copies."""
     return profiling.repeated_keys(_raw(spark, root, INSPECTION_LOGS), "inspection_id")
 
 
 def master_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Keys repeated in a master table, which would multiply rows in joins to it."""
     return profiling.master_key_check(
         [
             (VEHICLES, _raw(spark, root, VEHICLES), "vin"),
@@ -159,37 +179,45 @@ def master_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """The exploration profile of the raw inputs as one long table."""
     stored = {name: tables.read_raw(spark, root, name, declared=False) for name in RAW_TABLES}
     return profiling.profile_raw_inputs(spark, stored, stored[DEFECTS])
 
 
 def timestamp_format_mix_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, raw times in the ISO layout, the day-first layout or neither."""
     return profiling.timestamp_format_mix(_raw(spark, root, INSPECTION_LOGS))
 
 
 # Star schema.
 
 def dim_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle dimension: every master row as delivered."""
     return star.dim_vehicle(_raw(spark, root, VEHICLES))
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
+    """Station dimension: id, zone and inspection type."""
     return star.dim_station(_raw(spark, root, STATIONS))
 
 
 def dim_defect(spark: SparkSession, root: str) -> DataFrame:
+    """Defect dimension: code and severity."""
     return star.dim_defect(_raw(spark, root, DEFECTS))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date-and-shift pairs that occur in the Silver log, with their date parts."""
     return star.dim_date(_silver(spark, root))
 
 
 def fact_inspections(spark: SparkSession, root: str) -> DataFrame:
+    """Inspection fact: one row per Silver row with date key, shift and defect flag."""
     return _fact(spark, root)
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with all four dimensions, for reporting."""
     vehicle, station, defect = _dims(spark, root)
     return star.star_join(_fact(spark, root), vehicle, station, defect)
 
@@ -202,86 +230,106 @@ def _mart(spark: SparkSession, root: str, build) -> DataFrame:
 
 
 def agg_daily_defects_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Defective inspections per day and model, by severity bucket."""
     return _mart(spark, root, marts.agg_daily_defects_by_model)
 
 
 def agg_station_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """Duration statistics per day, station, zone and shift."""
     return _mart(spark, root, marts.agg_station_bottlenecks)
 
 
 def agg_quality_by_color(spark: SparkSession, root: str) -> DataFrame:
+    """Defective inspections per day, colour and severity."""
     return _mart(spark, root, marts.agg_quality_by_color)
 
 
 def agg_shift_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and shift: inspections, defective inspections and mean duration."""
     return _mart(spark, root, marts.agg_shift_performance)
 
 
 def shift_defect_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Defect rate per day and shift from the shift performance figures."""
     return marts.shift_defect_rate(agg_shift_performance(spark, root))
 
 
 def zone_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """Duration statistics per plant zone and shift over the whole period."""
     return marts.zone_bottlenecks(_fact(spark, root), star.dim_station(_raw(spark, root, STATIONS)))
 
 
 # Reports.
 
 def orphan_vins(spark: SparkSession, root: str) -> DataFrame:
+    """Raw vins with no vehicle master row, with how often each occurs."""
     return reports.orphan_values(_raw(spark, root, INSPECTION_LOGS), _raw(spark, root, VEHICLES), "vin")
 
 
 def orphan_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw station ids with no station master row, with how often each occurs."""
     return reports.orphan_values(_raw(spark, root, INSPECTION_LOGS), _raw(spark, root, STATIONS), "station_id")
 
 
 def defect_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Share of inspections that found a defect, per vehicle model."""
     return reports.defect_rate_by_model(_fact(spark, root), _raw(spark, root, VEHICLES))
 
 
 def daily_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of inspections that passed, per day."""
     return reports.daily_pass_rate(_fact(spark, root))
 
 
 def unknown_code_rate_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, how often its codes could not be matched to the master."""
     return reports.unknown_code_rate_by_station(_silver(spark, root))
 
 
 def negative_duration_rate_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, how often the raw duration is negative or missing."""
     return reports.negative_duration_rate_by_station(_raw(spark, root, INSPECTION_LOGS))
 
 
 def vehicle_inspection_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle: inspections, defective ones, first and last time, stations visited."""
     return reports.vehicle_inspection_history(_silver(spark, root))
 
 
 def first_pass_yield_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the share of inspected vehicles that never had a defect."""
     return reports.first_pass_yield_by_model(_fact(spark, root), _raw(spark, root, VEHICLES))
 
 
 def defect_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """Defect codes ranked by frequency with their share and cumulative share."""
     return reports.defect_pareto(_fact(spark, root))
 
 
 def defects_by_zone_and_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Defective inspections per plant zone and severity."""
     return reports.defects_by_zone_and_severity(
         _fact(spark, root), _raw(spark, root, STATIONS), _raw(spark, root, DEFECTS)
     )
 
 
 def landing_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, late-arriving rows and the longest landing delay."""
     return reports.landing_lag_by_day(_silver(spark, root))
 
 
 def approx_distinct_vehicles_by_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct vehicles per day and shift (sketches, within 5%)."""
     return reports.approx_distinct_vehicles_by_shift(_fact(spark, root))
 
 
 def station_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile duration per station."""
     return reports.station_duration_percentiles(_fact(spark, root))
 
 
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Checks that the marts add up to the fact and Silver to the raw log."""
     vehicle, station, defect = _dims(spark, root)
     fact = _fact(spark, root)
     built = marts.split_marts(marts.mart_totals(marts.weighted_star(fact, vehicle, station, defect)))
@@ -314,10 +362,12 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh into a new warehouse folder; Gold row counts."""
     return layers.full_refresh(spark, root, fresh_location(spark, "warehouse"))
 
 
 def quality_gated_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh that writes nothing when a rule fails; returns the rule results."""
     return layers.quality_gated_refresh(spark, root, fresh_location(spark, "warehouse"))
 
 
@@ -383,24 +433,30 @@ def write_fact_partitioned(spark: SparkSession, root: str) -> DataFrame:
 # Delivery and operations reports.
 
 def source_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: rows, rows failing a rule, unknown codes and late rows."""
     return reports.source_file_quality(_silver(spark, root))
 
 
 def station_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Inspections and mean duration per station and hour of day."""
     return reports.station_hourly_load(_silver(spark, root))
 
 
 def repeat_defects_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles on which the same real defect was found more than once."""
     return reports.repeat_defects_by_vehicle(_silver(spark, root))
 
 
 def defect_rate_by_station_and_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Defect share per station and shift."""
     return reports.defect_rate_by_station_and_shift(_fact(spark, root))
 
 
 def rework_time_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, time from a vehicle's first defect there to its next pass there."""
     return reports.rework_time_by_station(_silver(spark, root))
 
 
 def rework_cycle_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and code, time from each defective inspection to the vehicle's next pass there."""
     return reports.rework_cycle_time(_silver(spark, root))
