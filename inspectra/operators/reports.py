@@ -408,3 +408,19 @@ def rework_cycle_time(silver: DataFrame, no_defect: str = NO_DEFECT) -> DataFram
         "station_id", "defect_id", "defects", "reworked",
         half_up_ratio("_s", "_c").alias("avg_cycle_seconds"), "max_cycle_seconds",
     )
+
+
+def late_file_impact(silver: DataFrame) -> DataFrame:
+    """Per landing day: rows landed, event days they touch, and the earliest and latest of those days.
+
+    A refresh that runs after a landing day must rewrite every event day its
+    files touch; the earliest one tells how far back it has to reach.  Rows
+    without a parsed time are counted but touch no day.
+    """
+    event_day = date_key("timestamp")
+    return silver.groupBy(date_key("landed_at").alias("landing_date_key")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(event_day).cast("long").alias("event_days"),
+        F.min(event_day).alias("earliest_event_date_key"),
+        F.max(event_day).alias("latest_event_date_key"),
+    )

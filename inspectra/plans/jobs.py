@@ -460,3 +460,8 @@ def rework_time_by_station(spark: SparkSession, root: str) -> DataFrame:
 def rework_cycle_time(spark: SparkSession, root: str) -> DataFrame:
     """Per station and code, time from each defective inspection to the vehicle's next pass there."""
     return reports.rework_cycle_time(_silver(spark, root))
+
+
+def late_file_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day, the event days its files touch, to size each incremental refresh."""
+    return reports.late_file_impact(_silver(spark, root))

@@ -559,6 +559,18 @@ SELECT * FROM (VALUES
 ) AS t(table_name, column_name, "position", data_type, nullable)"""
 
 
+LATE_FILE_IMPACT = f"""
+WITH {SILVER_CTE},
+days AS (
+  SELECT CAST(year(landed_at) * 10000 + month(landed_at) * 100 + day(landed_at) AS INTEGER) AS landing_date_key,
+         CAST(year("timestamp") * 10000 + month("timestamp") * 100 + day("timestamp") AS INTEGER) AS event_day
+  FROM silver
+)
+SELECT landing_date_key, CAST(count(*) AS BIGINT) AS "rows", CAST(count(DISTINCT event_day) AS BIGINT) AS event_days,
+       min(event_day) AS earliest_event_date_key, max(event_day) AS latest_event_date_key
+FROM days GROUP BY landing_date_key"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -625,6 +637,7 @@ def reference_sql() -> dict[str, str]:
         "defect_rate_by_station_and_shift": DEFECT_RATE_BY_STATION_AND_SHIFT,
         "rework_time_by_station": REWORK_TIME_BY_STATION,
         "rework_cycle_time": REWORK_CYCLE_TIME,
+        "late_file_impact": LATE_FILE_IMPACT,
         "query_gold_sql": SHIFT_FIGURES_OVER_GOLD,
         "schema_report": SCHEMA_REPORT,
     }
