@@ -243,3 +243,16 @@ def test_refresh_from_csv_bronze_equals_refresh_from_parquet(spark, sf_small):
         a = tables.read_table(spark, f"{from_csv}/gold/{name}")
         b = tables.read_table(spark, f"{from_parquet}/gold/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_discover_tables_skips_working_and_empty_folders(spark, sf_small):
+    root = fresh_location(spark, "test-discover")
+    dims = jobs.dim_station(spark, sf_small)
+    tables.write_table(dims, f"{root}/dim_station", overwrite_schema=True)
+    tables.write_table(dims, f"{root}/_scratch", overwrite_schema=True)
+    tables.write_table(dims.where("false"), f"{root}/empty_table", overwrite_schema=True)
+    names = tables.discover_tables(spark, root)
+    assert "dim_station" in names and "_scratch" not in names
+    counts = {r[0]: r[1] for r in tables.register_tables(spark, root).collect()}
+    assert counts["dim_station"] == dims.count()
+    assert tables.discover_tables(spark, fresh_location(spark, "test-missing")) == []
