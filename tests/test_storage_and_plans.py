@@ -256,3 +256,20 @@ def test_discover_tables_skips_working_and_empty_folders(spark, sf_small):
     counts = {r[0]: r[1] for r in tables.register_tables(spark, root).collect()}
     assert counts["dim_station"] == dims.count()
     assert tables.discover_tables(spark, fresh_location(spark, "test-missing")) == []
+
+
+def test_shuffle_lookup_never_matches_null_keys(spark):
+    from inspectra.session import lookup_join
+
+    # Made-up keys; one lookup key imitates the spread text given to NULL keys.
+    fact = spark.createDataFrame([(1, None), (2, "a"), (3, None)], "id long, k string")
+    lookup = spark.createDataFrame([("a", 10), ("\u0000null:0", 20)], "lk string, v long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = lookup_join(fact, lookup, "k", "lk", max_rows=0)
+        got = sorted((r["id"], r["v"]) for r in out.collect())
+        assert "SortMergeJoin" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(1, None), (2, 10), (3, None)]
