@@ -99,14 +99,15 @@ def lookup_join(
 
     A lookup proven small (see :func:`fits_broadcast`) is broadcast.  Otherwise
     the join shuffles both sides by key; rows of ``df`` whose text key is NULL
-    can match nothing, so they are given distinct, never-matching shuffle keys
-    instead of all hashing to one partition, and a residual condition keeps
-    them unmatched.  Hot non-NULL keys are left to adaptive execution, which
+    can match nothing, so their shuffle key is spread by a hash of the row
+    instead of all of them hashing to one partition, and a residual condition
+    keeps them unmatched whatever the lookup holds.  Hot non-NULL keys are left to adaptive execution, which
     splits a skewed partition of the preserved side.
     """
     if fits_broadcast(lookup if bound is None else bound, max_rows):
         return df.join(F.broadcast(lookup), df[key] == lookup[lookup_key], "left")
     if dict(df.dtypes).get(key) != "string":
         return df.join(lookup, df[key] == lookup[lookup_key], "left")
-    spread = F.coalesce(df[key], F.concat(F.lit("\u0000null:"), F.xxhash64(*[df[c] for c in df.columns]).cast("string")))
+    row_hash = F.xxhash64(*[df[c] for c in df.columns]).cast("string")
+    spread = F.coalesce(df[key], F.concat(F.lit("\u0000null:"), row_hash))
     return df.join(lookup, (spread == lookup[lookup_key]) & df[key].isNotNull(), "left")
