@@ -22,12 +22,24 @@ from inspectra.sources.tables import write_table
 
 def inspection_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,
                       fmt: str = "parquet") -> DataFrame:
-    """The raw inspection log as a stream of landed files, oldest first."""
+    """The raw inspection log as a stream of landed files, oldest first.
+
+    Landed CSV files must carry the declared columns in the declared order:
+    a streaming read needs its schema up front, so the header is checked
+    against it (a file with other or reordered columns fails the batch rather
+    than binding values to the wrong columns).
+    """
     reader = spark.readStream.format(fmt).schema(INSPECTION_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = (
+            reader.option("header", True)
+            .option("enforceSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        )
     return reader.load(landing_path)
 
 
