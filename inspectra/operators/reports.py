@@ -424,3 +424,19 @@ def late_file_impact(silver: DataFrame) -> DataFrame:
         F.min(event_day).alias("earliest_event_date_key"),
         F.max(event_day).alias("latest_event_date_key"),
     )
+
+
+def model_defect_mix(fact: DataFrame, vehicle: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per vehicle model (NULL a group) and defect code: defective rows and their share of the model's.
+
+    Each defective fact row counts once per vehicle row of its vin, as in a
+    left join.  The share is taken over the per-(model, code) counts, so its
+    window holds at most one row per code for each model.
+    """
+    rows = attach_weight(defective_only(fact), vehicle, "vin", [("model", "model")], "w", max_broadcast_rows)
+    counts = rows.groupBy("model", "defect_id").agg(F.sum("w").cast("long").alias("defect_count"))
+    per_model = Window.partitionBy("model")
+    return counts.select(
+        "model", "defect_id", "defect_count",
+        share("defect_count", F.sum("defect_count").over(per_model)).alias("share_of_model"),
+    )

@@ -465,3 +465,8 @@ def rework_cycle_time(spark: SparkSession, root: str) -> DataFrame:
 def late_file_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per landing day, the event days its files touch, to size each incremental refresh."""
     return reports.late_file_impact(_silver(spark, root))
+
+
+def model_defect_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, each defect code's count and share of the model's defective inspections."""
+    return reports.model_defect_mix(_fact(spark, root), _raw(spark, root, VEHICLES))

@@ -571,6 +571,19 @@ SELECT landing_date_key, CAST(count(*) AS BIGINT) AS "rows", CAST(count(DISTINCT
 FROM days GROUP BY landing_date_key"""
 
 
+MODEL_DEFECT_MIX = f"""
+WITH {FACT_CTE},
+counts AS (
+  SELECT v.model, f.defect_id, count(*) AS defect_count
+  FROM fact f LEFT JOIN vehicles v ON f.vin = v.vin
+  WHERE f.is_defective_flag = 1
+  GROUP BY v.model, f.defect_id
+)
+SELECT model, defect_id, CAST(defect_count AS BIGINT) AS defect_count,
+       CAST(defect_count AS DOUBLE) / sum(defect_count) OVER (PARTITION BY model) AS share_of_model
+FROM counts"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -638,6 +651,7 @@ def reference_sql() -> dict[str, str]:
         "rework_time_by_station": REWORK_TIME_BY_STATION,
         "rework_cycle_time": REWORK_CYCLE_TIME,
         "late_file_impact": LATE_FILE_IMPACT,
+        "model_defect_mix": MODEL_DEFECT_MIX,
         "query_gold_sql": SHIFT_FIGURES_OVER_GOLD,
         "schema_report": SCHEMA_REPORT,
     }

@@ -22,6 +22,7 @@ ODD_QUERIES = [
     "mart_reconciliation", "vehicle_inspection_history", "landing_lag_by_day", "defect_pareto",
     "source_file_quality", "station_hourly_load", "repeat_defects_by_vehicle", "defect_rate_by_station_and_shift",
     "rework_time_by_station", "rework_cycle_time", "late_file_impact",
+    "model_defect_mix",
 ]
 
 
