@@ -24,10 +24,15 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base, and their inverses, modulo 2**64.
+
+    With them, the hash of any run of values comes from two running sums and
+    does not depend on where the run stands.
+    """
+    out = np.stack([np.full(n, _BASE), np.full(n, _BASE_INVERSE)])
+    out[:, :1] = 1
+    return tuple(np.multiply.accumulate(out, axis=1))
 
 
 def _byte_table(separators: list[int]) -> np.ndarray:
@@ -90,7 +95,7 @@ def words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
     forward = backward = np.empty(0, np.uint64)
     for row, data, offsets in slices(texts):
         if len(data) >= len(forward):
-            forward, backward = _powers(_BASE, len(data) + 1), _powers(_BASE_INVERSE, len(data) + 1)
+            forward, backward = powers(len(data) + 1)
         inside = table[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
