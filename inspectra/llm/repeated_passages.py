@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from inspectra.llm import words
 from inspectra.llm.tables import stored, table
 
-RUN_SENTENCES = 3
-# Shorter runs, such as three one-word headings, repeat by chance.
+RUN_SENTENCES = 2
+# Shorter runs, such as one-word headings, repeat by chance.
 RUN_WORDS = 12
+# A longer sentence counts as several, so that a passage within it is found as well.
+SENTENCE_WORDS = 12
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord("."), ord("!"), ord("?")]] = True
@@ -41,6 +43,9 @@ def sentence_runs(texts: pa.Array, length: int, least_words: int) -> Iterator[tu
         last = _ENDS[part.data[part.end - 1]]
         last[:-1] |= lines[part.start[1:]] > lines[part.end[:-1]]
         last[part.first[1:][np.diff(part.first) > 0] - 1] = True
+        opens = np.concatenate([[0], np.flatnonzero(last) + 1])
+        within = np.arange(len(last)) - opens[np.searchsorted(opens, np.arange(len(last)), "right") - 1]
+        last |= within % SENTENCE_WORDS == SENTENCE_WORDS - 1
         end = np.flatnonzero(last) + 1
         start = np.concatenate([[0], end[:-1]])
         forward, backward = words.powers(len(last))

@@ -49,6 +49,10 @@ ALPHANUMERIC = _byte_table(
 )
 
 
+# Letters and every character beyond ASCII.
+LETTERS = ALPHANUMERIC & _byte_table([*range(0x30, 0x3A)])
+
+
 class Words(NamedTuple):
     """Words of consecutive texts; ``first[i]:first[i + 1]`` are those of text ``i``."""
 
