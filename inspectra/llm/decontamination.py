@@ -78,9 +78,9 @@ def _candidates(bits: np.ndarray, short: list[int], window: int, gram: int):
             ids = batch.column("doc_id")
             for part in words.words(batch.column("text"), words.ALPHANUMERIC):
                 valid = words.window_starts(part.first, window)
-                marks = np.unique(winnowed(part.hashes, valid, window, gram))
+                marks = words.distinct(winnowed(part.hashes, valid, window, gram))
                 marks = marks[known(words.runs(part.hashes, gram)[marks])] if len(marks) else marks
-                around = np.unique((marks[:, None] - np.arange(window - gram + 1)).ravel())
+                around = words.distinct((marks[:, None] - np.arange(window - gram + 1)).ravel())
                 starts = around[np.isin(around, valid)]
                 found = [(starts, np.full(len(starts), window), words.runs(part.hashes, window)[starts])]
                 for length in short:

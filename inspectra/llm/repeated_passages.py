@@ -65,7 +65,7 @@ def _runs(length: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            rows = [(ids[row], np.unique(found)) for row, found, _, _ in sentence_runs(batch.column("text"), length, least_words)]
+            rows = [(ids[row], words.distinct(found)) for row, found, _, _ in sentence_runs(batch.column("text"), length, least_words)]
             rows = [(i, found) for i, found in rows if len(found) and i is not None]
             if rows:
                 yield pa.RecordBatch.from_arrays(

@@ -63,7 +63,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Model:
         edges = np.searchsorted(owner, np.arange(len(distinct) + 1))
         n = np.diff(edges)[back]
         spread = np.repeat(edges[back] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        pairs = np.unique(np.repeat(text + part.row, n) * FEATURES + feature[spread])
+        pairs = words.distinct(np.repeat(text + part.row, n) * FEATURES + feature[spread])
         rows.append(pairs // FEATURES)
         features.append((pairs % FEATURES).astype(np.int32))
     share = (labels.sum() + SMOOTHING) / (len(labels) + 2 * SMOOTHING)

@@ -29,7 +29,7 @@ def character_grams(texts: list[bytes], sizes: tuple[int, ...], buckets: int) ->
         starts = at[at + n <= ends[owner]]
         grams = words.runs(joined + np.uint64(1), n)[starts]
         pairs.append(owner[starts] * buckets + (grams % np.uint64(buckets)).astype(np.int64))
-    pairs = np.unique(np.concatenate(pairs))
+    pairs = words.distinct(np.concatenate(pairs))
     return pairs // buckets, pairs % buckets
 
 
