@@ -25,11 +25,13 @@ GRAMS = (2, 3, 4)
 FEATURES = 1 << 17
 # Labelled documents that training uses at most, and their text in bytes; every document is labelled.
 TRAINING_DOCUMENTS = 2_000
-TRAINING_BYTES = 4_000_000
+TRAINING_BYTES = 2_000_000
 # Words of one language in a row when training text is spliced from several documents.
 SPLICE_WORDS = 12
 SPLICES = 4
-ROUNDS = 40
+# Words that are labelled together at most; longer runs without punctuation are cut.
+CONTEXT_WORDS = 128
+ROUNDS = 25
 STEP = 0.3
 PENALTY = 1e-6
 UNKNOWN = "und"
@@ -170,8 +172,10 @@ def label_languages(docs: DataFrame, model: Model) -> DataFrame:
                 # A sequence ends with its text or where more than a blank lies before the next word.
                 gap = part.data[np.minimum(part.end, len(part.data) - 1)] != 32
                 gap[part.first[1:][np.diff(part.first) > 0] - 1] = True
+                opens = np.concatenate([[0], np.flatnonzero(gap) + 1])
+                within = np.arange(len(gap)) - opens[np.searchsorted(opens, np.arange(len(gap)), "right") - 1]
+                gap |= within % CONTEXT_WORDS == CONTEXT_WORDS - 1
                 ends = np.flatnonzero(gap) + 1
-                ends = ends if len(ends) and ends[-1] == len(gap) else np.append(ends, len(gap))
                 starts = np.concatenate([[0], ends[:-1]])
                 evidence = scores(part, part.hashes, np.arange(len(part.hashes)))
                 likely, _ = forward_backward(evidence, starts, ends - starts, shared.value.transitions)
