@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,36 +27,65 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+
+_BETWEEN = b"\x01"
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins text across white space.
+    """Ids of whole texts from a tokenizer that lower-cases and never joins text across white space.
 
     Each distinct blank-separated word is encoded once and remembered, which
-    gives the same ids as encoding the text at once.
+    gives the same ids as encoding the text at once.  A full stop or comma after
+    a letter is a token of its own there, so such words share their stem's ids.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for part in split for word in part if word not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        # Names of special tokens count as written, so texts with their marks keep their case.
+        data = [x if b"<|" in x else x.lower() for x in (text.encode() for text in texts)]
+        split = [x.replace(b"\n", b" ").split(b" ") for x in data]
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list({word for part in split for word in part})
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for word, got in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, part)) for part in split]
+        known = self.known
+        new = set().union(*split).difference(known)
+        ended = {word for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
+        self._learn(list((new - ended | {word[:-1] for word in ended} | {b".", b","}).difference(known)))
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1:]]
+        return [b"".join(map(known.__getitem__, part)) for part in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words many at a time, with a character between them that has an id of its own."""
+        apart = [word for word in words if _BETWEEN in word]
+        words = [word for word in words if _BETWEEN not in word]
+        between = self._ids(_BETWEEN)
+        for at in range(0, len(words), 2_000):
+            part = words[at : at + 2_000]
+            ids = self._ids((b" " + _BETWEEN + b" ").join(part))
+            edges = [-1, *np.flatnonzero(ids == between[0]).tolist(), len(ids)]
+            data = ids.tobytes()
+            for word, low, high in zip(part, edges[:-1], edges[1:], strict=True):
+                self.known[word] = data[4 * low + 4 : 4 * high]
+        for word in apart:
+            self.known[word] = self._ids(word).tobytes()
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, whose memory of words serves all its tasks."""
+    return WordTokenizer(path)
 
 
 def _pieces(path: str, capacity: int):
@@ -63,7 +93,7 @@ def _pieces(path: str, capacity: int):
         from pyspark import TaskContext
 
         task, seen = TaskContext.get().partitionId(), Counter()
-        tokenizer = WordTokenizer(path)
+        tokenizer = _tokenizer(path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
