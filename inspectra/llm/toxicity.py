@@ -24,8 +24,8 @@ from inspectra.llm.word_scores import WordScores, character_grams
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 18
 # Labelled documents that training uses at most, and their text in bytes; scoring covers every text.
-TRAINING_DOCUMENTS = 6_000
-TRAINING_BYTES = 24_000_000
+TRAINING_DOCUMENTS = 4_000
+TRAINING_BYTES = 10_000_000
 SMOOTHING = 1.0
 LEAST_RATIO = 1.0
 LEAST_DOCUMENTS = 5
@@ -56,7 +56,7 @@ def distinct_words(texts: pa.Array) -> Iterator[tuple[words.Words, np.ndarray, n
 
 def fit(texts: pa.Array, labels: np.ndarray) -> Model:
     """Train on whole texts and their 0/1 labels; one class alone gives its share as a constant."""
-    rows, features, count = [], [], []
+    rows, features = [], []
     for part, text, hashes, places in distinct_words(texts):
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         owner, feature = character_grams([part.text(i) for i in places[first]], GRAMS, FEATURES)
@@ -64,7 +64,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Model:
         n = np.diff(edges)[back]
         spread = np.repeat(edges[back] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         pairs = words.distinct(np.repeat(text + part.row, n) * FEATURES + feature[spread])
-        rows.append(pairs // FEATURES)
+        rows.append((pairs // FEATURES).astype(np.int32))
         features.append((pairs % FEATURES).astype(np.int32))
     share = (labels.sum() + SMOOTHING) / (len(labels) + 2 * SMOOTHING)
     constant = float(np.log(share / (1 - share)))
