@@ -18,11 +18,11 @@ from inspectra.schemas import ISO_FORMAT, NO_DEFECT, SHIFT_STARTS, SLASH_FORMAT
 # hour, minute and second within it.
 _LAYOUTS = {
     ISO_FORMAT: (
-        r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$",
+        r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z",
         ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)),
     ),
     SLASH_FORMAT: (
-        r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$",
+        r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z",
         ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2)),
     ),
 }

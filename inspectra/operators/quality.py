@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,9 +163,8 @@ def require_quality(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 def publish_results(results: DataFrame, path: str, run_id: str, context: str = DQ_CONTEXT) -> None:
     """Add a run's rule results to the history table at ``path``.
 
-    Each run lands in its own ``run_id`` partition and only that partition is
-    replaced, so earlier runs are never touched and retrying a run does not
-    duplicate its rows.
+    Rows are only ever appended.  Rules that the history already has for this
+    context and run are left out, so retrying a run adds nothing twice.
     """
     tagged = results.select(
         F.lit(context).alias("context"),
@@ -175,13 +175,13 @@ def publish_results(results: DataFrame, path: str, run_id: str, context: str = D
         "passed",
         F.lit(run_id).alias("run_id"),
     )
-    (
-        tagged.coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    try:
+        earlier = read_results_history(results.sparkSession, path).where(F.col("run_id") == run_id)
+        tagged = tagged.join(earlier.select("context", "run_id", "rule"), ["context", "run_id", "rule"], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    tagged.coalesce(1).write.mode("append").partitionBy("run_id").parquet(path)
 
 
 def read_results_history(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from inspectra.functions.columns import date_key, half_up_ratio, share
 from inspectra.operators.marts import attach_weight, defective_only
 from inspectra.operators.quality import inspection_rules
-from inspectra.schemas import NO_DEFECT, UNKNOWN_CODE
+from inspectra.schemas import FAILED_SCAN, NO_DEFECT, UNKNOWN_CODE
 from inspectra.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
@@ -292,16 +292,28 @@ def station_hourly_load(silver: DataFrame) -> DataFrame:
     return agg.select("station_id", "hour", "inspections", half_up_ratio("_s", "_n").alias("avg_duration"))
 
 
-def repeat_defects_by_vehicle(silver: DataFrame, no_defect: str = NO_DEFECT, unknown: str = UNKNOWN_CODE) -> DataFrame:
-    """Vehicles on which one real defect code was found on two or more rows.
+def known_outcomes(silver: DataFrame, unknown: str = UNKNOWN_CODE) -> DataFrame:
+    """Each inspection of a readable vehicle with a known outcome, once however often it was delivered.
+
+    Failed scans name no vehicle, and an unknown code can stand for a pass.
+    """
+    rows = silver.where((F.col("vin") != FAILED_SCAN) & (F.col("defect_id") != unknown))
+    return rows.select(
+        "inspection_id", "vin", "station_id", "defect_id", "inspection_duration_seconds", "timestamp"
+    ).distinct()
+
+
+def repeat_defects_by_vehicle(silver: DataFrame, no_defect: str = NO_DEFECT) -> DataFrame:
+    """Vehicles on which one real defect code was found in two or more inspections.
 
     Per (vin, code): occurrences, first and last parsed time, and distinct
     stations that found it.  Passes and unknown codes are not defects of a
-    known kind and are left out; repeated rows count as found again.
+    known kind and are left out, as are failed scans; a row delivered again is
+    the same inspection.
     """
     ts = F.col("timestamp")
     return (
-        silver.where(F.col("vin").isNotNull() & ~F.col("defect_id").isin(no_defect, unknown))
+        known_outcomes(silver.where(F.col("defect_id") != no_defect))
         .groupBy("vin", "defect_id")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
@@ -339,7 +351,7 @@ def rework_time_by_station(silver: DataFrame, no_defect: str = NO_DEFECT) -> Dat
     splits a skewed join partition).
     """
     ts = F.col("timestamp")
-    events = silver.where(F.col("vin").isNotNull() & F.col("station_id").isNotNull() & ts.isNotNull())
+    events = known_outcomes(silver.where(F.col("station_id").isNotNull() & ts.isNotNull()))
     keys = ["vin", "station_id"]
     first_defect = (
         events.where(F.col("defect_id") != F.lit(no_defect))
@@ -384,7 +396,7 @@ def rework_cycle_time(silver: DataFrame, no_defect: str = NO_DEFECT) -> DataFram
     """
     ts = F.col("timestamp")
     keys = ["vin", "station_id"]
-    events = silver.where(F.col("vin").isNotNull() & F.col("station_id").isNotNull() & ts.isNotNull())
+    events = known_outcomes(silver.where(F.col("station_id").isNotNull() & ts.isNotNull()))
     is_pass = F.col("defect_id") == F.lit(no_defect)
     seconds = events.groupBy(*keys, "timestamp").agg(F.max(is_pass).alias("_has_pass"))
     later = Window.partitionBy(*keys).orderBy(ts.desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -475,11 +475,18 @@ SELECT station_id, CAST(hour("timestamp") AS INTEGER) AS "hour", CAST(count(*) A
 FROM silver WHERE "timestamp" IS NOT NULL
 GROUP BY station_id, hour("timestamp")"""
 
+# Each inspection of a readable vehicle with a known outcome once, however often it was delivered.
+SEEN_CTE = """seen AS (
+  SELECT DISTINCT inspection_id, vin, station_id, defect_id, inspection_duration_seconds, "timestamp"
+  FROM silver WHERE vin <> 'NOREAD' AND defect_id <> 'UNKNOWN'
+)"""
+
+
 REPEAT_DEFECTS_BY_VEHICLE = f"""
-WITH {SILVER_CTE}
+WITH {SILVER_CTE}, {SEEN_CTE}
 SELECT vin, defect_id, CAST(count(*) AS BIGINT) AS occurrences, min("timestamp") AS first_found_at,
        max("timestamp") AS last_found_at, CAST(count(DISTINCT station_id) AS BIGINT) AS stations
-FROM silver WHERE vin IS NOT NULL AND defect_id NOT IN ('NONE', 'UNKNOWN')
+FROM seen WHERE vin IS NOT NULL AND defect_id NOT IN ('NONE', 'UNKNOWN')
 GROUP BY vin, defect_id HAVING count(*) >= 2"""
 
 
@@ -492,8 +499,8 @@ FROM fact GROUP BY station_id, shift_number"""
 
 
 REWORK_TIME_BY_STATION = f"""
-WITH {SILVER_CTE},
-events AS (SELECT * FROM silver WHERE vin IS NOT NULL AND station_id IS NOT NULL AND "timestamp" IS NOT NULL),
+WITH {SILVER_CTE}, {SEEN_CTE},
+events AS (SELECT * FROM seen WHERE vin IS NOT NULL AND station_id IS NOT NULL AND "timestamp" IS NOT NULL),
 first_defect AS (
   SELECT vin, station_id, min("timestamp") AS first_defect_at FROM events WHERE defect_id <> 'NONE'
   GROUP BY vin, station_id
@@ -512,8 +519,8 @@ FROM lags GROUP BY station_id"""
 
 
 REWORK_CYCLE_TIME = f"""
-WITH {SILVER_CTE},
-events AS (SELECT * FROM silver WHERE vin IS NOT NULL AND station_id IS NOT NULL AND "timestamp" IS NOT NULL),
+WITH {SILVER_CTE}, {SEEN_CTE},
+events AS (SELECT * FROM seen WHERE vin IS NOT NULL AND station_id IS NOT NULL AND "timestamp" IS NOT NULL),
 cycles AS (
   SELECT e.station_id, e.defect_id,
          date_diff('second', e."timestamp",

@@ -29,6 +29,9 @@ INSPECTION_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# What the scanner logs as a vehicle number when it could not read one.
+FAILED_SCAN = "NOREAD"
+
 VEHICLE_SCHEMA = T.StructType(
     [
         T.StructField("vin", T.StringType()),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,33 +40,16 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-# Outcomes of size checks on file-backed tables, keyed by the plan and its exact
-# data files; a rewritten table has new file names, so it is checked afresh.
-_SIZE_CHECKS: OrderedDict[tuple, bool] = OrderedDict()
-_SIZE_CHECKS_KEPT = 256
-
-
 def fits_broadcast(bound: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``bound`` is proven to hold at most ``max_rows`` rows.
+    """True when ``bound`` is proven to hold at most ``max_rows`` rows right now.
 
     The check asks whether anything is left after skipping ``max_rows``
     one-column rows; Spark reads partitions incrementally and stops as soon as
     it can answer, keeping the skipped rows on the JVM side, so it costs one
-    small task for a master and stays bounded for a table that grows.  For
-    tables read from files the outcome is remembered per plan and set of data
-    files.
+    small task for a master and stays bounded for a table that grows.  It is
+    made for every plan, since a master can grow in place.
     """
-    files = tuple(sorted(bound.inputFiles()))
-    key = (bound.semanticHash(), files, max_rows) if files else None
-    if key is not None and key in _SIZE_CHECKS:
-        _SIZE_CHECKS.move_to_end(key)
-        return _SIZE_CHECKS[key]
-    fits = bound.select(F.lit(1)).offset(max_rows).isEmpty()
-    if key is not None:
-        _SIZE_CHECKS[key] = fits
-        while len(_SIZE_CHECKS) > _SIZE_CHECKS_KEPT:
-            _SIZE_CHECKS.popitem(last=False)
-    return fits
+    return bound.select(F.lit(1)).offset(max_rows).isEmpty()
 
 
 def bounded_broadcast(

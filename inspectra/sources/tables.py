@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,11 +99,18 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """The schema of the table stored at ``path``, or None when nothing readable is there."""
+    """The schema of the table stored at ``path``, or None when nothing readable is there.
+
+    A file cut short by a stopped write makes the table an unfinished one.
+    """
     try:
         return spark.read.format(fmt).load(path).schema
     except AnalysisException:
         return None
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_READ_FILE_FOOTER" in str(error):
+            return None
+        raise
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:

@@ -273,3 +273,63 @@ def test_shuffle_lookup_never_matches_null_keys(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == [(1, None), (2, 10), (3, None)]
+
+
+def test_published_results_are_never_replaced(spark, sf_small):
+    history = fresh_location(spark, "test-history")
+    results = spark.createDataFrame(
+        quality.evaluate_rules(jobs.clean_inspections(spark, sf_small)).collect(), quality.RULE_RESULT_SCHEMA
+    )
+    quality.publish_results(results, history, "1", context="first")
+    quality.publish_results(results, history, "1", context="second")
+    quality.publish_results(results.withColumn("failed_rows", F.lit(-1).cast("long")), history, "1", context="first")
+    back = quality.read_results_history(spark, history)
+    assert {(r["context"], r["count"]) for r in back.groupBy("context").count().collect()} == {("first", 4), ("second", 4)}
+    assert back.where("failed_rows < 0").count() == 0
+
+
+def test_a_table_cut_short_is_replaced(spark):
+    from pathlib import Path
+
+    path = fresh_location(spark, "test-cut-short")
+    rows = spark.range(1000)
+    tables.write_table(rows, path)
+    for part in Path(path.removeprefix("file:")).glob("*.parquet"):
+        part.write_bytes(part.read_bytes()[:-40])  # deliberately damaged for the test
+        part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+    tables.write_table(rows, path)
+    assert tables.read_table(spark, path).count() == 1000
+
+
+def test_a_trailing_line_break_is_no_timestamp(spark):
+    from inspectra.functions.columns import ISO_FORMAT, SLASH_FORMAT, matches_layout, parse_first_format
+
+    rows = spark.createDataFrame([("2026-03-02T10:00:00\n",), ("02/03/2026 10:00:00\n",)], "t string")
+    found = rows.select(
+        parse_first_format("t", (ISO_FORMAT, SLASH_FORMAT)), matches_layout("t", ISO_FORMAT), matches_layout("t", SLASH_FORMAT)
+    )
+    assert [tuple(r) for r in found.collect()] == [(None, False, False)] * 2
+
+
+def test_a_master_that_grows_in_place_is_checked_afresh(spark):
+    from inspectra.session import fits_broadcast
+
+    path = fresh_location(spark, "test-growing")
+    spark.range(5).write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), 100)
+    spark.range(5000).write.mode("append").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), 100)
+
+
+def test_rework_reports_leave_out_redeliveries_and_failed_scans(spark):
+    from inspectra.operators import reports
+
+    rows = [(1, "V1", "S", "PNT-01", 10, "2026-03-02 10:00:00"), (1, "V1", "S", "PNT-01", 10, "2026-03-02 10:00:00"),
+            (2, "NOREAD", "S", "PNT-01", 10, "2026-03-02 10:00:00"), (3, "NOREAD", "S", "PNT-01", 10, "2026-03-02 11:00:00"),
+            (4, "V1", "S", "UNKNOWN", 10, "2026-03-02 10:30:00"), (5, "V1", "S", "NONE", 10, "2026-03-02 11:00:00")]
+    silver = spark.createDataFrame(
+        rows, "inspection_id long, vin string, station_id string, defect_id string, inspection_duration_seconds long, t string"
+    ).withColumn("timestamp", F.col("t").cast("timestamp_ntz")).drop("t")
+    assert reports.repeat_defects_by_vehicle(silver).count() == 0
+    assert [tuple(r)[:3] for r in reports.rework_time_by_station(silver).collect()] == [("S", 1, 1)]
+    assert [tuple(r)[:4] for r in reports.rework_cycle_time(silver).collect()] == [("S", "PNT-01", 1, 1)]
