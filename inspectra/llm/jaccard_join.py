@@ -28,7 +28,7 @@ from inspectra.llm.tables import connected_components, partitions, stored, table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # N-grams that a task gathers before it sends them on, which bounds its memory.
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 1_000_000
 # Sets that one task joins at a time; larger groups are joined block by block.
 BLOCK_SETS = 1_500
 
@@ -240,7 +240,7 @@ def near_duplicates(
     ``doc_id`` and ``text`` are read; other columns do not matter.
     """
     spark = docs.sparkSession
-    targets = partitions(spark)
+    targets = 2 * partitions(spark)
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sent = sent.mapInArrow(_send_shingles(targets, length), _PACKED).repartition(targets, "target")
     counted = stored(sent.mapInArrow(_count_shingles(targets), _PACKED), "shingles")

@@ -1,8 +1,8 @@
 """Words of whole text columns as 64-bit hashes, computed on Arrow buffers with numpy.
 
 Texts stay UTF-8 bytes: a word is a run of bytes that a 256-entry table marks as
-word bytes, so no Python string is made per word.  Work goes through slices of a
-few megabytes, which bounds memory whatever the batch or text length; only a
+word bytes, so no Python string is made per word.  Work goes through slices of
+half a megabyte, which bounds memory whatever the batch or text length; only a
 single text longer than a slice is handled at its own size.
 """
 
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _random = np.random.default_rng(20240229)
 _BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
