@@ -138,26 +138,29 @@ def _joined(rows: list[tuple[bytes, ...]]) -> tuple[np.ndarray, np.ndarray, np.n
     )
 
 
-def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[bytes, ...]]]]:
-    for batch in batches:
-        packed = batch.filter(batch.column("items").is_valid())
-        rows = list(zip(*(packed.column(c).to_pylist() for c in ("keys", "sizes", "counts", "items")), strict=True))
-        yield batch.filter(batch.column("items").is_null()), rows
+def _take(batch: pa.RecordBatch, held: dict[int, list[tuple[bytes, ...]]]) -> pa.RecordBatch:
+    """Add a batch's packed rows to those of their target in ``held``; returns its document rows."""
+    packed = batch.filter(batch.column("items").is_valid())
+    columns = (packed.column(c).to_pylist() for c in ("target", "keys", "sizes", "counts", "items"))
+    for target, *row in zip(*columns, strict=True):
+        held.setdefault(target, []).append(tuple(row))
+    return batch.filter(batch.column("items").is_null())
 
 
 def _count_shingles(targets: int):
     """Keep n-grams of two or more sets, with their frequency, and send them to their sets' tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for documents, more in _packed_rows(batches):
-            rows += more
+        held: dict[int, list[tuple[bytes, ...]]] = {}
+        for batch in batches:
+            documents = _take(batch, held)
             if documents.num_rows:
                 yield documents
-        if not rows:
-            return
-        keys, sizes, items = _joined(rows)
-        rows.clear()
+        # A task can have several targets; one at a time bounds its memory.
+        while held:
+            yield from counted(*_joined(held.popitem()[1]))
+
+    def counted(keys: np.ndarray, sizes: np.ndarray, items: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((keys, items))
         keys, sizes, items = keys[order], sizes[order], items[order]
         once = np.ones(len(items), bool)  # a set that several blocks sent counts once
@@ -188,11 +191,14 @@ _CANDIDATE = "set_key long, n_shingles long, prefix array<long>, items binary"
 def _candidate_sets(percent: int):
     """Put each set's shared n-grams in order and keep the sets that have one early enough."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        rows = [row for _, more in _packed_rows(batches) for row in more]
-        if not rows:
-            return
-        keys, sizes, items = _joined(rows)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[bytes, ...]]] = {}
+        for batch in batches:
+            _take(batch, held)
+        while held:
+            yield from candidates(*_joined(held.popitem()[1]))
+
+    def candidates(keys: np.ndarray, sizes: np.ndarray, items: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((items, keys))
         keys, sizes, items = keys[order], sizes[order], items[order]
         edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
