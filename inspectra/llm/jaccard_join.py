@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import set_trie, words
-from inspectra.llm.tables import connected_components, partitions, stored, table
+from inspectra.llm.tables import connected_components, partitions, spread_join, stored, table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -104,7 +104,7 @@ def _send_shingles(targets: int, length: int):
                     documents.append((ids[row + i], key, len(own)))
                 doc_ids, keys, sizes = zip(*documents, strict=True)
                 yield _batch(
-                    {"target": (k or i or 0) % targets, "doc_id": i, "set_key": k, "n_shingles": n}
+                    {"target": (i or k or 0) % targets, "doc_id": i, "set_key": k, "n_shingles": n}
                     for i, k, n in zip(doc_ids, keys, sizes, strict=True)
                 )
                 if total >= BLOCK_SHINGLES:
@@ -263,7 +263,7 @@ def near_duplicates(
 
     grouped = sets.drop("prefix").join(groups, sets.set_key == groups.node).drop("node")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
-    grouped = grouped.join(blocks, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    grouped = spread_join(grouped, blocks, "component", "set_key").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     grouped = grouped.withColumn("own", own).withColumn("other", other).where("blocks = 1 OR own <> other")
@@ -272,14 +272,16 @@ def near_duplicates(
     ).applyInPandas(_link_group(percent), "a long, b long")
     classes = connected_components(links, "near-duplicates")
 
+    # The least doc_id of each set, then of each class; only sets and classes that can
+    # name another document are looked up.  A document without shingles has no set.
     members = counted.where("items IS NULL").select("doc_id", "set_key", "n_shingles")
-    # A document without shingles is its own class; its key must not gather all of them.
-    members = members.join(classes, members.set_key == classes.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("class")
-    )
-    firsts = members.where("class IS NOT NULL").groupBy(F.col("class").alias("of")).agg(F.min("doc_id").alias("first"))
-    return members.join(firsts, members["class"] == firsts.of, "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
+    firsts = members.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = firsts.join(classes, firsts.set_key == classes.node, "left").drop("node")
+    least = firsts.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least"))
+    named = spread_join(firsts.where("component IS NOT NULL OR n > 1"), least, "component", "set_key")
+    named = named.select("set_key", F.coalesce("least", "first").alias("named"))
+    return spread_join(members, named, "set_key", "doc_id").select(
+        "doc_id", "n_shingles", F.coalesce("named", "doc_id").alias("component_id")
     )
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from inspectra.session import fresh_location
 
+# Tasks that the rows of one key are dealt to in :func:`spread_join`.
+KEY_SHARES = 32
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -29,6 +32,19 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFrame:
+    """Left join of ``rows`` to ``lookup`` on ``key``, with the rows of one key dealt over many tasks.
+
+    ``lookup`` has one row for each key and is repeated once for each share;
+    column ``by`` of ``rows`` decides a row's share.  A key that holds a large
+    part of all rows so never meets in one task.
+    """
+    shares = F.sequence(F.lit(0), F.lit(KEY_SHARES - 1))
+    rows = rows.withColumn("_share", F.pmod(F.xxhash64(by), F.lit(KEY_SHARES)).cast("int"))
+    lookup = lookup.withColumn("_share", F.explode(shares))
+    return rows.join(lookup, [key, "_share"], "left").drop("_share")
+
+
 def connected_components(edges: DataFrame, label: str = "components") -> DataFrame:
     """(node, component) of an undirected graph given as links (a, b); component is the least node.
 
