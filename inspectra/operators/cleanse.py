@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.functions.columns import parse_first_format
@@ -110,20 +110,16 @@ def deduplicate(
 ) -> DataFrame:
     """Keep one row per non-NULL key, the greatest by ``order_by`` (NULL lowest).
 
-    The kept row is the maximum of a struct whose leading fields are
-    ``order_by`` (struct comparison is field by field with NULL lowest, text
-    by code point), followed by the remaining columns so that ties are only
-    identical rows.  As an aggregation it is combined map-side: a key carried
-    by a huge number of rows is reduced to one candidate per task before the
-    shuffle, so no hot key gathers its rows in one place.  Rows with a NULL
-    key are all kept and bypass the shuffle.
+    Ties beyond ``order_by`` are decided by the remaining columns, so they are
+    only between identical rows.  Spark keeps each task's best row of a key
+    before the shuffle, so a key carried by a huge number of rows gathers no
+    more than one row per task.  Rows with a NULL key are all kept and bypass
+    the shuffle.
     """
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    ranked = [*order_by, *rest]
-    best = F.max(F.struct(*[F.col(c).alias(c) for c in ranked])).alias("_best")
-    keyed = df.where(has_key).groupBy(*keys).agg(best)
-    keyed = keyed.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    best_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in (*order_by, *rest)])
+    keyed = df.where(has_key).withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")
     return keyed.unionByName(df.where(~has_key))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inspectra.functions.columns import half_up_ratio, share
 from inspectra.schemas import UNKNOWN_CODE
-from inspectra.session import DEFAULT_BROADCAST_ROWS, lookup_join
+from inspectra.session import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_join
 
 
 def defective_only(df: DataFrame) -> DataFrame:
@@ -40,7 +40,9 @@ def attach_weight(
 
     ``attrs`` lists ``(dimension column, output name)`` pairs to carry.  With
     no attributes only keys that occur more than once are kept (a single row
-    weighs 1, the same as no match), which keeps the lookup small.  The weight
+    weighs 1, the same as no match).  That leaves few rows even of a large
+    master, so they are broadcast when they are few, and the fact stays where
+    it is.  The weight
     is the number of dimension rows the fact row would be matched with in a
     plain left join (at least 1).
     """
@@ -49,9 +51,12 @@ def attach_weight(
     lookup = lookup.agg(F.count(F.lit(1)).alias("_n")).select(
         k, *[F.col(a).alias(name) for a, name in attrs], "_n"
     )
+    bound = dim
     if not attrs:
         lookup = lookup.where(F.col("_n") > 1)
-    joined = lookup_join(fact, lookup, key, k, bound=dim, max_rows=max_broadcast_rows).drop(k)
+        if not fits_broadcast(dim, max_broadcast_rows):
+            bound = lookup
+    joined = lookup_join(fact, lookup, key, k, bound=bound, max_rows=max_broadcast_rows).drop(k)
     return joined.withColumn(weight, F.coalesce(F.col("_n"), F.lit(1)).cast("long")).drop("_n")
 
 

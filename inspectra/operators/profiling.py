@@ -127,11 +127,16 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Non-NULL keys on two or more rows, with row_count and distinct_rows.
 
-    Rows are first grouped on all their columns (NULL equal to NULL), which
-    collapses exact copies map-side before the shuffle; then grouped by key.
+    Rows are told apart by 128 bits of hash over all their columns (NULL equal
+    to NULL only), so the shuffle carries the key and two numbers, never whole
+    rows; exact copies collapse before it.
     """
-    cols = df.columns
-    copies = df.where(F.col(key).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    values = [F.col(c) for c in df.columns]
+    nulls = F.concat(*[F.when(v.isNull(), F.lit("1")).otherwise(F.lit("0")) for v in values])
+    rows = df.where(F.col(key).isNotNull()).select(
+        key, F.xxhash64(nulls, *values).alias("_row"), F.xxhash64(F.lit(1), nulls, *values).alias("_check")
+    )
+    copies = rows.groupBy(key, "_row", "_check").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         copies.groupBy(key)
         .agg(F.sum("_copies").cast("long").alias("row_count"), F.count(F.lit(1)).cast("long").alias("distinct_rows"))

@@ -201,7 +201,6 @@ def station_duration_percentiles(fact: DataFrame, accuracy: int = 10_000) -> Dat
 
 def mart_reconciliation(
     raw: DataFrame,
-    silver: DataFrame,
     fact: DataFrame,
     shift_performance: DataFrame,
     daily_defects_by_model: DataFrame,
@@ -210,7 +209,9 @@ def mart_reconciliation(
     """Five checks that totals carry from layer to layer: check_name, expected, actual, ok.
 
     Each input is reduced once to a few named totals; the totals are stacked,
-    folded into one row and paired up, so no input is read twice.
+    folded into one row and paired up.  The fact has one row per Silver row,
+    so one pass over it counts both; hand in stored marts, which are small,
+    and the log is read once for the raw count and once for the fact.
     """
 
     def totals(df: DataFrame, **named) -> DataFrame:
@@ -223,9 +224,9 @@ def mart_reconciliation(
     defective_with_id = (F.col("is_defective_flag") == 1) & F.col("inspection_id").isNotNull()
     stacked = (
         totals(raw, raw_rows=F.count(one))
-        .unionByName(totals(silver, silver_rows=F.count(one)))
         .unionByName(totals(
             fact,
+            silver_rows=F.count(one),
             fact_ids=F.count("inspection_id"),
             fact_flags=F.sum("is_defective_flag"),
             fact_defective_ids=F.count_if(defective_with_id),

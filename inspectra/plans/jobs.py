@@ -332,10 +332,11 @@ def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Checks that the marts add up to the fact and Silver to the raw log."""
     vehicle, station, defect = _dims(spark, root)
     fact = _fact(spark, root)
-    built = marts.split_marts(marts.mart_totals(marts.weighted_star(fact, vehicle, station, defect)))
+    location = fresh_location(spark, "mart-totals")
+    tables.write_table(marts.mart_totals(marts.weighted_star(fact, vehicle, station, defect)), location, overwrite_schema=True)
+    built = marts.split_marts(tables.read_table(spark, location))
     return reports.mart_reconciliation(
         _raw(spark, root, INSPECTION_LOGS),
-        _silver(spark, root),
         fact,
         built["agg_shift_performance"],
         built["agg_daily_defects_by_model"],

@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 from inspectra.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
+# Formats whose data files are named after another format.
+DATA_SUFFIX = {"delta": "parquet"}
+
+
 class SchemaMismatch(ValueError):
     """A write would change the stored table's column names or types."""
 
@@ -54,8 +58,10 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet", de
         return read_csv(spark, raw_path(root, name, fmt), schema)
     reader = spark.read.format(fmt)
     if schema is not None:
-        # Self-describing formats bind the declared columns by name, so no
-        # footer has to be read to plan the query.
+        # Declared columns are bound by name; one that is missing would read as NULL.
+        missing = set(schema.names).difference(reader.load(raw_path(root, name, fmt)).columns)
+        if missing:
+            raise ValueError(f"columns missing from {raw_path(root, name, fmt)}: {sorted(missing)}")
         reader = reader.schema(schema)
     return reader.load(raw_path(root, name, fmt))
 
@@ -185,7 +191,7 @@ def discover_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> lis
     try:
         files = (
             spark.read.format("binaryFile")
-            .option("pathGlobFilter", f"*.{fmt}")
+            .option("pathGlobFilter", f"*.{DATA_SUFFIX.get(fmt, fmt)}")
             .option("recursiveFileLookup", "true")
             .load(root)
             .select("path")
