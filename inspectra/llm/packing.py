@@ -26,8 +26,8 @@ from inspectra.llm.tables import stored, table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a Python worker remembers, about 200 bytes each, for as long as it lives.
+REMEMBERED_WORDS = 200_000
 
 _BETWEEN = b"\x01"
 
