@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from inspectra.llm import words
 from inspectra.llm.tables import table
@@ -33,8 +34,6 @@ ROUNDS = 150
 STEP = 0.05
 SHRINKING = 2e-4
 
-_TEXT = "text to score"
-
 
 class Model(NamedTuple):
     """Weights by hashed n-gram, and the constant."""
@@ -132,21 +131,21 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     The columns of ``docs`` stay; an earlier ``score`` column is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != "score"]
-    sent = docs.select(*(F.col(f"`{c}`") for c in kept), F.col("text").cast("string").alias(_TEXT))
+    sent = docs.select(*(F.col(f"`{c}`") for c in kept))
+    place = [c.lower() for c in kept].index("text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(shared.value.weights[:, None], GRAMS)
         for batch in batches:
             out = np.full(batch.num_rows, shared.value.constant)
-            for part, text, hashes, places in distinct_words(batch.column(_TEXT)):
+            for part, text, hashes, places in distinct_words(batch.column(place)):
                 out[part.row : part.row + len(part)] += np.bincount(text, scores(part, hashes, places)[:, 0], len(part))
             out = pa.array(1 / (1 + np.exp(-np.clip(out, -700, 700))))
-            columns = [batch.column(i) for i in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*columns, out], names=[*kept, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*kept, "score"])
 
-    schema = sent.drop(_TEXT).schema.add("score", "double")
-    return sent.mapInArrow(run, schema)
+    # A new schema, since adding to that of ``sent`` would change it.
+    return sent.mapInArrow(run, StructType([*sent.schema, StructField("score", DoubleType())]))
 
 
 def _held_out() -> Column:
