@@ -453,3 +453,136 @@ def model_defect_mix(fact: DataFrame, vehicle: DataFrame, max_broadcast_rows: in
         "model", "defect_id", "defect_count",
         share("defect_count", F.sum("defect_count").over(per_model)).alias("share_of_model"),
     )
+
+
+def station_weekly_throughput(silver: DataFrame) -> DataFrame:
+    """Per station (NULL a group) and ISO week: rows and mean duration (2 places).
+
+    Days around New Year take the year their week belongs to.  Rows without a
+    parsed time form one group per station.
+    """
+    d = F.col("inspection_duration_seconds")
+    agg = silver.groupBy(
+        "station_id",
+        F.extract(F.lit("YEAROFWEEK"), "timestamp").cast("int").alias("iso_year"),
+        F.weekofyear("timestamp").cast("int").alias("iso_week"),
+    ).agg(F.count(F.lit(1)).alias("inspections"), F.sum(d).alias("_s"), F.count(d).alias("_n"))
+    return agg.select(
+        "station_id", "iso_year", "iso_week", "inspections", half_up_ratio("_s", "_n").alias("mean_duration_seconds")
+    )
+
+
+def defect_control_chart(fact: DataFrame) -> DataFrame:
+    """Per station and day: the defect rate, its three-sigma limits, and whether it lies outside them.
+
+    The centre is the station's rate over all days.  ``signal`` compares whole
+    numbers, so a rate exactly on a limit never counts as outside.  The window
+    runs over one row per day of a station.
+    """
+    daily = fact.where(F.col("date_key").isNotNull()).groupBy("station_id", "date_key").agg(
+        F.count(F.lit(1)).alias("inspections"), F.sum("is_defective_flag").cast("long").alias("defective")
+    )
+    station = Window.partitionBy("station_id")
+    rows = daily.withColumn("_all", F.sum("inspections").over(station)).withColumn("_bad", F.sum("defective").over(station))
+    n, k, total, bad = (F.col(c).cast("decimal(12,0)") for c in ("inspections", "defective", "_all", "_bad"))
+    off = k * total - n * bad
+    outside = off * off > n * bad * (total - bad) * F.lit(9)
+    centre = share("_bad", "_all")
+    reach = 3 * F.sqrt(centre * (1 - centre) / F.col("inspections"))
+    return rows.select(
+        "station_id", "date_key", "inspections", "defective", share("defective", "inspections").alias("defect_rate"),
+        centre.alias("centre"),
+        F.greatest(centre - reach, F.lit(0.0)).alias("lower_limit"),
+        F.least(centre + reach, F.lit(1.0)).alias("upper_limit"),
+        F.when(outside & (off > 0), "high").when(outside, "low").otherwise("none").alias("signal"),
+    )
+
+
+def _of_vehicles(df: DataFrame, vehicles: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Rows whose vin is in the vehicle master, exactly as written."""
+    keys = vehicles.select("vin").where(F.col("vin").isNotNull()).distinct()
+    return df.join(bounded_broadcast(keys, max_broadcast_rows, bound=vehicles), "vin", "left_semi")
+
+
+def defects_found_together(
+    silver: DataFrame, vehicles: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Pairs of defect codes found on the same vehicles, with how much more often than chance (``lift``).
+
+    The log is reduced to one set of codes per vehicle, which the defect master
+    bounds.  Each set gives its pairs, its single codes as pairs with
+    themselves, and one empty pair that counts the vehicle; one count of those
+    then holds every figure.
+    """
+    code = F.when(~F.col("defect_id").isin(NO_DEFECT, UNKNOWN_CODE), F.col("defect_id"))
+    sets = silver.groupBy("vin").agg(F.sort_array(F.collect_set(code)).alias("codes"))
+    pairs = F.expr(
+        "concat(array(named_struct('a', CAST(NULL AS STRING), 'b', CAST(NULL AS STRING))), flatten(transform(codes, "
+        "(x, i) -> transform(slice(codes, i + 1, size(codes)), y -> named_struct('a', x, 'b', y)))))"
+    )
+    counts = _of_vehicles(sets, vehicles, max_broadcast_rows).select(F.inline(pairs)).groupBy("a", "b").count()
+    n, single = F.col("count"), F.when(F.col("a") == F.col("b"), F.col("count"))
+    figures = counts.select(
+        "a", "b", n.alias("both"),
+        F.max(single).over(Window.partitionBy("a")).alias("n_a"),
+        F.max(single).over(Window.partitionBy("b")).alias("n_b"),
+        F.max(F.when(F.col("a").isNull(), n)).over(Window.partitionBy()).alias("n_all"),
+    )
+    return figures.where("a <> b").select(
+        F.col("a").alias("defect_a"), F.col("b").alias("defect_b"), F.col("both").alias("vehicles_both"),
+        F.col("n_a").alias("vehicles_a"), F.col("n_b").alias("vehicles_b"),
+        share(F.col("both") * F.col("n_all"), F.col("n_a") * F.col("n_b")).alias("lift"),
+    )
+
+
+def waits_between_stations(
+    silver: DataFrame, vehicles: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per pair of stations that vehicles visit one after the other: moves, and mean, median and longest wait."""
+    visits = silver.select("vin", "timestamp", "station_id").dropna()
+    visits = _of_vehicles(visits, vehicles, max_broadcast_rows).distinct()
+    order = Window.partitionBy("vin").orderBy("timestamp", "station_id")
+    moves = visits.select(
+        F.col("station_id").alias("from_station_id"),
+        F.lead("station_id").over(order).alias("to_station_id"),
+        F.timestamp_diff("SECOND", F.col("timestamp"), F.lead("timestamp").over(order)).alias("wait"),
+    ).where(F.col("to_station_id").isNotNull())
+    agg = moves.groupBy("from_station_id", "to_station_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.sum("wait").alias("_s"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY wait)").cast("long").alias("median_wait_seconds"),
+        F.max("wait").alias("longest_wait_seconds"),
+    )
+    return agg.select(
+        "from_station_id", "to_station_id", "moves", half_up_ratio("_s", "moves").alias("mean_wait_seconds"),
+        "median_wait_seconds", "longest_wait_seconds",
+    )
+
+
+def vehicle_release_check(
+    silver: DataFrame, vehicles: DataFrame, defects: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per vehicle: stations whose latest result is a defect, and whether the vehicle may leave the plant.
+
+    A station's latest result is all its rows with the latest time; an unknown
+    code is no result.  A vehicle without results is not releasable.
+    """
+    critical = defects.where("severity_level = 'CRITICAL'").select(F.col("defect_id").alias("_critical")).distinct()
+    rows = silver.where(F.col("timestamp").isNotNull() & (F.col("defect_id") != UNKNOWN_CODE))
+    rows = rows.join(bounded_broadcast(critical, max_broadcast_rows, bound=defects), F.col("defect_id") == F.col("_critical"), "left")
+    ts, is_open = F.col("timestamp"), F.col("defect_id") != NO_DEFECT
+    # The greatest (time, flag) tells whether any row of the latest time has the flag.
+    latest = rows.groupBy("vin", "station_id").agg(
+        F.max(F.struct(ts.alias("at"), is_open.alias("flag"))).alias("open"),
+        F.max(F.struct(ts.alias("at"), (is_open & F.col("_critical").isNotNull()).alias("flag"))).alias("critical"),
+    )
+    found = latest.groupBy("vin").agg(
+        F.count_if("open.flag").alias("_open"), F.count_if("critical.flag").alias("_severe"),
+        F.max("open.at").alias("last_inspected_at"),
+    )
+    return vehicles.select("vin").distinct().join(found, "vin", "left").select(
+        "vin",
+        F.coalesce("_open", F.lit(0)).cast("long").alias("open_stations"),
+        F.coalesce("_severe", F.lit(0)).cast("long").alias("open_critical"),
+        "last_inspected_at",
+        F.coalesce(F.col("_open") == 0, F.lit(False)).alias("releasable"),
+    )

@@ -471,3 +471,28 @@ def late_file_impact(spark: SparkSession, root: str) -> DataFrame:
 def model_defect_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per model, each defect code's count and share of the model's defective inspections."""
     return reports.model_defect_mix(_fact(spark, root), _raw(spark, root, VEHICLES))
+
+
+def station_weekly_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Inspections and mean duration per station and ISO week."""
+    return reports.station_weekly_throughput(_silver(spark, root))
+
+
+def defect_control_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's daily defect rate with its control limits."""
+    return reports.defect_control_chart(_fact(spark, root))
+
+
+def defects_found_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of defect codes found on the same vehicles, against chance."""
+    return reports.defects_found_together(_silver(spark, root), _raw(spark, root, VEHICLES))
+
+
+def waits_between_stations(spark: SparkSession, root: str) -> DataFrame:
+    """How long vehicles take from one station to the next."""
+    return reports.waits_between_stations(_silver(spark, root), _raw(spark, root, VEHICLES))
+
+
+def vehicle_release_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle, whether a defect is left that no later inspection cleared."""
+    return reports.vehicle_release_check(_silver(spark, root), _raw(spark, root, VEHICLES), _raw(spark, root, DEFECTS))

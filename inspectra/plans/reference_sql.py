@@ -591,6 +591,76 @@ SELECT model, defect_id, CAST(defect_count AS BIGINT) AS defect_count,
 FROM counts"""
 
 
+STATION_WEEKLY_THROUGHPUT = f"""
+WITH {SILVER_CTE}
+SELECT station_id, CAST(isoyear("timestamp") AS INTEGER) AS iso_year, CAST(week("timestamp") AS INTEGER) AS iso_week,
+       count(*) AS inspections,
+       {_half_up("sum(inspection_duration_seconds)", "count(inspection_duration_seconds)")} AS mean_duration_seconds
+FROM silver GROUP BY ALL"""
+
+DEFECT_CONTROL_CHART = f"""
+WITH {FACT_CTE},
+daily AS (
+  SELECT station_id, date_key, count(*) AS n, CAST(sum(is_defective_flag) AS BIGINT) AS k
+  FROM fact WHERE date_key IS NOT NULL GROUP BY ALL
+),
+overall AS (SELECT station_id, sum(n) AS all_n, sum(k) AS all_k FROM daily GROUP BY ALL),
+charted AS (
+  SELECT d.*, all_n, all_k, all_k / all_n AS centre, 3 * sqrt(all_k / all_n * (1 - all_k / all_n) / n) AS reach
+  FROM daily d JOIN overall o ON d.station_id IS NOT DISTINCT FROM o.station_id
+)
+SELECT station_id, date_key, n AS inspections, k AS defective, k / n AS defect_rate, centre,
+       greatest(centre - reach, 0) AS lower_limit, least(centre + reach, 1) AS upper_limit,
+       CASE WHEN (k * all_n - n * all_k) ** 2 <= 9.0 * n * all_k * (all_n - all_k) THEN 'none'
+            WHEN k * all_n > n * all_k THEN 'high' ELSE 'low' END AS signal
+FROM charted"""
+
+DEFECTS_FOUND_TOGETHER = f"""
+WITH {SILVER_CTE},
+known AS (SELECT DISTINCT vin, defect_id FROM silver WHERE vin IN (SELECT vin FROM vehicles)),
+found AS (SELECT * FROM known WHERE defect_id NOT IN ('NONE', 'UNKNOWN')),
+single AS (SELECT defect_id, count(*) AS n FROM found GROUP BY ALL),
+pairs AS (
+  SELECT a.defect_id AS defect_a, b.defect_id AS defect_b, count(*) AS n
+  FROM found a JOIN found b ON a.vin = b.vin AND a.defect_id < b.defect_id GROUP BY ALL
+)
+SELECT defect_a, defect_b, p.n AS vehicles_both, a.n AS vehicles_a, b.n AS vehicles_b,
+       p.n * (SELECT count(DISTINCT vin) FROM known) / (a.n * b.n) AS lift
+FROM pairs p JOIN single a ON a.defect_id = defect_a JOIN single b ON b.defect_id = defect_b"""
+
+WAITS_BETWEEN_STATIONS = f"""
+WITH {SILVER_CTE},
+visits AS (
+  SELECT DISTINCT vin, "timestamp" AS seen_at, station_id FROM silver
+  WHERE "timestamp" IS NOT NULL AND station_id IS NOT NULL AND vin IN (SELECT vin FROM vehicles)
+),
+moves AS (
+  SELECT station_id AS from_station_id, lead(station_id) OVER w AS to_station_id,
+         date_diff('second', seen_at, lead(seen_at) OVER w) AS wait
+  FROM visits WINDOW w AS (PARTITION BY vin ORDER BY seen_at, station_id)
+)
+SELECT from_station_id, to_station_id, count(*) AS moves, {_half_up("sum(wait)", "count(*)")} AS mean_wait_seconds,
+       list_sort(list(wait))[CAST((count(*) + 1) // 2 AS BIGINT)] AS median_wait_seconds,
+       max(wait) AS longest_wait_seconds
+FROM moves WHERE to_station_id IS NOT NULL GROUP BY ALL"""
+
+VEHICLE_RELEASE_CHECK = f"""
+WITH {SILVER_CTE},
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY vin, station_id ORDER BY "timestamp" DESC) AS place
+  FROM silver WHERE "timestamp" IS NOT NULL AND defect_id <> 'UNKNOWN'
+),
+results AS (
+  SELECT vin, station_id, max("timestamp") AS seen_at, bool_or(defect_id <> 'NONE') AS is_open,
+         bool_or(defect_id <> 'NONE' AND defect_id IN (SELECT defect_id FROM defects WHERE severity_level = 'CRITICAL'))
+           AS is_critical
+  FROM ranked WHERE place = 1 GROUP BY ALL
+)
+SELECT v.vin, count(*) FILTER (is_open) AS open_stations, count(*) FILTER (is_critical) AS open_critical,
+       max(seen_at) AS last_inspected_at, count(seen_at) > 0 AND count(*) FILTER (is_open) = 0 AS releasable
+FROM (SELECT DISTINCT vin FROM vehicles) v LEFT JOIN results r ON r.vin = v.vin GROUP BY v.vin"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -661,4 +731,9 @@ def reference_sql() -> dict[str, str]:
         "model_defect_mix": MODEL_DEFECT_MIX,
         "query_gold_sql": SHIFT_FIGURES_OVER_GOLD,
         "schema_report": SCHEMA_REPORT,
+        "station_weekly_throughput": STATION_WEEKLY_THROUGHPUT,
+        "defect_control_chart": DEFECT_CONTROL_CHART,
+        "defects_found_together": DEFECTS_FOUND_TOGETHER,
+        "waits_between_stations": WAITS_BETWEEN_STATIONS,
+        "vehicle_release_check": VEHICLE_RELEASE_CHECK,
     }

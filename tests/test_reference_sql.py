@@ -23,6 +23,8 @@ ODD_QUERIES = [
     "source_file_quality", "station_hourly_load", "repeat_defects_by_vehicle", "defect_rate_by_station_and_shift",
     "rework_time_by_station", "rework_cycle_time", "late_file_impact",
     "model_defect_mix",
+    "station_weekly_throughput", "defect_control_chart", "defects_found_together", "waits_between_stations",
+    "vehicle_release_check",
 ]
 
 
