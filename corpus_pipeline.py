@@ -17,8 +17,13 @@ from inspectra.llm.tables import stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the ``labels`` table, does not find toxic."""
+    """Documents that the classifier, trained on the ``labels`` table, does not find toxic.
+
+    All stay when the labels taught it nothing, as without examples of both classes.
+    """
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
+    if not model.weights.any():
+        return docs
     return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
 
 

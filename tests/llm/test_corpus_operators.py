@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from inspectra.llm import (
     decontamination,
     inner_products,
@@ -260,6 +261,14 @@ def test_toxicity_learns_from_labels(spark):
     assert got[900] == got[901] and 0 <= got[900] < 0.5
 
 
+@pytest.mark.parametrize("labels", [[], [(900, 1), (901, 0)], [(i, 1) for i in range(20)]])
+def test_labels_that_teach_nothing_remove_no_document(spark, tmp_path, labels):
+    docs = _docs(spark, [(i, _prose(i, 30)) for i in range(20)] + [(20, None), (21, "")])
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(22))
+
+
 def test_languages_of_words_and_documents(spark):
     # Two invented languages.
     rng = random.Random(8)
