@@ -1,7 +1,7 @@
 """Passages of several sentences that repeat across documents, removed but for their first place.
 
-Every run of consecutive sentences is hashed; a global join on the hashes finds
-runs that an earlier document already has.  A run travels as one number, and a
+Runs of consecutive sentences that hold enough words are hashed; a global join on
+the hashes finds runs that an earlier document already has.  A run travels as one number, and a
 run that many documents share is counted before it is joined, so no task gathers
 the documents that hold it.
 """
@@ -20,7 +20,7 @@ from inspectra.llm import words
 from inspectra.llm.tables import stored, table
 
 RUN_SENTENCES = 2
-# Shorter runs, such as one-word headings, repeat by chance.
+# Shorter runs, such as one-word headings, repeat by chance; they are extended by further sentences.
 RUN_WORDS = 12
 # A longer sentence counts as several, so that a passage within it is found as well.
 SENTENCE_WORDS = 12
@@ -29,8 +29,29 @@ _ENDS = np.zeros(256, bool)
 _ENDS[[ord("."), ord("!"), ord("?")]] = True
 
 
-def sentence_runs(texts: pa.Array, length: int, least_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text its row, the hashes of its sentence runs, their first sentences, and all sentences' byte bounds.
+def _least_runs(start: np.ndarray, end: np.ndarray, text: np.ndarray, length: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last sentences of the shortest runs that have ``length`` sentences and ``least_words`` words.
+
+    Every sentence has the shortest run that begins with it and the shortest that
+    ends with it, so together they cover any passage that is long enough, to its
+    last sentence.  Runs lie within one text and are in the order of their places.
+    """
+    place = np.arange(len(start))
+    last = np.maximum(np.searchsorted(end, start + least_words), place + length - 1)
+    first = np.minimum(np.searchsorted(start, end - least_words, "right") - 1, place - length + 1)
+    onward = (last < len(text)) & (text[np.minimum(last, len(text) - 1)] == text)
+    back = (first >= 0) & (text[np.maximum(first, 0)] == text)
+    # A run that is the shortest either way counts once.
+    back &= last[np.maximum(first, 0)] != place
+    low, high = np.concatenate([place[onward], first[back]]), np.concatenate([last[onward], place[back]])
+    order = np.lexsort((high, low))
+    return low[order], high[order]
+
+
+def sentence_runs(
+    texts: pa.Array, length: int, least_words: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text its row, the hashes of its sentence runs, their first and last sentences, and all sentences' byte bounds.
 
     A sentence ends with a word that ends in a full stop, exclamation or
     question mark, with a line, or with the text.  Sentences are compared by
@@ -51,21 +72,22 @@ def sentence_runs(texts: pa.Array, length: int, least_words: int) -> Iterator[tu
         forward, backward = words.powers(len(last))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part.hashes * forward)])
         sentences = words.mix((sums[end] - sums[start]) * backward[start])
-        runs = words.runs(sentences, length)
+        low, high = _least_runs(start, end, np.searchsorted(part.first[1:], start, "right"), length, least_words)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sentences * forward[: len(sentences)])])
+        runs = words.mix((sums[high + 1] - sums[low]) * backward[low]).view(np.int64)
         first = np.searchsorted(start, part.first)
+        own = np.searchsorted(low, first)
         for i in range(len(part)):
-            low, high = first[i], first[i + 1]
-            at = np.arange(low, max(low, high - length + 1))
-            at = at[end[at + length - 1] - start[at] >= least_words]
-            bounds = np.stack([part.start[start[low:high]], part.end[end[low:high] - 1]])
-            yield part.row + i, runs[at].view(np.int64), at - low, bounds
+            at = slice(own[i], own[i + 1])
+            bounds = np.stack([part.start[start[first[i] : first[i + 1]]], part.end[end[first[i] : first[i + 1]] - 1]])
+            yield part.row + i, runs[at], low[at] - first[i], high[at] - first[i], bounds
 
 
 def _runs(length: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            rows = [(ids[row], words.distinct(found)) for row, found, _, _ in sentence_runs(batch.column("text"), length, least_words)]
+            rows = [(ids[row], words.distinct(found)) for row, found, *_ in sentence_runs(batch.column("text"), length, least_words)]
             rows = [(i, found) for i, found in rows if len(found) and i is not None]
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -78,12 +100,12 @@ def _runs(length: int, least_words: int):
 
 def _without(text: str, length: int, least_words: int, repeated: set[int]) -> tuple[str, list[tuple[int, int]]]:
     """The text without sentences of repeated runs, and the removed spans in characters."""
-    for _, runs, at, bounds in sentence_runs(pa.array([text]), length, least_words):
-        drop, seen = np.zeros(bounds.shape[1], bool), set()
-        for run, place in zip(runs.tolist(), at.tolist(), strict=True):
-            if run in repeated or run in seen:
-                drop[place : place + length] = True
-            seen.add(run)
+    for _, runs, first, last, bounds in sentence_runs(pa.array([text]), length, least_words):
+        drop, seen = np.zeros(bounds.shape[1], bool), {}
+        for run, low, high in zip(runs.tolist(), first.tolist(), last.tolist(), strict=True):
+            # A run's first place stays whole, also where the run's next place overlaps it.
+            done = low if run in repeated else seen.setdefault(run, high + 1)
+            drop[max(low, done) : high + 1] = True
         if not drop.any():
             break
         data, kept, removed, done = text.encode(), [], [], 0
@@ -104,11 +126,11 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """(doc_id, text, removed): documents without the passages that others had first.
 
-    A run of ``length`` sentences counts as repeated in every document but that
-    of the least doc_id, and within one document after its first place.  All
-    sentences that a repeated run covers are removed; ``removed`` gives their
-    spans (start, end) in the original text.  NULL and empty texts and texts of
-    fewer sentences stay as they are.  Rows that repeat a doc_id are one
+    A run of at least ``length`` sentences and ``least_words`` words counts as
+    repeated in every document but that of the least doc_id, and within one
+    document after its first place.  All sentences that a repeated run covers are
+    removed; ``removed`` gives their spans (start, end) in the original text.
+    NULL and empty texts and texts of fewer sentences or words stay as they are.  Rows that repeat a doc_id are one
     document and do not count as repeats of each other; rows without a doc_id
     only lose what repeats within them.
     """

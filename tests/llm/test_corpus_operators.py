@@ -230,6 +230,13 @@ def test_repeated_passages_stay_once(spark):
     assert got == {1: f"{passage} Other.", 2: "Own start. Own end.", 3: None, 4: "", 5: "Alone here."}
 
 
+def test_repeated_short_sentences_stay_once(spark):
+    passage = "".join(f"Line {i}\n" for i in range(40)) + "End.\n"
+    docs = [(1, f"{passage}Other words here.\n"), (2, f"Own start.\n{passage}Own end."), (3, "Same.\n" * 15), (4, "Too short. To count.")]
+    got = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(_docs(spark, docs)).collect()}
+    assert got == {1: docs[0][1], 2: "Own start.\nOwn end.", 3: "Same.\n" * 12, 4: docs[3][1]}
+
+
 def test_largest_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     matrix = rng.integers(-3, 4, (300, 6))
