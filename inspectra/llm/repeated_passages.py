@@ -29,6 +29,29 @@ _ENDS = np.zeros(256, bool)
 _ENDS[[ord("."), ord("!"), ord("?")]] = True
 
 
+def _over_windows(choose: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``length`` values in a row, by doubling the span."""
+    span = 1
+    while span < length:
+        step = min(span, length - span)
+        values = choose(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def _inner_ends(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Words after which a long sentence is cut, chosen by the words around them alone.
+
+    Of any ``SENTENCE_WORDS`` words in a row without a sentence's end, the one
+    with the least hash ends a part.  Equal text is so cut alike wherever it
+    stands, but for its first and last few words, and no part is longer.
+    """
+    value = np.where(last, np.uint64(0), hashes)
+    edge = np.zeros(SENTENCE_WORDS - 1, np.uint64)
+    least = _over_windows(np.minimum, np.concatenate([edge, value, edge]), SENTENCE_WORDS)
+    return (value > 0) & (value == _over_windows(np.maximum, least, SENTENCE_WORDS))
+
+
 def _least_runs(start: np.ndarray, end: np.ndarray, text: np.ndarray, length: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last sentences of the shortest runs that have ``length`` sentences and ``least_words`` words.
 
@@ -64,9 +87,7 @@ def sentence_runs(
         last = _ENDS[part.data[part.end - 1]]
         last[:-1] |= lines[part.start[1:]] > lines[part.end[:-1]]
         last[part.first[1:][np.diff(part.first) > 0] - 1] = True
-        opens = np.concatenate([[0], np.flatnonzero(last) + 1])
-        within = np.arange(len(last)) - opens[np.searchsorted(opens, np.arange(len(last)), "right") - 1]
-        last |= within % SENTENCE_WORDS == SENTENCE_WORDS - 1
+        last |= _inner_ends(part.hashes, last)
         end = np.flatnonzero(last) + 1
         start = np.concatenate([[0], end[:-1]])
         forward, backward = words.powers(len(last))

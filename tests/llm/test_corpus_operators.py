@@ -237,6 +237,17 @@ def test_repeated_short_sentences_stay_once(spark):
     assert got == {1: docs[0][1], 2: "Own start.\nOwn end.", 3: "Same.\n" * 12, 4: docs[3][1]}
 
 
+def test_repeated_passages_within_long_sentences_are_found(spark):
+    # Made-up text without sentence ends; each passage stands at another distance from the start of its sentence.
+    passages = [_prose(100 + i, 50) for i in range(24)]
+    docs = [(i, f"{_prose(200 + i, 5)} {p} {_prose(300 + i, 30)}") for i, p in enumerate(passages)]
+    docs += [(100 + i, f"{_prose(400 + i, 6 + i)} {p} {_prose(500 + i, 20)}") for i, p in enumerate(passages)]
+    got = {r.doc_id: r.text.split() for r in repeated_passages.drop_repeated_passages(_docs(spark, docs)).collect()}
+    for i, text in docs:
+        words = len(text.split()) - len(got[i])
+        assert words == 0 if i < 100 else 50 - 2 * repeated_passages.SENTENCE_WORDS < words <= 50
+
+
 def test_largest_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     matrix = rng.integers(-3, 4, (300, 6))
