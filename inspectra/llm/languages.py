@@ -26,6 +26,8 @@ FEATURES = 1 << 17
 # Labelled documents that training uses at most, and their text in bytes; every document is labelled.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_BYTES = 2_000_000
+# Longer texts come last into the sample, the shortest first, so that none of them fills or ends it early.
+LONG_TEXT_BYTES = 100_000
 # Words of one language in a row when training text is spliced from several documents.
 SPLICE_WORDS = 12
 SPLICES = 4
@@ -137,7 +139,8 @@ def train(docs: DataFrame) -> Model:
     known = known.where("text IS NOT NULL AND lang IS NOT NULL")
     languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     sizes = known.select("doc_id", F.octet_length("text").alias("bytes"))
-    chosen = sizes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).toPandas()
+    order = [F.greatest("bytes", F.lit(LONG_TEXT_BYTES)), F.xxhash64("doc_id"), "doc_id"]
+    chosen = sizes.orderBy(*order).limit(TRAINING_DOCUMENTS).toPandas()
     chosen = chosen[chosen["bytes"].cumsum() <= TRAINING_BYTES].drop_duplicates("doc_id")
     if not len(chosen):
         return Model(languages, np.zeros((FEATURES, len(languages))), np.zeros((len(languages),) * 2))

@@ -27,6 +27,8 @@ FEATURES = 1 << 18
 # Labelled documents that training uses at most, and their text in bytes; scoring covers every text.
 TRAINING_DOCUMENTS = 4_000
 TRAINING_BYTES = 10_000_000
+# Longer texts come last into the sample, the shortest first, so that none of them fills or ends it early.
+LONG_TEXT_BYTES = 500_000
 SMOOTHING = 1.0
 LEAST_RATIO = 1.0
 LEAST_DOCUMENTS = 5
@@ -109,7 +111,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.nda
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
     # The ids are chosen before any text is fetched.
     chosen = texts.select("doc_id", F.octet_length("text").alias("bytes")).join(known, F.col("doc_id") == F.col("of"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).drop("of").toPandas()
+    order = [F.greatest("bytes", F.lit(LONG_TEXT_BYTES)), F.xxhash64("doc_id"), "doc_id"]
+    chosen = chosen.orderBy(*order).limit(TRAINING_DOCUMENTS).drop("of").toPandas()
     chosen = chosen[chosen["bytes"].cumsum() <= TRAINING_BYTES].drop_duplicates("doc_id")
     if not len(chosen):
         return pa.array([], pa.string()), np.empty(0, np.int64)

@@ -301,6 +301,17 @@ def test_languages_of_words_and_documents(spark):
     assert abs(got[3].shares["bb"] - 0.25) < 0.1
 
 
+def test_one_long_text_does_not_end_the_training_samples(spark):
+    # Invented texts; "grumblefax" stands for an insult.
+    rows = [(i, _prose(i, 40, 300) + " you grumblefax" * (i % 2), "ab"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    first = docs.orderBy(F.xxhash64("doc_id")).first().doc_id
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == first, F.repeat(F.lit("long "), 2_100_000)).otherwise(F.col("text")))
+    assert languages.train(docs).weights.any()
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    assert toxicity.train(docs, labels).weights.any()
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
