@@ -16,6 +16,17 @@ from inspectra.llm import decontamination, jaccard_join, packing, personal_data,
 from inspectra.llm.tables import stored, table
 
 
+_ROW = "row__of_document"
+
+
+def _numbered(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` with a number for each row, since a doc_id can be missing or repeated.
+
+    Stored, so that a row has the same number whenever it is read.
+    """
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), label)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the ``labels`` table, does not find toxic.
 
@@ -28,20 +39,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the least doc_id.
-
-    Documents without a doc_id cannot be told apart and all stay.
-    """
-    groups = jaccard_join.near_duplicates(docs.where("doc_id IS NOT NULL"))
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    with_id = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return with_id.unionByName(docs.where("doc_id IS NULL"))
+    """One document of each near-duplicate group: that with the least doc_id, one without a doc_id last."""
+    rows = _numbered(docs, "rows-to-compare")
+    groups = jaccard_join.near_duplicates(rows.select(F.col(_ROW).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(_ROW), "component_id").join(rows.select(_ROW, "doc_id"), _ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)).alias("first")
+    kept = members.groupBy("component_id").agg(first).select(f"first.{_ROW}")
+    return rows.join(kept, _ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the ``benchmark`` table's items."""
-    hits = decontamination.benchmark_hits(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(hits.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs, "rows-to-search")
+    hits = decontamination.benchmark_hits(
+        rows.select(F.col(_ROW).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark")
+    ).where("n_hit > 0")
+    return rows.join(hits.select(F.col("doc_id").alias(_ROW)), _ROW, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

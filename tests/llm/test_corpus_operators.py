@@ -287,6 +287,19 @@ def test_labels_that_teach_nothing_remove_no_document(spark, tmp_path, labels):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(22))
 
 
+def test_stages_decide_by_row_not_by_id(spark, tmp_path):
+    one, two, item = _prose(1, 40), _prose(2, 40), _prose(3, 40)
+    docs = _docs(spark, [(5, one), (5, two), (3, one), (None, two), (None, item), (7, f"{item} more"), (8, None), (8, "")])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert distinct.columns == docs.columns
+    assert rows(distinct) == sorted([(3, one), (5, two), (7, f"{item} more"), (8, None), (8, "")], key=str)
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert rows(clean) == sorted([(5, one), (5, two), (3, one), (None, two), (8, None), (8, "")], key=str)
+
+
 def test_languages_of_words_and_documents(spark):
     # Two invented languages.
     rng = random.Random(8)
