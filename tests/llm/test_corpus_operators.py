@@ -223,6 +223,13 @@ def test_redaction_changes_only_personal_data(spark):
     ]
 
 
+def test_long_access_keys_are_redacted(spark):
+    # Made-up keys of 40 and 600 characters.
+    keys = ["eyJ" + "".join(random.Random(n).choices("abcXYZ0189_-", k=n - 3)) for n in (40, 600)]
+    docs = _docs(spark, [(i, f"token: {key} end") for i, key in enumerate(keys)])
+    assert {r.text for r in personal_data.redact(docs).collect()} == {"token: <secret> end"}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "The first long sentence of it says this and that. The second one goes on for a while longer."
     docs = [(2, f"Own start. {passage} Own end."), (1, f"{passage} Other."), (3, None), (4, ""), (5, "Alone here.")]
