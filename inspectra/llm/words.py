@@ -18,6 +18,7 @@ SLICE_BYTES = 500_000
 
 _random = np.random.default_rng(20240229)
 _BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_AS_WRITTEN = _BYTE_VALUE.copy()
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]  # A-Z count as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -62,10 +63,17 @@ class Words(NamedTuple):
     hashes: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    sums: np.ndarray
+    backward: np.ndarray
 
     def __len__(self) -> int:
         return len(self.first) - 1
 
+    def beginnings(self, word: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """A hash of the first ``size`` bytes of each given word, equal to ``hashes`` for all its bytes."""
+        start = self.start[word]
+        return mix((self.sums[start + size] - self.sums[start]) * self.backward[start])
+
     def text(self, word: int) -> bytes:
         """The bytes of one word, as written."""
         return self.data[self.start[word] : self.end[word]].tobytes()
@@ -102,8 +110,12 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         row = last
 
 
-def words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
-    """Hashes and byte positions of every word of every text, slice by slice."""
+def words(texts: pa.Array, table: np.ndarray, as_written: bool = False) -> Iterator[Words]:
+    """Hashes and byte positions of every word of every text, slice by slice.
+
+    Words that differ only in the case of A-Z have one hash, unless ``as_written``.
+    """
+    values = _AS_WRITTEN if as_written else _BYTE_VALUE
     forward = backward = np.empty(0, np.uint64)
     for row, data, offsets in slices(texts):
         if len(data) >= len(forward):
@@ -119,9 +131,9 @@ def words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
         ends[lasts] = inside[lasts]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * forward[: len(data)], out=sums[1:])
+        np.cumsum(values[data] * forward[: len(data)], out=sums[1:])
         hashes = mix((sums[end] - sums[start]) * backward[start])
-        yield Words(row, data, np.searchsorted(start, offsets), hashes, start, end)
+        yield Words(row, data, np.searchsorted(start, offsets), hashes, start, end, sums, backward)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
