@@ -55,13 +55,13 @@ def _counted(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[at], order[at], np.diff(np.append(at, len(keys))), np.add.reduceat(new_text.astype(np.int64), at)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct key with the sum of its rows of counts."""
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct keys, the sums of their rows of counts, their first places)."""
     key, count = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order]
+    key = key[order]
     at = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
-    return key[at], np.add.reduceat(count, at) if len(at) else count
+    return key[at], np.add.reduceat(count[order], at) if len(at) else count, order[at]
 
 
 def _prefix_counts(before: int, size: int, alive: np.ndarray | None):
@@ -77,7 +77,7 @@ def _prefix_counts(before: int, size: int, alive: np.ndarray | None):
         def sent() -> Iterator[pa.RecordBatch]:
             for still_open, (keys, counts) in held.items():
                 if keys:
-                    key, count = _summed(keys, counts)
+                    key, count, _ = _summed(keys, counts)
                     columns = [pa.array(key.view(np.int64)), pa.array(np.full(len(key), still_open)), pa.array(count)]
                     yield pa.RecordBatch.from_arrays(columns, schema=_PREFIX)
                 keys.clear()
@@ -104,7 +104,7 @@ def _prefix_counts(before: int, size: int, alive: np.ndarray | None):
                 if entries > 4 * TALLY_ENTRIES:
                     entries = 0
                     for keys, counts in held.values():
-                        key, count = _summed(keys, counts)
+                        key, count, _ = _summed(keys, counts)
                         keys[:], counts[:] = [key], [count]
                         entries += len(key)
                     if entries > TALLY_ENTRIES:
@@ -137,28 +137,30 @@ def _term_counts(kept: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple[str, str], int] = {}
-        terms: dict[int, tuple[int, bytes]] = {}
+        terms: dict[int, bytes] = {}
+        # For each source's term: a key, its occurrences and documents, and the hash of the term with the source's number.
         keys: list[np.ndarray] = []
         counts: list[np.ndarray] = []
+        names: list[np.ndarray] = []
+
+        def merge() -> int:
+            key, count, first = _summed(keys, counts)
+            keys[:], counts[:], names[:] = [key], [count], [np.concatenate(names)[first]]
+            return len(key)
 
         def sent() -> pa.RecordBatch:
-            key, count = _summed(keys, counts)
-            named = [terms[k] for k in key.tolist()]
-            pairs = list(groups)
-            out = pa.RecordBatch.from_pydict(
-                {
-                    "lang": [pairs[group][0] for group, _ in named],
-                    "source": [pairs[group][1] for group, _ in named],
-                    "term": [term.decode() for _, term in named],
-                    "occurrences": count[:, 0],
-                    "documents": count[:, 1],
-                }
-            )
-            keys.clear()
-            counts.clear()
-            terms.clear()
-            return out
+            known = np.fromiter(terms, np.uint64, len(terms))
+            order = np.argsort(known)
+            place = order[np.searchsorted(known[order], names[0][:, 0])]
+            group = names[0][:, 1].astype(np.int64)
+            lang, source = (pa.array(x, pa.string()).take(pa.array(group)) for x in zip(*groups, strict=True))
+            term = pa.array(list(terms.values()), pa.binary()).cast(pa.string()).take(pa.array(place))
+            columns = [lang, source, term, pa.array(counts[0][:, 0].copy()), pa.array(counts[0][:, 1].copy())]
+            for held in (keys, counts, names, terms):
+                held.clear()
+            return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "occurrences", "documents"])
 
+        entries = 0
         for batch in batches:
             languages = batch.column("language").to_numpy().view(np.uint64)
             pairs = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True)
@@ -167,16 +169,25 @@ def _term_counts(kept: np.ndarray):
                 text = np.repeat(np.arange(len(part)), np.diff(part.first))
                 language = words.mix(languages[part.row : part.row + len(part)])[text]
                 word = np.flatnonzero(_known(kept, words.mix(words.mix(part.hashes + language) + _COMPLETE)))
-                own = group[part.row + text[word]]
-                key, place, occurrences, documents = _counted(words.mix(part.hashes[word] + words.mix(own)), text[word])
-                for k, w, g in zip(key.tolist(), word[place].tolist(), own[place].tolist(), strict=True):
+                if not len(word):
+                    continue
+                hashes, own = part.hashes[word], group[part.row + text[word]]
+                key, place, occurrences, documents = _counted(words.mix(hashes + words.mix(own)), text[word])
+                found, first = np.unique(hashes[place], return_index=True)
+                for k, w in zip(found.tolist(), word[place[first]].tolist(), strict=True):
                     if k not in terms:
-                        terms[k] = (g, part.text(w).lower())
+                        terms[k] = part.text(w).lower()
                 keys.append(key)
                 counts.append(np.stack([occurrences, documents], axis=1))
-                if len(terms) > TALLY_ENTRIES // 4:
-                    yield sent()
+                names.append(np.stack([hashes[place], own[place]], axis=1))
+                entries += len(key)
+                if entries > 2 * TALLY_ENTRIES:
+                    entries = merge()
+                    if entries > TALLY_ENTRIES:
+                        yield sent()
+                        entries = 0
         if keys:
+            merge()
             yield sent()
 
     return run
