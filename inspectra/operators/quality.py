@@ -131,6 +131,14 @@ def failing_rows(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFram
     return df.withColumn("failed_rules", names).where(F.size("failed_rules") > 0)
 
 
+def passing_rows(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Rows that fail no rule: all those that :func:`failing_rows` does not have."""
+    fails = F.lit(False)
+    for rule in rules or inspection_rules():
+        fails = fails | rule.fails
+    return df.where(~fails)
+
+
 def rule_failures_by_day(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Per event day (NULL a group) and rule: the day's rows and how many fail the rule."""
     rules = list(rules or inspection_rules())

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inspectra.operators import cleanse, marts, profiling, quality, reports, star
+from inspectra.operators import cleanse, marts, profiling, quality, reports, star, vehicles
 from inspectra.plans import layers
 from inspectra.schemas import (
     DEFECTS,
     FACT_COLUMNS,
+    GOLD_TABLES,
     INSPECTION_LOGS,
     RAW_TABLES,
     SILVER_COLUMNS,
@@ -21,7 +22,7 @@ from inspectra.schemas import (
     VEHICLES,
 )
 from inspectra.session import fresh_location
-from inspectra.sources import tables
+from inspectra.sources import catalog, tables
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -496,3 +497,29 @@ def waits_between_stations(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_release_check(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle, whether a defect is left that no later inspection cleared."""
     return reports.vehicle_release_check(_silver(spark, root), _raw(spark, root, VEHICLES), _raw(spark, root, DEFECTS))
+
+
+def dashboard_vehicle_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct vehicles inspected and found defective by month, zone and model, with all subtotals."""
+    return vehicles.vehicle_totals(_fact(spark, root), _raw(spark, root, VEHICLES), _raw(spark, root, STATIONS))
+
+
+def recover_vehicle_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The vehicle that each misread number in the log must mean."""
+    return vehicles.recover_vehicle_numbers(_raw(spark, root, INSPECTION_LOGS), _raw(spark, root, VEHICLES))
+
+
+# Refreshes and stored Gold tables.
+
+def quarantine_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh from the rows that pass every quality rule, with the others set aside."""
+    return layers.quarantine_refresh(spark, root, fresh_location(spark, "warehouse"))
+
+
+def lasting_gold_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue the stored Gold tables, and list their columns and rows from a session of its own."""
+    warehouse = fresh_location(spark, "warehouse")
+    layers.full_refresh(spark, root, warehouse)
+    gold_root, catalogue = tables.table_path(warehouse, layers.GOLD), fresh_location(spark, "catalogue")
+    catalog.catalogue_tables(spark, catalogue, {name: tables.table_path(gold_root, name) for name in GOLD_TABLES})
+    return catalog.describe_catalogue(spark.newSession(), catalogue)

@@ -9,33 +9,55 @@ every layer boundary and a lost executor only recomputes the current table.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inspectra.functions.columns import date_key
 from inspectra.operators import cleanse, marts, quality, star
 from inspectra.schemas import (
     DEFECTS,
+    GOLD_FACT,
+    GOLD_MARTS,
     GOLD_TABLES,
     INSPECTION_LOGS,
     RAW_TABLES,
     STATIONS,
     VEHICLES,
 )
-from inspectra.sources.tables import read_raw_tables, read_table, register_tables, table_path, write_table
+from inspectra.sources.catalog import publish_version
+from inspectra.sources.tables import (
+    read_raw,
+    read_raw_tables,
+    read_table,
+    register_tables,
+    table_path,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
 TableHook = Callable[[str, str], None]
+TableWriter = Callable[[str, DataFrame], None]
 
 SILVER = "silver"
+QUARANTINE = "quarantine"
 GOLD = "gold"
 RESULTS = "_quality_results"
+VERSIONS = "_gold_versions"
 # Working table of the Gold build; the leading underscore keeps it out of registration.
 MART_TOTALS = "_mart_totals"
 
+# Folders of a Silver log that is kept by delivery, so that later deliveries can be added.
+DELIVERY = "delivery"
+EVENT_DAY = "event_day"
+# Gold tables whose rows belong to one event day each.
+DAY_TABLES = ("dim_date", GOLD_FACT, *GOLD_MARTS)
+
 
 def _written(hook: TableHook | None, layer: str, name: str) -> None:
     log.info("wrote %s table %s", layer, name)
@@ -45,7 +67,20 @@ def _written(hook: TableHook | None, layer: str, name: str) -> None:
 
 def read_silver(spark: SparkSession, silver_root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The four Silver tables written by :func:`bronze_to_silver`."""
-    return {name: read_table(spark, table_path(silver_root, name), fmt) for name in RAW_TABLES}
+    tables = {name: read_table(spark, table_path(silver_root, name), fmt) for name in RAW_TABLES}
+    tables[INSPECTION_LOGS] = tables[INSPECTION_LOGS].drop(DELIVERY, EVENT_DAY)
+    return tables
+
+
+def require_delivery_name(delivery: str) -> None:
+    """Raise ValueError unless the name can be a folder's and is read back as the same text."""
+    if not re.fullmatch(r"[A-Za-z][\w.-]*", delivery):
+        raise ValueError(f"a delivery's name starts with a letter and has letters, digits, '.', '_' and '-': {delivery!r}")
+
+
+def by_event_day(silver_log: DataFrame) -> DataFrame:
+    """Silver rows with their event day, dealt so that a task writes few days and a busy day has several."""
+    return silver_log.withColumn(EVENT_DAY, date_key("timestamp")).hint("rebalance", EVENT_DAY)
 
 
 def bronze_to_silver(
@@ -57,19 +92,36 @@ def bronze_to_silver(
     fmt: str = "parquet",
     raw_fmt: str = "parquet",
     on_table_written: TableHook | None = None,
+    delivery: str | None = None,
+    carry: bool = False,
 ) -> DataFrame:
     """Clean the raw log, check the rules, write the four Silver tables; return the Silver log.
 
     The masters are copied unchanged.  Rule counts are taken during the log's
     write (one scan serves both) and published under ``run_id``; a failed
     rule does not stop the writes.  Silver writes refuse a schema change.
+
+    With ``carry``, log columns that are not declared are carried into Silver
+    before the event time.  With ``delivery``, the log is kept by delivery and
+    event day under that name, so that :mod:`inspectra.plans.incremental` can add
+    later deliveries.
     """
-    silver = build_silver(read_raw_tables(spark, bronze_root, raw_fmt))
+    if delivery is not None:
+        require_delivery_name(delivery)
+    raw = read_raw_tables(spark, bronze_root, raw_fmt)
+    if carry:
+        raw[INSPECTION_LOGS] = read_raw(spark, bronze_root, INSPECTION_LOGS, raw_fmt, carry=True)
+    silver = build_silver(raw)
     for name in (VEHICLES, STATIONS, DEFECTS):
         write_table(silver[name], table_path(silver_root, name), fmt)
         _written(on_table_written, SILVER, name)
     observed, obs = quality.observe_rules(silver[INSPECTION_LOGS])
-    write_table(observed, table_path(silver_root, INSPECTION_LOGS), fmt)
+    log_path = table_path(silver_root, INSPECTION_LOGS)
+    if delivery is None:
+        write_table(observed, log_path, fmt, add_columns=carry)
+    else:
+        kept = by_event_day(observed.withColumn(DELIVERY, F.lit(delivery)))
+        write_table(kept, log_path, fmt, overwrite_schema=True, partition_by=[DELIVERY, EVENT_DAY])
     _written(on_table_written, SILVER, INSPECTION_LOGS)
     results = quality.observed_results(spark, obs)
     quality.publish_results(
@@ -77,7 +129,7 @@ def bronze_to_silver(
     )
     for name, failed in quality.failed_rules(results):
         log.warning("quality rule %s failed on %d rows", name, failed)
-    return read_table(spark, table_path(silver_root, INSPECTION_LOGS), fmt)
+    return read_silver(spark, silver_root, fmt)[INSPECTION_LOGS]
 
 
 def build_silver(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -125,30 +177,39 @@ def silver_to_gold(
     gold_root: str,
     fmt: str = "parquet",
     on_table_written: TableHook | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Write the four dimensions, the fact and the four marts; return the stored fact.
 
     The marts are computed from the stored Gold fact and dimensions in one
     aggregation pass, so the Silver log is read twice in all (date dimension
     and fact) and the fact once for all marts.  Each Gold write replaces rows
-    and schema.
+    and schema.  With ``by_day``, tables that have event days are stored in one
+    folder for each day.
     """
-    silver = read_silver(spark, silver_root, fmt)
-    for name, df in build_gold_tables(silver).items():
-        write_table(df, table_path(gold_root, name), fmt, overwrite_schema=True)
+    def write(name: str, df: DataFrame) -> None:
+        days = by_day and name in DAY_TABLES
+        df = df.hint("rebalance", "date_key") if days else df
+        write_table(df, table_path(gold_root, name), fmt, overwrite_schema=True, partition_by=["date_key"] if days else None)
         _written(on_table_written, GOLD, name)
-    gold = {n: read_table(spark, table_path(gold_root, n), fmt) for n in
-            ("fact_inspections", "dim_vehicle", "dim_station", "dim_defect")}
+
+    for name, df in build_gold_tables(read_silver(spark, silver_root, fmt)).items():
+        write(name, df)
+    fact = read_table(spark, table_path(gold_root, GOLD_FACT), fmt)
+    write_marts(fact, gold_root, write, fmt)
+    return fact
+
+
+def write_marts(fact: DataFrame, gold_root: str, write: TableWriter, fmt: str = "parquet") -> None:
+    """Compute the four marts over ``fact`` and the stored dimensions, and hand each to ``write``."""
     # All four marts come from one grouping-sets pass over the fact joined to
     # per-key dimension summaries; only the small combined result is stored.
+    spark = fact.sparkSession
     totals_path = table_path(gold_root, MART_TOTALS)
-    weighted = marts.weighted_star(gold["fact_inspections"], gold["dim_vehicle"], gold["dim_station"],
-                                   gold["dim_defect"])
-    write_table(marts.mart_totals(weighted), totals_path, fmt, overwrite_schema=True)
+    dims = [read_table(spark, table_path(gold_root, n), fmt) for n in ("dim_vehicle", "dim_station", "dim_defect")]
+    write_table(marts.mart_totals(marts.weighted_star(fact, *dims)), totals_path, fmt, overwrite_schema=True)
     for name, df in marts.split_marts(read_table(spark, totals_path, fmt)).items():
-        write_table(df, table_path(gold_root, name), fmt, overwrite_schema=True)
-        _written(on_table_written, GOLD, name)
-    return gold["fact_inspections"]
+        write(name, df)
 
 
 def gold_row_counts(spark: SparkSession, gold_root: str, fmt: str = "parquet") -> DataFrame:
@@ -165,6 +226,7 @@ def full_refresh(
     fmt: str = "parquet",
     raw_fmt: str = "parquet",
     on_table_written: TableHook | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Raw to Silver, then Silver to Gold on the stored Silver tables, then register Gold.
 
@@ -172,17 +234,59 @@ def full_refresh(
     are published but do not stop the job.  Every table is replaced, so a
     rerun after a stop at any point leaves the same tables as one clean run.
     Returns one row per Gold table with its stored row count.
+
+    With ``delivery``, the name of what was delivered so far, the tables are
+    stored by day, and later deliveries can be added without another full refresh.
     """
     silver_root = table_path(warehouse_root, SILVER)
     gold_root = table_path(warehouse_root, GOLD)
     bronze_to_silver(
         spark, bronze_root, silver_root, table_path(warehouse_root, RESULTS), run_id, fmt, raw_fmt,
-        on_table_written,
+        on_table_written, delivery,
     )
-    silver_to_gold(spark, silver_root, gold_root, fmt, on_table_written)
+    silver_to_gold(spark, silver_root, gold_root, fmt, on_table_written, by_day=delivery is not None)
     return gold_row_counts(spark, gold_root, fmt)
 
 
+def quarantine_refresh(
+    spark: SparkSession,
+    bronze_root: str,
+    warehouse_root: str,
+    run_id: str | None = None,
+    fmt: str = "parquet",
+    raw_fmt: str = "parquet",
+) -> DataFrame:
+    """Full refresh that sets log rows failing a quality rule aside instead of stopping.
+
+    They go to the quarantine table with the rules they fail; Silver and Gold are
+    built from the rest.  Both log tables come from the same cleaning of the raw
+    log, so together they hold each of its rows once.  The rule results of the
+    whole log are published.  Returns layer, table_name and row_count of every
+    table, counted as stored.
+    """
+    roots = {layer: table_path(warehouse_root, layer) for layer in (SILVER, QUARANTINE, GOLD)}
+    silver = build_silver(read_raw_tables(spark, bronze_root, raw_fmt))
+    observed, obs = quality.observe_rules(silver[INSPECTION_LOGS])
+    tables = {
+        (SILVER, VEHICLES): silver[VEHICLES],
+        (SILVER, STATIONS): silver[STATIONS],
+        (SILVER, DEFECTS): silver[DEFECTS],
+        (QUARANTINE, INSPECTION_LOGS): quality.failing_rows(silver[INSPECTION_LOGS]),
+        (SILVER, INSPECTION_LOGS): quality.passing_rows(observed),
+    }
+    for (layer, name), df in tables.items():
+        write_table(df, table_path(roots[layer], name), fmt)
+        _written(None, layer, name)
+    results = quality.observed_results(spark, obs)
+    quality.publish_results(results, table_path(warehouse_root, RESULTS), run_id or uuid.uuid4().hex)
+    silver_to_gold(spark, roots[SILVER], roots[GOLD], fmt)
+    counts = [
+        read_table(spark, table_path(roots[layer], name), fmt).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"))
+        for layer, name in [*tables, *((GOLD, name) for name in GOLD_TABLES)]
+    ]
+    return reduce(DataFrame.unionByName, counts).groupBy("layer", "table_name").agg(F.count("*").alias("row_count"))
+
+
 def quality_gated_refresh(
     spark: SparkSession,
     bronze_root: str,
@@ -232,3 +336,25 @@ def refresh(
     if failures:
         raise quality.QualityCheckFailed(failures)
     return gold_row_counts(spark, table_path(warehouse_root, GOLD), fmt)
+
+
+def publish_refresh(
+    spark: SparkSession,
+    bronze_root: str,
+    warehouse_root: str,
+    run_id: str | None = None,
+    raw_fmt: str = "parquet",
+    on_table_written: TableHook | None = None,
+) -> int:
+    """Full refresh whose nine Gold tables appear together, as one new version; returns its number.
+
+    Gold is written to a new folder and published when it is complete, so readers
+    of :func:`inspectra.sources.catalog.read_version` never see a refresh that is
+    still running or was stopped.  Earlier versions stay readable.
+    """
+    run = run_id or uuid.uuid4().hex
+    silver_root, gold_root = table_path(warehouse_root, SILVER), f"{table_path(warehouse_root, GOLD)}-{uuid.uuid4().hex}"
+    bronze_to_silver(spark, bronze_root, silver_root, table_path(warehouse_root, RESULTS), run, raw_fmt=raw_fmt,
+                     on_table_written=on_table_written)
+    silver_to_gold(spark, silver_root, gold_root, on_table_written=on_table_written)
+    return publish_version(spark, table_path(warehouse_root, VERSIONS), {n: table_path(gold_root, n) for n in GOLD_TABLES})

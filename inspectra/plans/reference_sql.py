@@ -661,6 +661,36 @@ SELECT v.vin, count(*) FILTER (is_open) AS open_stations, count(*) FILTER (is_cr
 FROM (SELECT DISTINCT vin FROM vehicles) v LEFT JOIN results r ON r.vin = v.vin GROUP BY v.vin"""
 
 
+DASHBOARD_VEHICLE_TOTALS = f"""
+WITH {FACT_CTE},
+placed AS (
+  SELECT f.vin, CAST(f.date_key // 100 AS INTEGER) AS "month", s.zone_name, v.model, is_defective_flag
+  FROM fact f JOIN vehicles v ON f.vin = v.vin LEFT JOIN stations s ON f.station_id = s.station_id
+)
+SELECT "month", zone_name, model, grouping("month") = 1 AS all_months, grouping(zone_name) = 1 AS all_zones,
+       grouping(model) = 1 AS all_models, count(DISTINCT vin) AS vehicles_inspected,
+       count(DISTINCT vin) FILTER (is_defective_flag = 1) AS vehicles_defective,
+       count(DISTINCT vin) FILTER (is_defective_flag = 1) / count(DISTINCT vin) AS defective_share
+FROM placed GROUP BY CUBE ("month", zone_name, model)
+HAVING count(*) > 0"""
+
+RECOVER_VEHICLE_NUMBERS = """
+WITH misread AS (
+  SELECT vin, count(*) AS row_count, upper(trim(vin, ' ')) AS plain FROM inspection_logs
+  WHERE vin IS NOT NULL AND vin NOT IN (SELECT vin FROM vehicles WHERE vin IS NOT NULL) GROUP BY vin
+),
+known AS (SELECT DISTINCT vin, upper(trim(vin, ' ')) AS plain FROM vehicles WHERE vin IS NOT NULL),
+matches AS (
+  SELECT m.vin, k.vin AS candidate FROM misread m JOIN known k ON m.plain = k.plain
+  UNION
+  SELECT m.vin, k.vin FROM misread m JOIN known k ON m.plain = k.plain[:16]
+  WHERE length(m.plain) = 16 AND length(k.plain) = 17
+)
+SELECT m.vin, any_value(row_count) AS row_count, count(candidate) AS candidates,
+       CASE WHEN count(candidate) = 1 THEN min(candidate) END AS matched_vin
+FROM misread m LEFT JOIN matches c ON m.vin = c.vin GROUP BY m.vin"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -736,4 +766,6 @@ def reference_sql() -> dict[str, str]:
         "defects_found_together": DEFECTS_FOUND_TOGETHER,
         "waits_between_stations": WAITS_BETWEEN_STATIONS,
         "vehicle_release_check": VEHICLE_RELEASE_CHECK,
+        "dashboard_vehicle_totals": DASHBOARD_VEHICLE_TOTALS,
+        "recover_vehicle_numbers": RECOVER_VEHICLE_NUMBERS,
     }

@@ -28,17 +28,54 @@ class SchemaMismatch(ValueError):
     """A write would change the stored table's column names or types."""
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema``, bound by name and in its order; values that do not convert become NULL."""
+def require_columns(df: DataFrame, schema: T.StructType, source: str) -> None:
+    """Raise ValueError naming the columns of ``schema`` that ``df`` lacks."""
+    missing = [name for name in schema.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing from {source}: {missing}")
+
+
+def conform(df: DataFrame, schema: T.StructType, carry: bool = False) -> DataFrame:
+    """Columns of ``schema``, bound by name and in its order; values that do not convert become NULL.
+
+    With ``carry``, columns that ``schema`` does not have follow as they are.
+    """
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if df.schema[f.name].dataType != f.dataType:
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
+    if carry:
+        cols += [F.col(f"`{name}`") for name in df.columns if name not in schema.names]
     return df.select(*cols)
 
 
+def merge_deliveries(deliveries: Mapping[str, DataFrame], schema: T.StructType) -> DataFrame:
+    """All rows of deliveries whose layout changed over time, matched by column name.
+
+    Every delivery must have the columns of ``schema``; one that lacks any is
+    refused with an error that names it and them.  Columns that ``schema`` does
+    not have are carried as delivered, after the declared ones, and are NULL for
+    rows delivered without them.  One that came in different types is carried as
+    text.
+    """
+    kinds: dict[str, set[str]] = {}
+    for name, df in deliveries.items():
+        require_columns(df, schema, name)
+        for column, kind in df.dtypes:
+            kinds.setdefault(column, set()).add(kind)
+    mixed = [c for c, found in kinds.items() if len(found) > 1 and c not in schema.names]
+    merged = None
+    for df in deliveries.values():
+        own = conform(df, schema, carry=True)
+        own = own.withColumns({c: F.col(f"`{c}`").cast("string") for c in mixed if c in own.columns})
+        merged = own if merged is None else merged.unionByName(own, allowMissingColumns=True)
+    if merged is None:
+        raise ValueError("no deliveries to merge")
+    return merged
+
+
 def raw_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
@@ -47,21 +84,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet", declared: bool = True) -> DataFrame:
+def read_raw(
+    spark: SparkSession, root: str, name: str, fmt: str = "parquet", declared: bool = True, carry: bool = False
+) -> DataFrame:
     """One raw input under ``root``; with ``declared`` it is read in its declared layout.
 
+    With ``carry`` as well, columns that are not declared follow as stored.
     Without ``declared`` the stored layout is returned as is, for schema
     profiling.
     """
     schema = RAW_SCHEMAS.get(name) if declared else None
     if fmt == "csv":
-        return read_csv(spark, raw_path(root, name, fmt), schema)
+        return read_csv(spark, raw_path(root, name, fmt), schema, carry)
     reader = spark.read.format(fmt)
     if schema is not None:
         # Declared columns are bound by name; one that is missing would read as NULL.
-        missing = set(schema.names).difference(reader.load(raw_path(root, name, fmt)).columns)
-        if missing:
-            raise ValueError(f"columns missing from {raw_path(root, name, fmt)}: {sorted(missing)}")
+        stored = reader.load(raw_path(root, name, fmt))
+        require_columns(stored, schema, raw_path(root, name, fmt))
+        if carry:
+            return conform(stored, schema, carry)
         reader = reader.schema(schema)
     return reader.load(raw_path(root, name, fmt))
 
@@ -71,13 +112,13 @@ def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet", declar
     return {name: read_raw(spark, root, name, fmt, declared) for name in RAW_TABLES}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, carry: bool = False) -> DataFrame:
     """Headered comma-separated text.
 
     With a ``schema``, every column is read as text and bound by its header
     name (not its position), then converted to the declared type; a value that
-    does not convert gives NULL and its row is kept.  Without one, types are
-    inferred, for profiling unknown files.  Quoted values may hold commas,
+    does not convert gives NULL and its row is kept; with ``carry``, columns that
+    ``schema`` does not have follow as text.  Without one, types are inferred, for profiling unknown files.  Quoted values may hold commas,
     doubled quotes and line breaks; an empty unquoted field is NULL.  Text is
     never trimmed.
     """
@@ -93,10 +134,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     text = reader.option("inferSchema", False).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"columns missing from {path}: {missing}")
-    return conform(text, schema)
+    require_columns(text, schema, path)
+    return conform(text, schema, carry)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -137,12 +176,14 @@ def write_table(
     fmt: str = "parquet",
     overwrite_schema: bool = False,
     partition_by: list[str] | None = None,
+    add_columns: bool = False,
 ) -> None:
     """Replace the rows of the table at ``path`` with ``df``; never appends.
 
     Without ``overwrite_schema`` (Silver tables) a write whose column names or
     types differ from the stored table, in order, is refused with
-    :class:`SchemaMismatch` before anything is touched.  With it (Gold tables)
+    :class:`SchemaMismatch` before anything is touched; with ``add_columns`` the
+    write may have further columns.  With ``overwrite_schema`` (Gold tables)
     rows and schema are both replaced.  Writing a table over a location the
     same plan reads from is refused, since the overwrite would delete its own
     input.  A rerun after an interrupted write replaces whatever was left.
@@ -151,7 +192,10 @@ def write_table(
         raise ValueError(f"refusing to overwrite {path}: the plan reads from it")
     if not overwrite_schema:
         stored = stored_schema(df.sparkSession, path, fmt)
-        if stored is not None and _shape(stored) != _shape(df.schema):
+        shape = _shape(df.schema)
+        if stored is not None and add_columns:
+            shape = [column for column in shape if column[0] in stored.names]
+        if stored is not None and _shape(stored) != shape:
             raise SchemaMismatch(f"{path} stores {_shape(stored)}, write has {_shape(df.schema)}")
     writer = df.write.format(fmt).mode("overwrite")
     if overwrite_schema and fmt == "delta":

@@ -24,7 +24,7 @@ ODD_QUERIES = [
     "rework_time_by_station", "rework_cycle_time", "late_file_impact",
     "model_defect_mix",
     "station_weekly_throughput", "defect_control_chart", "defects_found_together", "waits_between_stations",
-    "vehicle_release_check",
+    "vehicle_release_check", "dashboard_vehicle_totals", "recover_vehicle_numbers",
 ]
 
 
