@@ -127,13 +127,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return fit(texts, marks) if len(marks) else Model(np.zeros(FEATURES), 0.0)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score``: the likelihood, from 0 to 1, that a reader would label the text toxic.
+def score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``: the likelihood, from 0 to 1, that a reader would label the text toxic.
 
     Whole texts are scored.  A NULL or empty text gets the model's constant.
-    The columns of ``docs`` stay; an earlier ``score`` column is replaced.
+    The columns of ``docs`` stay; an earlier one named ``column`` is replaced.
     """
-    kept = [c for c in docs.columns if c.lower() != "score"]
+    kept = [c for c in docs.columns if c.lower() != column.lower()]
     sent = docs.select(*(F.col(f"`{c}`") for c in kept))
     place = [c.lower() for c in kept].index("text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -145,10 +145,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             for part, text, hashes, places in distinct_words(batch.column(place)):
                 out[part.row : part.row + len(part)] += np.bincount(text, scores(part, hashes, places)[:, 0], len(part))
             out = pa.array(1 / (1 + np.exp(-np.clip(out, -700, 700))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*kept, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*kept, column])
 
     # A new schema, since adding to that of ``sent`` would change it.
-    return sent.mapInArrow(run, StructType([*sent.schema, StructField("score", DoubleType())]))
+    return sent.mapInArrow(run, StructType([*sent.schema, StructField(column, DoubleType())]))
 
 
 def _held_out() -> Column:

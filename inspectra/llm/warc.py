@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectra.llm.tables import table
+from inspectra.llm.tables import stored, table
 from inspectra.session import fresh_location
 
 READ_BYTES = 1 << 16
@@ -126,7 +126,7 @@ def _open(url: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(url if "://" in url or url.startswith("file:") else f"file://{url}")
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, row: str | None = None) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives into ``folder``; returns (archive, records).
 
     Of pages with equal payloads, that with the least page_id is written as a
@@ -135,13 +135,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     page_id sorts last, and a table without rows gives no archive.  Each task
     writes one archive under a passing name and renames it when complete, so a
     repeated task replaces its file and a lost one leaves none that readers see.
+
+    ``row`` names a column of ``pages`` that tells all rows apart.  Without one
+    the pages are numbered and stored first, since rows that come out of a
+    shuffle can have another order each time they are read.
     """
     sent = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload"),
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
     ).withColumn("digest", F.sha1("payload"))
+    if row is None:
+        sent = stored(sent, "pages-to-archive")
     place = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row")
     firsts = sent.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     sent = sent.join(firsts, "digest", "left").select(
@@ -211,7 +217,7 @@ def _frame(records: list[dict]) -> pd.DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read the archives back: the verified index of their records."""
     target = fresh_location(spark, "archives")
-    write_archives(table(spark, folder, "pages"), target).agg(F.sum("records")).collect()
+    write_archives(table(spark, folder, "pages"), target, row="page_id").agg(F.sum("records")).collect()
     return read_archives(spark, target, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "archive", "position"
     )

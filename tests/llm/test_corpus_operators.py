@@ -307,6 +307,43 @@ def test_stages_decide_by_row_not_by_id(spark, tmp_path):
     assert rows(clean) == sorted([(5, one), (5, two), (3, one), (None, two), (8, None), (8, "")], key=str)
 
 
+def test_shuffled_rows_keep_their_own_payloads_and_spans(spark):
+    # Made-up pages and addresses.
+    rows = spark.range(6_000).repartition(24, "id").withColumn("other", F.rand()).orderBy("other")
+    pages = rows.select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("p"), F.expr("id DIV 2")).alias("html"))
+    folder = fresh_location(spark, "archives")
+    warc.write_archives(pages, folder).collect()
+    records = warc.read_archives(spark, folder)
+    assert records.where("record_type = 'response'").select("payload").distinct().count() == 3_000
+    assert records.where("record_type = 'revisit' AND refers_to = page_id - 1").count() == 3_000
+    texts = rows.select("id", F.concat(F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")), F.lit(" a"), "id", F.lit("@b.org end")).alias("text"))
+    redacted = personal_data.redact(texts)
+    assert redacted.where("text <> concat(repeat('x', int(id % 50)), ' <email> end')").count() == 0
+
+
+def test_the_pipeline_keeps_a_score_column_and_clean_documents(spark, tmp_path, tokenizer_path):
+    # Invented texts; "grumblefax" stands for an insult, and the address is made up.
+    toxic = [(i, _prose(i, 60) + " you grumblefax" * (i % 2)) for i in range(80)]
+    item = _prose(901, 40)
+    near = _prose(902, 200)
+    docs = [*toxic, (100, near), (101, f"{near} more"), (102, f"{_prose(903, 60)} {item}"), (103, f"{_prose(904, 60)} me@made-up.org"), (104, None)]
+    table = spark.createDataFrame([(i, t, "en", "s", 0, f"own {i}") for i, t in docs],
+                                  "doc_id long, text string, lang string, source string, n_chars long, score string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    table.where("doc_id < 80").selectExpr("doc_id", "int(doc_id % 2) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.schema == table.schema, name
+    rows = {r.doc_id: r for r in kept.collect()}
+    assert set(rows) == {*range(0, 80, 2), 100, 103, 104}
+    assert all(r.score == f"own {i}" for i, r in rows.items())
+    assert rows[103].text.endswith(" <email>")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == set(rows)
+
+
 def test_languages_of_words_and_documents(spark):
     # Two invented languages.
     rng = random.Random(8)
