@@ -16,7 +16,7 @@ from inspectra.llm import decontamination, jaccard_join, packing, personal_data,
 from inspectra.llm.tables import stored, table
 
 
-_ROW = "row__of_document"
+_ROW, _TOXICITY = "row__of_document", "toxicity__of_document"
 
 
 def _numbered(docs: DataFrame, label: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
     if not model.weights.any():
         return docs
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score(docs, model, _TOXICITY).where(F.col(_TOXICITY) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
