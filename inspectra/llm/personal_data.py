@@ -201,8 +201,10 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced as one, named for the first.  Texts without
     personal data stay as they are, NULL included, and so do all other columns.
+    The rows are numbered and stored first, since those that come out of a
+    shuffle can have another order each time they are read.
     """
-    rows = docs.withColumn(_ROW, F.monotonically_increasing_id())
+    rows = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "texts-to-redact")
     found = personal_spans(rows, _ROW).withColumnsRenamed({_ROW: _OF, "spans": _SPANS})
     # One pass over the sorted spans: the text so far, and how much of the original it covers.
     text = f"""

@@ -309,7 +309,8 @@ def test_stages_decide_by_row_not_by_id(spark, tmp_path):
 
 def test_shuffled_rows_keep_their_own_payloads_and_spans(spark):
     # Made-up pages and addresses.
-    rows = spark.range(6_000).repartition(24, "id").withColumn("other", F.rand()).orderBy("other")
+    # The rows come in another order each time they are read.
+    rows = spark.range(6_000).withColumn("place", F.expr("reflect('java.lang.Math', 'random')")).orderBy("place")
     pages = rows.select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("p"), F.expr("id DIV 2")).alias("html"))
     folder = fresh_location(spark, "archives")
     warc.write_archives(pages, folder).collect()
