@@ -586,3 +586,30 @@ def vehicle_release_check(
         "last_inspected_at",
         F.coalesce(F.col("_open") == 0, F.lit(False)).alias("releasable"),
     )
+
+
+def unusual_durations(silver: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Inspections that took far longer than usual at their station.
+
+    The limit lies three times the distance between a station's quartiles above
+    the upper one.  Quartiles are exact: they are read off the station's
+    counts per duration, so a busy station is not sorted row by row.  Rows
+    without a duration are left out; a NULL station is one of its own.
+    """
+    duration = F.col("inspection_duration_seconds")
+    timed = silver.where(duration.isNotNull())
+    counts = timed.groupBy("station_id", duration.alias("seconds")).agg(F.count("*").alias("n"))
+    placed = counts.withColumn("upto", F.expr("sum(n) OVER (PARTITION BY station_id ORDER BY seconds)")).withColumn(
+        "total", F.expr("sum(n) OVER (PARTITION BY station_id)")
+    )
+
+    def quartile(k: int):
+        return F.min(F.when(F.col("upto") * 4 >= F.col("total") * k, F.col("seconds")))
+
+    limits = placed.groupBy(F.col("station_id").alias("_station")).agg(
+        quartile(1).alias("q1"), quartile(2).alias("usual_seconds"), quartile(3).alias("q3")
+    ).select("_station", "usual_seconds", (F.col("q3") * 4 - F.col("q1") * 3).alias("limit_seconds"))
+    joined = timed.join(bounded_broadcast(limits, max_broadcast_rows), F.col("station_id").eqNullSafe(F.col("_station")))
+    return joined.where(duration > F.col("limit_seconds")).select(
+        "inspection_id", "vin", "station_id", "defect_id", "timestamp", "inspection_duration_seconds", "usual_seconds", "limit_seconds"
+    )

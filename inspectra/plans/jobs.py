@@ -509,6 +509,11 @@ def recover_vehicle_numbers(spark: SparkSession, root: str) -> DataFrame:
     return vehicles.recover_vehicle_numbers(_raw(spark, root, INSPECTION_LOGS), _raw(spark, root, VEHICLES))
 
 
+def unusual_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Inspections that took far longer than usual at their station."""
+    return reports.unusual_durations(_silver(spark, root))
+
+
 # Refreshes and stored Gold tables.
 
 def quarantine_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -691,6 +691,24 @@ SELECT m.vin, any_value(row_count) AS row_count, count(candidate) AS candidates,
 FROM misread m LEFT JOIN matches c ON m.vin = c.vin GROUP BY m.vin"""
 
 
+UNUSUAL_DURATIONS = f"""
+WITH {SILVER_CTE},
+placed AS (
+  SELECT station_id, inspection_duration_seconds AS d, row_number() OVER (PARTITION BY station_id ORDER BY d) AS place,
+         count(*) OVER (PARTITION BY station_id) AS n
+  FROM silver WHERE d IS NOT NULL
+),
+quartiles AS (
+  SELECT station_id, min(d) FILTER (place = (n + 3) // 4) AS q1, min(d) FILTER (place = (n + 1) // 2) AS q2,
+         min(d) FILTER (place = (3 * n + 3) // 4) AS q3
+  FROM placed GROUP BY station_id
+)
+SELECT inspection_id, vin, s.station_id, defect_id, "timestamp", inspection_duration_seconds, q2 AS usual_seconds,
+       q3 + 3 * (q3 - q1) AS limit_seconds
+FROM silver s JOIN quartiles q ON s.station_id IS NOT DISTINCT FROM q.station_id
+WHERE inspection_duration_seconds > q3 + 3 * (q3 - q1)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name, for the queries whose result is fixed."""
     return {
@@ -768,4 +786,5 @@ def reference_sql() -> dict[str, str]:
         "vehicle_release_check": VEHICLE_RELEASE_CHECK,
         "dashboard_vehicle_totals": DASHBOARD_VEHICLE_TOTALS,
         "recover_vehicle_numbers": RECOVER_VEHICLE_NUMBERS,
+        "unusual_durations": UNUSUAL_DURATIONS,
     }

@@ -25,6 +25,7 @@ ODD_QUERIES = [
     "model_defect_mix",
     "station_weekly_throughput", "defect_control_chart", "defects_found_together", "waits_between_stations",
     "vehicle_release_check", "dashboard_vehicle_totals", "recover_vehicle_numbers",
+    "unusual_durations",
 ]
 
 

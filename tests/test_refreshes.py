@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +14,7 @@ from inspectra.session import fresh_location
 from inspectra.sources import catalog, tables
 from tests.oracle import bag
 
-LATER = datetime(2026, 5, 10)
+LATER = "2026-05-10 00:00:00"
 
 
 @pytest.fixture(scope="module")
