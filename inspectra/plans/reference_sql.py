@@ -722,6 +722,7 @@ def reference_sql() -> dict[str, str]:
         "repair_duration_sign": REPAIR_DURATION_SIGN,
         "parse_inspection_timestamps": PARSE_INSPECTION_TIMESTAMPS,
         "deduplicate_inspections": DEDUPLICATE_INSPECTIONS,
+        "stream_deduplicated_inspections": DEDUPLICATE_INSPECTIONS,
         "evaluate_inspection_rules": EVALUATE_INSPECTION_RULES,
         "quality_gated_refresh": EVALUATE_INSPECTION_RULES,
         "stream_rule_metrics": EVALUATE_INSPECTION_RULES,

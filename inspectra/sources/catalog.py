@@ -48,6 +48,11 @@ def catalogue_tables(spark: SparkSession, catalogue: str, tables: Mapping[str, s
         _add(spark, catalogue, max((e["number"] for e in entries), default=0) + 1, new, fmt)
 
 
+def table_locations(spark: SparkSession, catalogue: str) -> dict[str, str]:
+    """Where each catalogued table is now, by name."""
+    return {e["table_name"]: e["location"] for e in _entries(spark, catalogue)}
+
+
 def open_catalogue(spark: SparkSession, catalogue: str) -> list[str]:
     """Make every catalogued table a view of this session, with the columns and rows it has now; returns the names."""
     latest = {e["table_name"]: e for e in _entries(spark, catalogue)}

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from inspectra import streaming
 from inspectra.operators import cleanse, marts, star
 from inspectra.schemas import DEFECTS, INSPECTION_LOG_SCHEMA, INSPECTION_LOGS, SILVER_COLUMNS, STATIONS, VEHICLES
 from inspectra.session import fresh_location
 from inspectra.sources import tables
+from inspectra.sources.catalog import table_locations
+from inspectra.streaming import deduplicated
+from tests.oracle import bag
 
 
 def _land_csv(spark, root: str) -> str:
@@ -46,3 +51,20 @@ def test_shift_figures_stream_equals_batch(spark, sf_small):
     )
     batch = marts.agg_shift_performance(fact, masters[VEHICLES], masters[STATIONS], masters[DEFECTS])
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_one_row_per_inspection_survives_batches_and_repeats(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(deduplicated, "PART_IDS", 1_500)
+    raw = tables.read_raw(spark, sf_small, INSPECTION_LOGS)
+    silver = cleanse.clean_inspections(raw, tables.read_raw(spark, sf_small, DEFECTS))
+    # A later row can be the worse one, and an id can come back long after its first row.
+    parts = [silver.where(F.pmod(F.xxhash64("source_file", "vin"), F.lit(4)) == i) for i in range(4)]
+    out = fresh_location(spark, "test-deduplicated")
+    for number, part in [*enumerate(parts), (3, parts[3])]:
+        deduplicated.merge_batch(part, out, number)
+    stored = deduplicated.read_deduplicated(spark, out).select(*SILVER_COLUMNS)
+    assert bag(stored.collect()) == bag(cleanse.deduplicate(silver).select(*SILVER_COLUMNS).collect())
+    places = table_locations(spark, f"{out}/_parts")
+    deduplicated.merge_batch(silver.where("inspection_id IS NOT NULL").limit(1), out, 9)
+    now = table_locations(spark, f"{out}/_parts")
+    assert sum(places[name] != now[name] for name in places) == 1 < len(places)
