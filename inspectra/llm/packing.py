@@ -21,15 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inspectra.llm import words
 from inspectra.llm.tables import stored, table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a Python worker remembers, about 200 bytes each, for as long as it lives.
-REMEMBERED_WORDS = 200_000
+# Words whose ids a Python worker remembers, about 40 bytes each, for as long as it lives.
+REMEMBERED_WORDS = 3_000_000
 
 _BETWEEN = b"\x01"
+_BLANKS = words.byte_table([0x20, 0x0A])
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
@@ -37,46 +39,65 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task i
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that lower-cases and never joins text across white space.
 
-    Each distinct blank-separated word is encoded once and remembered, which
-    gives the same ids as encoding the text at once.  A full stop or comma after
-    a letter is a token of its own there, so such words share their stem's ids.
+    Each distinct blank-separated word is encoded once and remembered by its
+    hash, which gives the same ids as encoding the text at once.  The ids of all
+    known words lie in one array, from which those of a text are gathered.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        # Names of special tokens count as written, so texts with their marks keep their case.
-        data = [x if b"<|" in x else x.lower() for x in (text.encode() for text in texts)]
-        split = [x.replace(b"\n", b" ").split(b" ") for x in data]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = set().union(*split).difference(known)
-        ended = {word for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-        self._learn(list((new - ended | {word[:-1] for word in ended} | {b".", b","}).difference(known)))
-        for word in ended:
-            known[word] = known[word[:-1]] + known[word[-1:]]
-        return [b"".join(map(known.__getitem__, part)) for part in split]
-
-    def _learn(self, words: list[bytes]) -> None:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.empty(0, np.uint64)
+        self.low, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.pool, self.used = np.empty(1 << 16, "<u4"), 0
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """(first row, ids of each text) for runs of texts; ids are little-endian unsigned 32-bit numbers."""
+        for part in words.words(texts, _BLANKS):
+            if len(self.hashes) > REMEMBERED_WORDS:
+                self._forget()
+            distinct, first, inverse = np.unique(part.hashes, return_index=True, return_inverse=True)
+            new = ~np.isin(distinct, self.hashes, assume_unique=True)
+            if new.any():
+                self._learn(distinct[new], [part.text(word).lower() for word in first[new].tolist()])
+            place = np.searchsorted(self.hashes, distinct)
+            low, size = self.low[place][inverse], self.size[place][inverse]
+            ends = np.cumsum(size)
+            ids = self.pool[np.repeat(low - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+            edges = np.append(0, ends)[part.first].tolist()
+            found = [ids[low:high] for low, high in zip(edges[:-1], edges[1:], strict=True)]
+            # Names of special tokens count as written, so texts with their marks are encoded as they are.
+            if b"<|" in part.data.tobytes():
+                for i in range(len(part)):
+                    text = texts[part.row + i].as_py() or ""
+                    if "<|" in text:
+                        found[i] = self._ids(text.encode())
+            yield part.row, found
+
+    def _learn(self, hashes: np.ndarray, new: list[bytes]) -> None:
         """Encode new words many at a time, with a character between them that has an id of its own."""
-        apart = [word for word in words if _BETWEEN in word]
-        words = [word for word in words if _BETWEEN not in word]
-        between = self._ids(_BETWEEN)
-        for at in range(0, len(words), 2_000):
-            part = words[at : at + 2_000]
-            ids = self._ids((b" " + _BETWEEN + b" ").join(part))
-            edges = [-1, *np.flatnonzero(ids == between[0]).tolist(), len(ids)]
-            data = ids.tobytes()
-            for word, low, high in zip(part, edges[:-1], edges[1:], strict=True):
-                self.known[word] = data[4 * low + 4 : 4 * high]
-        for word in apart:
-            self.known[word] = self._ids(word).tobytes()
+        between = self._ids(_BETWEEN)[0]
+        ids: list[np.ndarray] = []
+        for at in range(0, len(new), 2_000):
+            part = new[at : at + 2_000]
+            together = self._ids((b" " + _BETWEEN + b" ").join(word for word in part if _BETWEEN not in word))
+            edges = [-1, *np.flatnonzero(together == between).tolist(), len(together)]
+            apart = iter([together[low + 1 : high] for low, high in zip(edges[:-1], edges[1:], strict=True)])
+            ids += [self._ids(word) if _BETWEEN in word else next(apart) for word in part]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        needed = self.used + int(size.sum())
+        if needed > len(self.pool):
+            self.pool = np.concatenate([self.pool[: self.used], np.empty(2 * needed - self.used, "<u4")])
+        self.pool[self.used : needed] = np.concatenate(ids)
+        place = np.searchsorted(self.hashes, hashes)
+        self.low = np.insert(self.low, place, self.used + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.used = needed
 
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
@@ -96,16 +117,15 @@ def _pieces(path: str, capacity: int):
         tokenizer = _tokenizer(path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = part.column("text").to_pylist()
+            doc_ids = batch.column("doc_id").to_pylist()
+            for row, texts in tokenizer.encode(batch.column("text")):
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):
-                    ids += end
+                for i, text in enumerate(texts):
+                    ids = text.tobytes() + end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
                         length = len(own) // 4
-                        rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), task, seen[length]))
+                        rows.append((doc_ids[row + i], piece, start // 4, length, zlib.crc32(own), task, seen[length]))
                         seen[length] += 1
                 yield pa.RecordBatch.from_pandas(
                     pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]).astype(

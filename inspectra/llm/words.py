@@ -36,22 +36,23 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(out, axis=1))
 
 
-def _byte_table(separators: list[int]) -> np.ndarray:
+def byte_table(separators: list[int]) -> np.ndarray:
+    """Which bytes belong to words: all but ``separators``."""
     table = np.ones(256, bool)
     table[separators] = False
     return table
 
 
 # Words between blanks: everything but space, tab, line breaks and form feeds.
-BLANK_SEPARATED = _byte_table([0x20, *range(0x09, 0x0E)])
+BLANK_SEPARATED = byte_table([0x20, *range(0x09, 0x0E)])
 # Letters, digits and every character beyond ASCII.
-ALPHANUMERIC = _byte_table(
+ALPHANUMERIC = byte_table(
     [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
 )
 
 
 # Letters and every character beyond ASCII.
-LETTERS = ALPHANUMERIC & _byte_table([*range(0x30, 0x3A)])
+LETTERS = ALPHANUMERIC & byte_table([*range(0x30, 0x3A)])
 
 
 class Words(NamedTuple):
