@@ -1,15 +1,16 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets through prefix trees.
 
-The n-grams of every document are ordered from the rarest to the most frequent
-in the corpus.  Two sets of similarity ``t`` must share an n-gram among the
-first ``n - ceil(t * n) + 1`` of either, so most documents, whose rarest n-grams
-occur nowhere else, drop out before anything is compared.  What is left falls
-into groups that share such early n-grams; each group is joined through a
-:class:`~inspectra.llm.set_trie.SetTrie`.
-
-N-grams travel as 64-bit hashes packed into binary columns, one row for each
-block of documents and target partition.  Documents with equal sets are one set
-throughout and are not expanded into pairs.
+The n-grams of every document are put in one order for the whole corpus, from
+rare to frequent.  Two sets of similarity ``t`` must share an n-gram among the
+first ``n - ceil(t * n) + 1`` of either, so only that part of each set is sent
+around to find the sets that can be similar.  Any order gives exact results;
+one that puts frequent n-grams last keeps the groups small.  It comes from
+counts of fixed size, in which many n-grams share a place.
+
+Sets that share an early n-gram fall into groups, and each group is joined
+through a :class:`~inspectra.llm.set_trie.SetTrie`.  Their full n-grams are read
+from the texts again, so those of all other documents never leave their task.
+Documents with equal sets are one set throughout and are not expanded into pairs.
 """
 
 from __future__ import annotations
@@ -23,20 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import set_trie, words
-from inspectra.llm.tables import connected_components, partitions, spread_join, stored, table
+from inspectra.llm.tables import bit_map, connected_components, partitions, spread_join, stored, table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # N-grams that a task gathers before it sends them on, which bounds its memory.
 BLOCK_SHINGLES = 1_000_000
 # Sets that one task joins at a time; larger groups are joined block by block.
-BLOCK_SETS = 1_500
-
-# An n-gram's 64-bit place in the common order: its document frequency, then part of its hash.
-_HASH_BITS = np.uint64(40)
-_MOST_FREQUENT = 2**23 - 1
-
-_PACKED = "target int, doc_id long, set_key long, n_shingles long, keys binary, sizes binary, counts binary, items binary"
+BLOCK_SETS = 500
+# Places of the n-gram counts, and how many of them one row holds.
+SLOTS = 1 << 20
+CHUNK_SLOTS = 1 << 16
+# Bits of the map that tells which sets have a group.
+MAP_BITS = 1 << 27
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,168 +63,168 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray
         yield part.row, np.searchsorted(text, np.arange(len(part) + 1)), shingles
 
 
-def _send_shingles(targets: int, length: int):
-    """Documents to rows for the counting tasks: one for each document, and packed n-grams."""
+def _set_keys(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """One hash for each set, equal for equal sets; 0 for empty ones."""
+    place = np.arange(1, len(shingles) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
+    keys = np.zeros(len(offsets) - 1, np.uint64)
+    filled = np.diff(offsets) > 0
+    if filled.any():
+        mixed = words.mix(shingles + place.astype(np.uint64))
+        keys[filled] = words.mix(np.bitwise_xor.reduceat(mixed, offsets[:-1][filled]))
+    return keys
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        total = 0
 
-        def packed() -> pa.RecordBatch:
-            keys = np.fromiter(held, np.int64, len(held))
-            sizes = np.array([len(held[k]) for k in held], np.int64)
-            items = np.concatenate(list(held.values()))
-            owner = np.repeat(np.arange(len(keys)), sizes)
-            target = (items % np.uint64(targets)).astype(np.int32)
-            order = np.lexsort((owner, target))
-            items, owner, target = items[order], owner[order], target[order]
-            rows = []
-            edges = np.flatnonzero(np.diff(target, prepend=-1, append=targets))
-            for low, high in zip(edges[:-1], edges[1:], strict=True):
-                own, counts = np.unique(owner[low:high], return_counts=True)
-                rows.append(
-                    {"target": int(target[low]), "keys": keys[own].tobytes(), "sizes": sizes[own].astype(np.int32).tobytes(),
-                     "counts": counts.astype(np.int32).tobytes(), "items": items[low:high].tobytes()}
-                )
-            return _batch(rows)
+_MEMBER = pa.schema(
+    [("doc_id", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64()), ("chunk", pa.int32()), ("counts", pa.binary())]
+)
+
 
+def _members(length: int):
+    """Each document's set, and how many sets of the task have n-grams at each place of the counts (255 at most)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
+            ids = batch.column("doc_id")
             for row, offsets, shingles in shingle_sets(batch.column("text"), length):
-                documents = []
-                for i in range(len(offsets) - 1):
-                    own = shingles[offsets[i] : offsets[i + 1]]
-                    key = None
-                    if len(own):
-                        place = np.arange(1, len(own) + 1, dtype=np.uint64)
-                        key = int(words.mix(np.bitwise_xor.reduce(words.mix(own + place), keepdims=True)).view(np.int64)[0])
-                        if key not in held:
-                            held[key] = own.copy()
-                            total += len(own)
-                    documents.append((ids[row + i], key, len(own)))
-                doc_ids, keys, sizes = zip(*documents, strict=True)
-                yield _batch(
-                    {"target": (i or k or 0) % targets, "doc_id": i, "set_key": k, "n_shingles": n}
-                    for i, k, n in zip(doc_ids, keys, sizes, strict=True)
+                keys, n = _set_keys(offsets, shingles), np.diff(offsets)
+                counts += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+                none = pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(row, len(n)), pa.array(keys.view(np.int64), mask=n == 0), pa.array(n), *none], schema=_MEMBER
                 )
-                if total >= BLOCK_SHINGLES:
-                    yield packed()
-                    held.clear()
-                    total = 0
-        if held:
-            yield packed()
+        held = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK_SLOTS)
+        none = [pa.nulls(len(held), pa.int64())] * 3
+        chunks = pa.array(np.arange(len(held)), pa.int32()), pa.array([x.tobytes() for x in held], pa.binary())
+        yield pa.RecordBatch.from_arrays([*none, *chunks], schema=_MEMBER)
 
     return run
 
 
-_ARROW = pa.schema(
-    [("target", pa.int32()), ("doc_id", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64()),
-     ("keys", pa.binary()), ("sizes", pa.binary()), ("counts", pa.binary()), ("items", pa.binary())]
-)
+def _added(kind: str):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(CHUNK_SLOTS, np.uint64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts, kind)
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [np.minimum(total, 2**32 - 1).astype("<u4").tobytes()]})
 
+    return run
 
-def _batch(rows) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(list(rows), _ARROW)
 
+def _levels(members: DataFrame) -> np.ndarray:
+    """How frequent the n-grams at each place are in the corpus, on a logarithmic scale from 0 to 255."""
+    counts = members.where("chunk IS NOT NULL").select("chunk", "counts", (F.spark_partition_id() % 256).alias("share"))
+    # Added up in two steps, so that no task gets the counts of all others at once.
+    some = counts.groupBy("chunk", "share").applyInPandas(_added("u1"), "chunk int, counts binary")
+    levels = np.zeros(SLOTS, np.uint8)
+    for row in some.groupBy("chunk").applyInPandas(_added("<u4"), "chunk int, counts binary").collect():
+        level = np.minimum(8 * np.log2(1 + np.frombuffer(row["counts"], "<u4")), 255)
+        levels[row["chunk"] * CHUNK_SLOTS : (row["chunk"] + 1) * CHUNK_SLOTS] = level
+    return levels
 
-def _joined(rows: list[tuple[bytes, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(set key, set size, item) of every n-gram in packed rows."""
-    keys, sizes, counts, items = (b"".join(x) for x in zip(*rows, strict=True))
-    counts = np.frombuffer(counts, np.int32)
-    return (
-        np.repeat(np.frombuffer(keys, np.int64), counts),
-        np.repeat(np.frombuffer(sizes, np.int32), counts),
-        np.frombuffer(items, np.uint64),
-    )
+
+def _ordered(levels: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """N-grams as numbers whose order is the common one: the level first, then most of the hash."""
+    level = levels[(shingles % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
+    return (level << np.uint64(56)) | (shingles >> np.uint64(8))
 
 
-def _take(batch: pa.RecordBatch, held: dict[int, list[tuple[bytes, ...]]]) -> pa.RecordBatch:
-    """Add a batch's packed rows to those of their target in ``held``; returns its document rows."""
-    packed = batch.filter(batch.column("items").is_valid())
-    columns = (packed.column(c).to_pylist() for c in ("target", "keys", "sizes", "counts", "items"))
-    for target, *row in zip(*columns, strict=True):
-        held.setdefault(target, []).append(tuple(row))
-    return batch.filter(batch.column("items").is_null())
+_EARLY = pa.schema([("target", pa.int32()), ("keys", pa.binary()), ("items", pa.binary())])
 
 
-def _count_shingles(targets: int):
-    """Keep n-grams of two or more sets, with their frequency, and send them to their sets' tasks."""
+def _early_shingles(levels, targets: int, length: int, percent: int):
+    """The first n-grams of every set, packed by the task that will compare them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[bytes, ...]]] = {}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def packed() -> pa.RecordBatch:
+            keys, items = (np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
+            target = (words.mix(items) % np.uint64(targets)).astype(np.int64)
+            order = np.lexsort((keys, items, target))
+            keys, items, target = keys[order], items[order], target[order]
+            new = np.ones(len(keys), bool)  # equal sets of the task count once
+            new[1:] = (keys[1:] != keys[:-1]) | (items[1:] != items[:-1])
+            keys, items, target = keys[new], items[new], target[new]
+            edges = np.flatnonzero(np.diff(target, prepend=-1, append=targets))
+            rows = [
+                {"target": int(target[low]), "keys": keys[low:high].tobytes(), "items": items[low:high].tobytes()}
+                for low, high in zip(edges[:-1], edges[1:], strict=True)
+            ]
+            return pa.RecordBatch.from_pylist(rows, _EARLY)
+
+        total = 0
         for batch in batches:
-            documents = _take(batch, held)
-            if documents.num_rows:
-                yield documents
-        # A task can have several targets; one at a time bounds its memory.
-        while held:
-            yield from counted(*_joined(held.popitem()[1]))
-
-    def counted(keys: np.ndarray, sizes: np.ndarray, items: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((keys, items))
-        keys, sizes, items = keys[order], sizes[order], items[order]
-        once = np.ones(len(items), bool)  # a set that several blocks sent counts once
-        once[1:] = (items[1:] != items[:-1]) | (keys[1:] != keys[:-1])
-        keys, sizes, items = keys[once], sizes[once], items[once]
-        _, place, count = np.unique(items, return_inverse=True, return_counts=True)
-        shared = count[place] > 1
-        frequency = np.minimum(count[place[shared]], _MOST_FREQUENT).astype(np.uint64)
-        keys, sizes = keys[shared], sizes[shared]
-        items = (frequency << _HASH_BITS) | (items[shared] >> (np.uint64(64) - _HASH_BITS))
-        target = (keys % targets).astype(np.int32)
-        order = np.lexsort((keys, target))
-        keys, sizes, items, target = keys[order], sizes[order], items[order], target[order]
-        edges = np.flatnonzero(np.diff(target, prepend=-1, append=targets))
-        for low, high in zip(edges[:-1], edges[1:], strict=True):
-            own, first, counts = np.unique(keys[low:high], return_index=True, return_counts=True)
-            yield _batch(
-                [{"target": int(target[low]), "keys": own.tobytes(), "sizes": sizes[low:high][first].tobytes(),
-                  "counts": counts.astype(np.int32).tobytes(), "items": items[low:high].tobytes()}]
-            )
+            for _, offsets, shingles in shingle_sets(batch.column("text"), length):
+                n = np.diff(offsets)
+                text = np.repeat(np.arange(len(n)), n)
+                items = _ordered(levels.value, shingles)
+                items = items[np.lexsort((items, text))]
+                early = np.arange(len(items)) - offsets[text] < (n - -(-percent * n // 100) + 1)[text]
+                held.append((_set_keys(offsets, shingles)[text[early]], items[early]))
+                total += int(early.sum())
+                if total >= BLOCK_SHINGLES:
+                    yield packed()
+                    total = 0
+        if held:
+            yield packed()
 
     return run
 
 
-_CANDIDATE = "set_key long, n_shingles long, prefix array<long>, items binary"
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each n-gram that several sets have, links from the least of them to the others."""
+    held: dict[int, list[tuple[bytes, bytes]]] = {}
+    for batch in batches:
+        for target, keys, items in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            held.setdefault(target, []).append((keys, items))
+    # A task can have several targets; one at a time bounds its memory.
+    while held:
+        keys, items = (np.frombuffer(b"".join(x), np.uint64) for x in zip(*held.popitem()[1], strict=True))
+        keys = keys.view(np.int64)
+        order = np.lexsort((keys, items))
+        keys, items = keys[order], items[order]
+        first = np.ones(len(items), bool)
+        first[1:] = items[1:] != items[:-1]
+        least = keys[np.maximum.accumulate(np.where(first, np.arange(len(items)), 0))]
+        links = np.unique(np.stack([keys, least])[:, keys != least], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(links[0].copy()), pa.array(links[1].copy())], ["set_key", "low"])
 
 
-def _candidate_sets(percent: int):
-    """Put each set's shared n-grams in order and keep the sets that have one early enough."""
+def _grouped_sets(levels, bits, length: int):
+    """All n-grams of the sets that may have a group, once for each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[bytes, ...]]] = {}
+        sent: set[int] = set()
         for batch in batches:
-            _take(batch, held)
-        while held:
-            yield from candidates(*_joined(held.popitem()[1]))
-
-    def candidates(keys: np.ndarray, sizes: np.ndarray, items: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((items, keys))
-        keys, sizes, items = keys[order], sizes[order], items[order]
-        edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
-        out = []
-        for low, high in zip(edges[:-1], edges[1:], strict=True):
-            n = int(sizes[low])
-            early = n - (-(-percent * n // 100)) + 1 - (n - (high - low))
-            if early > 0:
-                own = items[low:high]
-                out.append((int(keys[low]), n, own[:early].astype(np.int64), own.tobytes()))
-        for at in range(0, len(out), 500):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*out[at : at + 500], strict=True),
-                    (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()), strict=True)],
-                ["set_key", "n_shingles", "prefix", "items"],
-            )
+            for _, offsets, shingles in shingle_sets(batch.column("text"), length):
+                keys = _set_keys(offsets, shingles)
+                place = (keys % np.uint64(MAP_BITS)).astype(np.int64)
+                able = (bits.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                rows = []
+                for i in np.flatnonzero(able & (np.diff(offsets) > 0)).tolist():
+                    key = int(keys[i : i + 1].view(np.int64)[0])
+                    if key not in sent:
+                        sent.add(key)
+                        items = np.sort(_ordered(levels.value, shingles[offsets[i] : offsets[i + 1]]))
+                        rows.append((key, len(items), items.tobytes()))
+                if rows:
+                    columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in columns], ["set_key", "n_shingles", "items"])
 
     return run
 
 
 def _link_group(percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("set_key")
+        group = group.drop_duplicates("set_key").sort_values("set_key")
         keys = group["set_key"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in group["items"]]
+        # What only one set has can't be shared; the sets' full sizes stand for it.
+        items, counts = np.unique(np.concatenate(sets), return_counts=True)
+        items = items[counts > 1]
+        sets = [x[np.isin(x, items, assume_unique=True)] for x in sets]
         root = set_trie.link_sets(sets, group["n_shingles"].to_numpy(), percent)
         return pd.DataFrame({"a": keys, "b": keys[root]})[root != np.arange(len(root))]
 
@@ -248,20 +248,21 @@ def near_duplicates(
     spark = docs.sparkSession
     targets = 2 * partitions(spark)
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sent = sent.mapInArrow(_send_shingles(targets, length), _PACKED).repartition(targets, "target")
-    counted = stored(sent.mapInArrow(_count_shingles(targets), _PACKED), "shingles")
-
-    packed = counted.where("items IS NOT NULL").repartition(targets, "target")
-    sets = stored(packed.mapInArrow(_candidate_sets(percent), _CANDIDATE), "candidate-sets")
+    texts = sent.select("text")
+    found = stored(
+        sent.mapInArrow(_members(length), "doc_id long, set_key long, n_shingles long, chunk int, counts binary"), "set-keys"
+    )
+    levels = spark.sparkContext.broadcast(_levels(found))
 
     # Sets that share an early n-gram belong to one group; a star around the
     # least set of each n-gram holds the group together without naming pairs.
-    early = sets.select("set_key", F.explode("prefix").alias("item"))
-    least = early.groupBy("item").agg(F.min("set_key").alias("low"), F.count("*").alias("n")).where("n > 1")
-    stars = early.join(least, "item").select("set_key", "low").distinct()
-    groups = connected_components(stars, "candidate-groups")
+    early = texts.mapInArrow(_early_shingles(levels, targets, length, percent), "target int, keys binary, items binary")
+    stars = early.repartition(targets, "target").mapInArrow(_stars, "set_key long, low long")
+    groups = stored(connected_components(stars, "candidate-groups"), "candidate-groups")
 
-    grouped = sets.drop("prefix").join(groups, sets.set_key == groups.node).drop("node")
+    bits = spark.sparkContext.broadcast(bit_map(groups, "node", MAP_BITS))
+    sets = texts.mapInArrow(_grouped_sets(levels, bits, length), "set_key long, n_shingles long, items binary")
+    grouped = sets.join(groups, sets.set_key == groups.node).drop("node")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
     grouped = spread_join(grouped, blocks, "component", "set_key").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
@@ -274,7 +275,7 @@ def near_duplicates(
 
     # The least doc_id of each set, then of each class; only sets and classes that can
     # name another document are looked up.  A document without shingles has no set.
-    members = counted.where("items IS NULL").select("doc_id", "set_key", "n_shingles")
+    members = found.where("chunk IS NULL").select("doc_id", "set_key", "n_shingles")
     firsts = members.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     firsts = firsts.join(classes, firsts.set_key == classes.node, "left").drop("node")
     least = firsts.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least"))

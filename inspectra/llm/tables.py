@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFr
     return rows.join(lookup, [key, "_share"], "left").drop("_share")
 
 
+def bit_map(rows: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A map of ``bits`` bits with those set that the column's values have, modulo ``bits``.
+
+    It reaches the Spark driver in rows of 4 KiB, at most ``bits / 32768`` of
+    them, however many rows there are.
+    """
+    slot = F.pmod(F.col(column), F.lit(bits))
+    chunks = (
+        rows.select(slot.alias("slot"))
+        .groupBy(F.floor(F.col("slot") / 32768).alias("chunk"))
+        .agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    )
+    found = np.zeros(bits // 8, np.uint8)
+    for row in chunks.collect():
+        found[row["chunk"] * 4096 : (row["chunk"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return found
+
+
 def connected_components(edges: DataFrame, label: str = "components") -> DataFrame:
     """(node, component) of an undirected graph given as links (a, b); component is the least node.
 
