@@ -132,8 +132,27 @@ def _ordered(levels: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 _EARLY = pa.schema([("target", pa.int32()), ("keys", pa.binary()), ("items", pa.binary())])
 
 
-def _early_shingles(levels, targets: int, length: int, percent: int):
-    """The first n-grams of every set, packed by the task that will compare them."""
+def _needed(n, percent: int):
+    """How many of ``n`` n-grams a set shares with a similar one at least."""
+    return -(-percent * n // 100)
+
+
+def _more(n):
+    """How many n-grams beyond the least number of first ones are looked at when counting shared ones."""
+    return -(-n // 10)
+
+
+def _known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = (keys % np.uint64(MAP_BITS)).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def _early_shingles(levels, targets: int, length: int, percent: int, bits=None):
+    """The first n-grams of every set, packed by the task that will compare them.
+
+    With ``bits``, only those of the sets that the map has, and only as many as
+    similar sets need to share one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -161,8 +180,12 @@ def _early_shingles(levels, targets: int, length: int, percent: int):
                 text = np.repeat(np.arange(len(n)), n)
                 items = _ordered(levels.value, shingles)
                 items = items[np.lexsort((items, text))]
-                early = np.arange(len(items)) - offsets[text] < (n - -(-percent * n // 100) + 1)[text]
-                held.append((_set_keys(offsets, shingles)[text[early]], items[early]))
+                keys = _set_keys(offsets, shingles)
+                first = n - _needed(n, percent) + (_more(n) if bits is None else 1)
+                if bits is not None:
+                    first[~_known(bits.value, keys)] = 0
+                early = np.arange(len(items)) - offsets[text] < first[text]
+                held.append((keys[text[early]], items[early]))
                 total += int(early.sum())
                 if total >= BLOCK_SHINGLES:
                     yield packed()
@@ -173,8 +196,8 @@ def _early_shingles(levels, targets: int, length: int, percent: int):
     return run
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each n-gram that several sets have, links from the least of them to the others."""
+def _by_item(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(set key, number of its n-gram, where each n-gram starts) in order of n-grams that several sets have."""
     held: dict[int, list[tuple[bytes, bytes]]] = {}
     for batch in batches:
         for target, keys, items in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -185,9 +208,25 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = keys.view(np.int64)
         order = np.lexsort((keys, items))
         keys, items = keys[order], items[order]
-        first = np.ones(len(items), bool)
-        first[1:] = items[1:] != items[:-1]
-        least = keys[np.maximum.accumulate(np.where(first, np.arange(len(items)), 0))]
+        new = np.ones(len(items), bool)
+        new[1:] = (items[1:] != items[:-1]) | (keys[1:] != keys[:-1])
+        keys, items = keys[new], items[new]
+        _, item, count = np.unique(items, return_inverse=True, return_counts=True)
+        shared = count[item] > 1
+        yield keys[shared], item[shared], np.flatnonzero(np.diff(item[shared], prepend=-1))
+
+
+def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a set's first n-grams other sets have among theirs."""
+    for keys, _, _ in _by_item(batches):
+        key, count = np.unique(keys, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], ["set_key", "shared"])
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each n-gram that several sets have, links from the least of them to the others."""
+    for keys, _, starts in _by_item(batches):
+        least = np.repeat(keys[starts], np.diff(np.append(starts, len(keys))))
         links = np.unique(np.stack([keys, least])[:, keys != least], axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(links[0].copy()), pa.array(links[1].copy())], ["set_key", "low"])
 
@@ -200,10 +239,8 @@ def _grouped_sets(levels, bits, length: int):
         for batch in batches:
             for _, offsets, shingles in shingle_sets(batch.column("text"), length):
                 keys = _set_keys(offsets, shingles)
-                place = (keys % np.uint64(MAP_BITS)).astype(np.int64)
-                able = (bits.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
                 rows = []
-                for i in np.flatnonzero(able & (np.diff(offsets) > 0)).tolist():
+                for i in np.flatnonzero(_known(bits.value, keys) & (np.diff(offsets) > 0)).tolist():
                     key = int(keys[i : i + 1].view(np.int64)[0])
                     if key not in sent:
                         sent.add(key)
@@ -254,10 +291,21 @@ def near_duplicates(
     )
     levels = spark.sparkContext.broadcast(_levels(found))
 
+    def early(bits=None) -> DataFrame:
+        packed = _early_shingles(levels, targets, length, percent, bits)
+        return texts.mapInArrow(packed, "target int, keys binary, items binary").repartition(targets, "target")
+
+    # Similar sets share several of their first n-grams when a few more are looked
+    # at.  Sets that only have a passage in common with others mostly do not.
+    counts = early().mapInArrow(_shared_counts, "set_key long, shared long").groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    sizes = found.where("n_shingles > 0").select("set_key", "n_shingles").distinct()
+    least_shared = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
+    able = stored(counts.join(sizes, "set_key").where(F.col("shared") >= least_shared).select("set_key"), "similar-sets")
+    able_bits = spark.sparkContext.broadcast(bit_map(able, "set_key", MAP_BITS))
+
     # Sets that share an early n-gram belong to one group; a star around the
     # least set of each n-gram holds the group together without naming pairs.
-    early = texts.mapInArrow(_early_shingles(levels, targets, length, percent), "target int, keys binary, items binary")
-    stars = early.repartition(targets, "target").mapInArrow(_stars, "set_key long, low long")
+    stars = early(able_bits).mapInArrow(_stars, "set_key long, low long")
     groups = stored(connected_components(stars, "candidate-groups"), "candidate-groups")
 
     bits = spark.sparkContext.broadcast(bit_map(groups, "node", MAP_BITS))
