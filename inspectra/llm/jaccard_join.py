@@ -216,11 +216,36 @@ def _by_item(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield keys[shared], item[shared], np.flatnonzero(np.diff(item[shared], prepend=-1))
 
 
-def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a set's first n-grams other sets have among theirs."""
-    for keys, _, _ in _by_item(batches):
-        key, count = np.unique(keys, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], ["set_key", "shared"])
+_COUNTS = pa.schema([("target", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+
+def _shared_counts(targets: int):
+    """How many of a set's first n-grams other sets have among theirs, packed by the task that adds them up."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, _, _ in _by_item(batches):
+            key, count = np.unique(keys, return_counts=True)
+            target = (words.mix(key.view(np.uint64)) % np.uint64(targets)).astype(np.int64)
+            order = np.argsort(target, kind="stable")
+            key, count, target = key[order], count[order].astype(np.int32), target[order]
+            edges = np.flatnonzero(np.diff(target, prepend=-1, append=targets))
+            rows = [
+                {"target": int(target[low]), "keys": key[low:high].tobytes(), "counts": count[low:high].tobytes()}
+                for low, high in zip(edges[:-1], edges[1:], strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, _COUNTS)
+
+    return run
+
+
+def _summed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(set_key, shared) from packed counts; all of a set's counts are in one task."""
+    packed = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)]
+    if packed:
+        keys, counts = (b"".join(x) for x in zip(*packed, strict=True))
+        key, place = np.unique(np.frombuffer(keys, np.int64), return_inverse=True)
+        shared = np.bincount(place, np.frombuffer(counts, np.int32), len(key)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(shared)], ["set_key", "shared"])
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +322,8 @@ def near_duplicates(
 
     # Similar sets share several of their first n-grams when a few more are looked
     # at.  Sets that only have a passage in common with others mostly do not.
-    counts = early().mapInArrow(_shared_counts, "set_key long, shared long").groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    counts = early().mapInArrow(_shared_counts(targets), "target int, keys binary, counts binary")
+    counts = counts.repartition(targets, "target").mapInArrow(_summed_counts, "set_key long, shared long")
     sizes = found.where("n_shingles > 0").select("set_key", "n_shingles").distinct()
     least_shared = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
     able = stored(counts.join(sizes, "set_key").where(F.col("shared") >= least_shared).select("set_key"), "similar-sets")
