@@ -132,6 +132,21 @@ def _ordered(levels: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 _EARLY = pa.schema([("target", pa.int32()), ("keys", pa.binary()), ("items", pa.binary())])
 
 
+def _thinned(items: np.ndarray) -> bytes:
+    """All but the last byte of sorted numbers, place by place, so that equal upper bytes compress.
+
+    Numbers compared later also belong to one target, which stands for the bits left out.
+    """
+    return items.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
+
+
+def _widened(packed: bytes) -> np.ndarray:
+    places = np.frombuffer(packed, np.uint8).reshape(7, -1)
+    wide = np.zeros((places.shape[1], 8), np.uint8)
+    wide[:, :7] = places.T
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
 def _needed(n, percent: int):
     """How many of ``n`` n-grams a set shares with a similar one at least."""
     return -(-percent * n // 100)
@@ -168,7 +183,7 @@ def _early_shingles(levels, targets: int, length: int, percent: int, bits=None):
             keys, items, target = keys[new], items[new], target[new]
             edges = np.flatnonzero(np.diff(target, prepend=-1, append=targets))
             rows = [
-                {"target": int(target[low]), "keys": keys[low:high].tobytes(), "items": items[low:high].tobytes()}
+                {"target": int(target[low]), "keys": keys[low:high].tobytes(), "items": _thinned(items[low:high])}
                 for low, high in zip(edges[:-1], edges[1:], strict=True)
             ]
             return pa.RecordBatch.from_pylist(rows, _EARLY)
@@ -204,8 +219,10 @@ def _by_item(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
             held.setdefault(target, []).append((keys, items))
     # A task can have several targets; one at a time bounds its memory.
     while held:
-        keys, items = (np.frombuffer(b"".join(x), np.uint64) for x in zip(*held.popitem()[1], strict=True))
-        keys = keys.view(np.int64)
+        packed = held.popitem()[1]
+        keys = np.frombuffer(b"".join(x for x, _ in packed), np.int64)
+        items = np.concatenate([_widened(x) for _, x in packed])
+        del packed
         order = np.lexsort((keys, items))
         keys, items = keys[order], items[order]
         new = np.ones(len(items), bool)

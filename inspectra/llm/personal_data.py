@@ -15,6 +15,7 @@ that table alone reaches the Spark driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ FURTHER = {
 # A quick look that spares texts without the pattern the full search.
 HINTS = {"email": "@", "phone": r"\+[0-9]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]"}
 KINDS = [*PATTERNS, "secret"]
+# What a text has if it has a span of any kind; a card number has twelve digits at least.
+ANY = [PATTERNS["email"], PATTERNS["ip"], r"[0-9](?:[ -]?[0-9]){11}", PATTERNS["phone"], *FURTHER.values()]
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CONTEXT_CHARACTERS = 32
@@ -201,10 +204,13 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced as one, named for the first.  Texts without
     personal data stay as they are, NULL included, and so do all other columns.
-    The rows are numbered and stored first, since those that come out of a
-    shuffle can have another order each time they are read.
+    Only texts that match a pattern are compared with the spans found.  They are
+    numbered and stored first, since rows that come out of a shuffle can have
+    another order each time they are read.
     """
-    rows = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "texts-to-redact")
+    text = F.col("text").cast("string")
+    match = F.coalesce(reduce(Column.__or__, [text.rlike(pattern) for pattern in ANY]), F.lit(False))
+    rows = stored(docs.where(match).withColumn(_ROW, F.monotonically_increasing_id()), "texts-to-redact")
     found = personal_spans(rows, _ROW).withColumnsRenamed({_ROW: _OF, "spans": _SPANS})
     # One pass over the sorted spans: the text so far, and how much of the original it covers.
     text = f"""
@@ -216,7 +222,8 @@ def redact(docs: DataFrame) -> DataFrame:
                 greatest(done.at, s.end) AS at),
             done -> concat(array_join(done.parts, ''), substring(text, int(done.at + 1))))"""
     clean = F.when(F.col(_SPANS).isNull(), F.col("text")).otherwise(F.expr(text))
-    return rows.join(found, F.col(_ROW) == F.col(_OF), "left").withColumn("text", clean).select(*docs.columns)
+    redacted = rows.join(found, F.col(_ROW) == F.col(_OF), "left").withColumn("text", clean)
+    return docs.where(~match).union(redacted.select(*docs.columns))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.session import fresh_location
@@ -64,6 +67,22 @@ def bit_map(rows: DataFrame, column: str, bits: int) -> np.ndarray:
     return found
 
 
+def membership(rows: DataFrame, column: str, bits: int = 1 << 27) -> Callable[[Column], Column]:
+    """A test of fixed size for whether a number can be among the column's values.
+
+    It is never wrong about a number that is among them, and about few others
+    while the values are far fewer than ``bits``.
+    """
+    held = rows.sparkSession.sparkContext.broadcast(bit_map(rows, column, bits))
+
+    @F.pandas_udf("boolean")
+    def known(numbers: pd.Series) -> pd.Series:
+        place = np.mod(numbers.to_numpy(np.int64), bits)
+        return pd.Series((held.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1)
+
+    return known
+
+
 def connected_components(edges: DataFrame, label: str = "components") -> DataFrame:
     """(node, component) of an undirected graph given as links (a, b); component is the least node.
 
