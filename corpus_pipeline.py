@@ -13,18 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import decontamination, jaccard_join, packing, personal_data, toxicity
-from inspectra.llm.tables import stored, table
+from inspectra.llm.tables import membership, stored, table
 
+_KEY, _TOXICITY = "key__of_document", "toxicity__of_document"
 
-_ROW, _TOXICITY = "row__of_document", "toxicity__of_document"
 
-
-def _numbered(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` with a number for each row, since a doc_id can be missing or repeated.
-
-    Stored, so that a row has the same number whenever it is read.
-    """
-    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), label)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of doc_id and text, since a doc_id can be missing or repeated."""
+    return docs.withColumn(_KEY, F.xxhash64("doc_id", F.col("text").cast("string")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,22 +35,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the least doc_id, one without a doc_id last."""
-    rows = _numbered(docs, "rows-to-compare")
-    groups = jaccard_join.near_duplicates(rows.select(F.col(_ROW).alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias(_ROW), "component_id").join(rows.select(_ROW, "doc_id"), _ROW)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)).alias("first")
-    kept = members.groupBy("component_id").agg(first).select(f"first.{_ROW}")
-    return rows.join(kept, _ROW, "left_semi").select(*docs.columns)
+    """One document of each near-duplicate group: that with the least doc_id, one without a doc_id last.
+
+    Texts without words are no one's duplicates and all stay.  Only texts that
+    may have to go are shuffled.
+    """
+    rows = _keyed(docs)
+    sets = jaccard_join.near_duplicates(rows.select(F.col(_KEY).alias("doc_id"), "text")).where("n_shingles > 0")
+    members = sets.groupBy(F.col("doc_id").alias(_KEY)).agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
+    members = stored(members.join(rows.select(_KEY, "doc_id").distinct(), _KEY), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _KEY)).alias("first")
+    kept = members.groupBy("group").agg(first).select(f"first.{_KEY}", F.lit(True).alias("kept"))
+    repeated = stored(members.join(kept, _KEY, "left").where("kept IS NULL OR copies > 1").select(_KEY, "kept"), "repeated-texts")
+
+    has_words = F.coalesce(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    suspect = has_words & membership(repeated, _KEY)(F.col(_KEY))
+    last = rows.where(suspect).dropDuplicates([_KEY]).join(repeated.where("kept IS NULL"), _KEY, "left_anti")
+    return rows.where(~suspect).select(*docs.columns).union(last.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the ``benchmark`` table's items."""
-    rows = _numbered(docs, "rows-to-search")
+    """Documents without any passage of the ``benchmark`` table's items; only texts that may have one are shuffled."""
+    rows = _keyed(docs)
     hits = decontamination.benchmark_hits(
-        rows.select(F.col(_ROW).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark")
-    ).where("n_hit > 0")
-    return rows.join(hits.select(F.col("doc_id").alias(_ROW)), _ROW, "left_anti").select(*docs.columns)
+        rows.select(F.col(_KEY).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark")
+    )
+    hits = stored(hits.where("n_hit > 0").select(F.col("doc_id").alias(_KEY)).distinct(), "contaminated-texts")
+    suspect = membership(hits, _KEY)(F.col(_KEY))
+    clean = rows.where(suspect).join(hits, _KEY, "left_anti")
+    return rows.where(~suspect).select(*docs.columns).union(clean.select(*docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
