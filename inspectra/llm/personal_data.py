@@ -38,8 +38,16 @@ FURTHER = {
 # A quick look that spares texts without the pattern the full search.
 HINTS = {"email": "@", "phone": r"\+[0-9]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]"}
 KINDS = [*PATTERNS, "secret"]
-# What a text has if it has a span of any kind; a card number has twelve digits at least.
-ANY = [PATTERNS["email"], PATTERNS["ip"], r"[0-9](?:[ -]?[0-9]){11}", PATTERNS["phone"], *FURTHER.values()]
+# What a text has if it has a span of any kind.  These start with rarer characters than
+# the patterns do, so they are faster; a card number has twelve digits at least.
+ANY = [
+    r"@[A-Za-z0-9-]++\.",
+    r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    r"[0-9](?:[ -]?[0-9]){11}",
+    PATTERNS["phone"],
+    r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
+    FURTHER["secret"],
+]
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CONTEXT_CHARACTERS = 32
