@@ -8,7 +8,9 @@ one that puts frequent n-grams last keeps the groups small.  It comes from
 counts of fixed size, in which many n-grams share a place.
 
 Sets that share an early n-gram fall into groups, and each group is joined
-through a :class:`~inspectra.llm.set_trie.SetTrie`.  Their full n-grams are read
+through a :class:`~inspectra.llm.set_trie.SetTrie`.  Sets of very different size
+are never similar, so groups form within classes of size; otherwise passages that
+many unlike documents have would tie a growing part of the corpus into one group.  Their full n-grams are read
 from the texts again, so those of all other documents never leave their task.
 Documents with equal sets are one set throughout and are not expanded into pairs.
 """
@@ -24,19 +26,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import set_trie, words
+from inspectra.llm.set_trie import required_overlap
 from inspectra.llm.tables import bit_map, connected_components, partitions, spread_join, stored, table
+from inspectra.session import bounded_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # N-grams that a task gathers before it sends them on, which bounds its memory.
 BLOCK_SHINGLES = 1_000_000
 # Sets that one task joins at a time; larger groups are joined block by block.
-BLOCK_SETS = 500
+BLOCK_SETS = 1000
 # Places of the n-gram counts, and how many of them one row holds.
 SLOTS = 1 << 20
 CHUNK_SLOTS = 1 << 16
 # Bits of the map that tells which sets have a group.
 MAP_BITS = 1 << 27
+# Rows of the groups that are sent to every executor at most.
+BROADCAST_GROUPS = 2_000_000
+# Bit of a set's key that marks it as a guest in the class of the next larger sets.
+GUEST = np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,14 +72,22 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray
 
 
 def _set_keys(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """One hash for each set, equal for equal sets; 0 for empty ones."""
+    """One even hash for each set, equal for equal sets; 0 for empty ones."""
     place = np.arange(1, len(shingles) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
     keys = np.zeros(len(offsets) - 1, np.uint64)
     filled = np.diff(offsets) > 0
     if filled.any():
         mixed = words.mix(shingles + place.astype(np.uint64))
         keys[filled] = words.mix(np.bitwise_xor.reduceat(mixed, offsets[:-1][filled]))
-    return keys
+    return keys & ~GUEST
+
+
+def size_classes(most: int, percent: int) -> np.ndarray:
+    """The least size of each class, such that similar sets are in one class or in neighbouring ones."""
+    least = [1]
+    while least[-1] <= most:
+        least.append(least[-1] * 100 // percent + 1)
+    return np.array(least)
 
 
 _MEMBER = pa.schema(
@@ -158,15 +174,22 @@ def _more(n):
 
 
 def _known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys % np.uint64(MAP_BITS)).astype(np.int64)
+    place = ((keys >> np.uint64(1)) % np.uint64(MAP_BITS)).astype(np.int64)
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
+def _set_map(sets: DataFrame) -> np.ndarray:
+    """The map that :func:`_known` looks sets up in; their keys' last bit is always 0."""
+    return bit_map(sets.select(F.shiftrightunsigned("set_key", 1).alias("place")), "place", MAP_BITS)
+
+
 def _early_shingles(levels, targets: int, length: int, percent: int, bits=None):
     """The first n-grams of every set, packed by the task that will compare them.
 
     With ``bits``, only those of the sets that the map has, and only as many as
-    similar sets need to share one.
+    similar sets need to share one.  Each set then is in its own class of size and
+    a guest in the next, where it only meets larger ones and needs fewer n-grams;
+    an n-gram is a different number in each class.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,12 +219,20 @@ def _early_shingles(levels, targets: int, length: int, percent: int, bits=None):
                 items = _ordered(levels.value, shingles)
                 items = items[np.lexsort((items, text))]
                 keys = _set_keys(offsets, shingles)
-                first = n - _needed(n, percent) + (_more(n) if bits is None else 1)
-                if bits is not None:
-                    first[~_known(bits.value, keys)] = 0
-                early = np.arange(len(items)) - offsets[text] < first[text]
-                held.append((keys[text[early]], items[early]))
-                total += int(early.sum())
+                place = np.arange(len(items)) - offsets[text]
+                if bits is None:
+                    early = place < (n - _needed(n, percent) + _more(n))[text]
+                    held.append((keys[text[early]], items[early]))
+                    total += int(early.sum())
+                else:
+                    known = _known(bits.value, keys) & (n > 0)
+                    own = np.searchsorted(size_classes(int(n.max(initial=1)), percent), n, "right").astype(np.uint64)
+                    for guest, shared in ((0, _needed(n, percent)), (1, required_overlap(n, n, percent))):
+                        early = (place < (n - shared + 1)[text]) & known[text]
+                        of = text[early]
+                        in_class = words.mix(items[early] ^ words.mix(own[of] + np.uint64(guest)))
+                        held.append((keys[of] | np.uint64(guest), in_class))
+                        total += len(of)
                 if total >= BLOCK_SHINGLES:
                     yield packed()
                     total = 0
@@ -266,10 +297,17 @@ def _summed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each n-gram that several sets have, links from the least of them to the others."""
+    """For each n-gram that several sets have, links from the least of them to the others.
+
+    Guests alone are left out, since they meet in their own class.
+    """
     for keys, _, starts in _by_item(batches):
-        least = np.repeat(keys[starts], np.diff(np.append(starts, len(keys))))
-        links = np.unique(np.stack([keys, least])[:, keys != least], axis=1)
+        if not len(keys):
+            continue
+        n = np.diff(np.append(starts, len(keys)))
+        least = np.repeat(keys[starts], n)
+        at_home = np.repeat(np.logical_or.reduceat(keys & 1 == 0, starts), n)
+        links = np.unique(np.stack([keys, least])[:, (keys != least) & at_home], axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(links[0].copy()), pa.array(links[1].copy())], ["set_key", "low"])
 
 
@@ -310,6 +348,31 @@ def _link_group(percent: int):
     return run
 
 
+def _candidate_groups(texts: DataFrame, found: DataFrame, levels, length: int, percent: int) -> DataFrame:
+    """(set_key, component): groups of sets within which every pair of similar sets lies; a set can be in two."""
+    spark = texts.sparkSession
+    targets = 2 * partitions(spark)
+
+    def early(bits=None) -> DataFrame:
+        packed = _early_shingles(levels, targets, length, percent, bits)
+        return texts.mapInArrow(packed, "target int, keys binary, items binary").repartition(targets, "target")
+
+    # Similar sets share several of their first n-grams when a few more are looked
+    # at.  Sets that only have a passage in common with others mostly do not.
+    counts = early().mapInArrow(_shared_counts(targets), "target int, keys binary, counts binary")
+    counts = counts.repartition(targets, "target").mapInArrow(_summed_counts, "set_key long, shared long")
+    sizes = found.where("n_shingles > 0").select("set_key", "n_shingles").distinct()
+    least_shared = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
+    able = stored(counts.join(sizes, "set_key").where(F.col("shared") >= least_shared).select("set_key"), "similar-sets")
+    able_bits = spark.sparkContext.broadcast(_set_map(able))
+
+    # Sets that share an early n-gram belong to one group; a star around the
+    # least set of each n-gram holds the group together without naming pairs.
+    stars = early(able_bits).mapInArrow(_stars, "set_key long, low long")
+    groups = connected_components(stars, "candidate-groups")
+    return stored(groups.select(F.expr("node & -2").alias("set_key"), "component"), "candidate-groups")
+
+
 def near_duplicates(
     docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -325,7 +388,6 @@ def near_duplicates(
     ``doc_id`` and ``text`` are read; other columns do not matter.
     """
     spark = docs.sparkSession
-    targets = 2 * partitions(spark)
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = sent.select("text")
     found = stored(
@@ -333,27 +395,11 @@ def near_duplicates(
     )
     levels = spark.sparkContext.broadcast(_levels(found))
 
-    def early(bits=None) -> DataFrame:
-        packed = _early_shingles(levels, targets, length, percent, bits)
-        return texts.mapInArrow(packed, "target int, keys binary, items binary").repartition(targets, "target")
-
-    # Similar sets share several of their first n-grams when a few more are looked
-    # at.  Sets that only have a passage in common with others mostly do not.
-    counts = early().mapInArrow(_shared_counts(targets), "target int, keys binary, counts binary")
-    counts = counts.repartition(targets, "target").mapInArrow(_summed_counts, "set_key long, shared long")
-    sizes = found.where("n_shingles > 0").select("set_key", "n_shingles").distinct()
-    least_shared = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
-    able = stored(counts.join(sizes, "set_key").where(F.col("shared") >= least_shared).select("set_key"), "similar-sets")
-    able_bits = spark.sparkContext.broadcast(bit_map(able, "set_key", MAP_BITS))
-
-    # Sets that share an early n-gram belong to one group; a star around the
-    # least set of each n-gram holds the group together without naming pairs.
-    stars = early(able_bits).mapInArrow(_stars, "set_key long, low long")
-    groups = stored(connected_components(stars, "candidate-groups"), "candidate-groups")
-
-    bits = spark.sparkContext.broadcast(bit_map(groups, "node", MAP_BITS))
+    groups = _candidate_groups(texts, found, levels, length, percent)
+    bits = spark.sparkContext.broadcast(_set_map(groups))
     sets = texts.mapInArrow(_grouped_sets(levels, bits, length), "set_key long, n_shingles long, items binary")
-    grouped = sets.join(groups, sets.set_key == groups.node).drop("node")
+    # The sets are large, so the groups are sent to them unless there are very many.
+    grouped = sets.join(bounded_broadcast(groups, BROADCAST_GROUPS), "set_key")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
     grouped = spread_join(grouped, blocks, "component", "set_key").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))

@@ -107,6 +107,20 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_sets_of_very_different_size_are_not_candidates(spark, monkeypatch):
+    # Each text has the beginning of the one before and is twice as long, so no two are similar.
+    words = _prose(3, 1_000, 10**9).split()
+    texts = [(i, " ".join(words[:n])) for i, n in enumerate((60, 120, 240, 480, 960))]
+    found, plain = [], jaccard_join._candidate_groups
+    monkeypatch.setattr(jaccard_join, "_candidate_groups", lambda *given: found.append(plain(*given)) or found[0])
+    assert sorted(r.component_id for r in jaccard_join.near_duplicates(_docs(spark, texts)).collect()) == [0, 1, 2, 3, 4]
+    assert found[0].isEmpty()
+    least = jaccard_join.size_classes(3_000, 75)
+    for n in range(1, 3_000):
+        at = np.searchsorted(least, [n, -(-75 * n // 100)], "right")
+        assert at[0] - at[1] <= 1
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/ b", "été"), (2, None, "été"), (3, "http://c", None), (4, "http://d", ""), (5, "http://e", "x" * 300_000)]
     folder = fresh_location(spark, "test-archives")
