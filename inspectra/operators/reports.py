@@ -570,14 +570,16 @@ def vehicle_release_check(
     rows = silver.where(F.col("timestamp").isNotNull() & (F.col("defect_id") != UNKNOWN_CODE))
     rows = rows.join(bounded_broadcast(critical, max_broadcast_rows, bound=defects), F.col("defect_id") == F.col("_critical"), "left")
     ts, is_open = F.col("timestamp"), F.col("defect_id") != NO_DEFECT
-    # The greatest (time, flag) tells whether any row of the latest time has the flag.
+    # Plain times are combined by hashing, while a greatest (time, flag) would have the log sorted.
     latest = rows.groupBy("vin", "station_id").agg(
-        F.max(F.struct(ts.alias("at"), is_open.alias("flag"))).alias("open"),
-        F.max(F.struct(ts.alias("at"), (is_open & F.col("_critical").isNotNull()).alias("flag"))).alias("critical"),
+        F.max(ts).alias("_at"),
+        F.max(F.when(is_open, ts)).alias("_open_at"),
+        F.max(F.when(is_open & F.col("_critical").isNotNull(), ts)).alias("_critical_at"),
     )
     found = latest.groupBy("vin").agg(
-        F.count_if("open.flag").alias("_open"), F.count_if("critical.flag").alias("_severe"),
-        F.max("open.at").alias("last_inspected_at"),
+        F.count_if(F.col("_open_at") == F.col("_at")).alias("_open"),
+        F.count_if(F.col("_critical_at") == F.col("_at")).alias("_severe"),
+        F.max("_at").alias("last_inspected_at"),
     )
     return vehicles.select("vin").distinct().join(found, "vin", "left").select(
         "vin",
