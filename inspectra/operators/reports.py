@@ -538,18 +538,27 @@ def defects_found_together(
 def waits_between_stations(
     silver: DataFrame, vehicles: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """Per pair of stations that vehicles visit one after the other: moves, and mean, median and longest wait."""
+    """Per pair of stations that vehicles visit one after the other: moves, and mean, median and longest wait.
+
+    The median is exact: it is read off the pair's counts per wait, so no task
+    holds all waits of its pairs.
+    """
     visits = silver.select("vin", "timestamp", "station_id").dropna()
-    visits = _of_vehicles(visits, vehicles, max_broadcast_rows).distinct()
     order = Window.partitionBy("vin").orderBy("timestamp", "station_id")
-    moves = visits.select(
+    # Repeated rows of a visit are neighbours in the order that the moves need anyway.
+    visit = F.struct("timestamp", "station_id")
+    visits = _of_vehicles(visits, vehicles, max_broadcast_rows).withColumn("_new", ~visit.eqNullSafe(F.lag(visit).over(order)))
+    moves = visits.where("_new").select(
         F.col("station_id").alias("from_station_id"),
         F.lead("station_id").over(order).alias("to_station_id"),
         F.timestamp_diff("SECOND", F.col("timestamp"), F.lead("timestamp").over(order)).alias("wait"),
     ).where(F.col("to_station_id").isNotNull())
-    agg = moves.groupBy("from_station_id", "to_station_id").agg(
-        F.count(F.lit(1)).alias("moves"), F.sum("wait").alias("_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY wait)").cast("long").alias("median_wait_seconds"),
+    stations = ["from_station_id", "to_station_id"]
+    counts = moves.groupBy(*stations, "wait").agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.withColumn("upto", F.sum("n").over(Window.partitionBy(*stations).orderBy("wait")))
+    totals = counts.groupBy(*stations).agg(F.sum("n").alias("moves"), F.sum(F.col("wait") * F.col("n")).alias("_s"))
+    agg = placed.join(F.broadcast(totals), stations).groupBy(*stations, "moves", "_s").agg(
+        F.min(F.when(F.col("upto") * 2 >= F.col("moves"), F.col("wait"))).alias("median_wait_seconds"),
         F.max("wait").alias("longest_wait_seconds"),
     )
     return agg.select(

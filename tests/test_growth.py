@@ -29,3 +29,10 @@ def _plan(df) -> str:
 def test_release_check_does_not_sort_the_log_to_combine_it(spark):
     silver, master, _, defects = _tables(spark)
     assert "SortAggregate" not in _plan(reports.vehicle_release_check(silver, master, defects))
+
+
+def test_waits_hold_no_list_of_all_waits(spark):
+    silver, master, _, _ = _tables(spark)
+    found = reports.waits_between_stations(silver.union(silver), master)
+    assert "percentile" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {("s0", "s1", 8, 3.0, 3, 3), ("s1", "s0", 6, 3.0, 3, 3)}
