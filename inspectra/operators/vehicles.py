@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,6 @@ from inspectra.functions.columns import share
 from inspectra.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 VIN_LENGTH = 17
-# Vehicles numbered together, and the bits of one of Spark's bit maps.
-GROUP_VEHICLES = 16_384
-MAP_BITS = 32_768
 
 
 def vehicle_totals(
@@ -28,8 +23,8 @@ def vehicle_totals(
 
     A vehicle counts once in each subtotal, so they are not sums.  The log is
     reduced to one row per vehicle with the months and zones it was seen in.
-    Vehicles are then numbered, and each month, zone and model becomes bit maps
-    of its vehicles; subtotals combine the maps, not the rows.
+    From these the vehicle names every total it belongs to once, and the names
+    are counted.
     """
     zones = station.where("station_id IS NOT NULL").select(F.col("station_id").alias("_station"), "zone_name").distinct()
     placed = fact.where("vin IS NOT NULL").select(
@@ -39,29 +34,28 @@ def vehicle_totals(
     seen = placed.groupBy("vin").agg(F.collect_set(F.struct("month", "zone_name", "is_defective_flag")).alias("seen"))
     models = vehicle.where("vin IS NOT NULL").groupBy("vin").agg(F.collect_set(F.struct("model")).alias("models"))
 
-    groups = max(1, -(-vehicle.count() // GROUP_VEHICLES))
-    numbered = (
-        seen.join(models, "vin")
-        .withColumn("part", F.pmod(F.xxhash64("vin"), F.lit(groups)))
-        .withColumn("number", F.expr("row_number() OVER (PARTITION BY part ORDER BY vin) - 1"))
-        .select("part", "number", F.explode("seen").alias("s"), "models")
-        .select("part", F.expr(f"number DIV {MAP_BITS}").alias("map"), F.expr(f"number % {MAP_BITS}").alias("bit"),
-                "s.month", "s.zone_name", "s.is_defective_flag", F.inline("models"))
-    )
-    keys = ["month", "zone_name", "model"]
-    maps = numbered.groupBy("part", "map", *keys).agg(
-        F.bitmap_construct_agg("bit").alias("inspected"),
-        F.bitmap_construct_agg(F.when(F.col("is_defective_flag") == 1, F.col("bit"))).alias("defective"),
-    )
-    subtotals = [["part", "map", *kept] for n in range(len(keys) + 1) for kept in combinations(keys, n)]
-    flags = {"all_months": "month", "all_zones": "zone_name", "all_models": "model"}
-    counted = maps.groupingSets(subtotals, "part", "map", *keys).agg(
-        *[(F.grouping(column) == 1).alias(flag) for flag, column in flags.items()],
-        F.bitmap_count(F.bitmap_or_agg("inspected")).alias("inspected"),
-        F.bitmap_count(F.bitmap_or_agg("defective")).alias("defective"),
+    def totals(rows: str) -> str:
+        """The distinct totals over months and zones that rows of a vehicle belong to."""
+        kept = [
+            f"named_struct('month', {month}, 'zone_name', {zone}, 'all_months', {month != 's.month'}, 'all_zones', {zone != 's.zone_name'})"
+            for month in ("s.month", "CAST(NULL AS INT)") for zone in ("s.zone_name", "CAST(NULL AS STRING)")
+        ]
+        return f"array_distinct(flatten(transform({rows}, s -> array({', '.join(kept)}))))"
+
+    defective = totals("filter(seen, s -> s.is_defective_flag = 1)")
+    named = seen.join(models, "vin").select(
+        F.expr(
+            f"concat(transform({totals('seen')}, t -> named_struct('of', t, 'inspected', 1L, 'defective', 0L)), "
+            f"transform({defective}, t -> named_struct('of', t, 'inspected', 0L, 'defective', 1L)))"
+        ).alias("totals"),
+        F.expr(
+            "concat(transform(models, m -> named_struct('model', m.model, 'all_models', false)), "
+            "array(named_struct('model', CAST(NULL AS STRING), 'all_models', true)))"
+        ).alias("models"),
     )
+    counted = named.select(F.inline("totals"), "models").select("of.*", "inspected", "defective", F.inline("models"))
     return (
-        counted.groupBy(*keys, *flags)
+        counted.groupBy("month", "zone_name", "model", "all_months", "all_zones", "all_models")
         .agg(F.sum("inspected").alias("vehicles_inspected"), F.sum("defective").alias("vehicles_defective"))
         .withColumn("defective_share", share("vehicles_defective", "vehicles_inspected"))
     )

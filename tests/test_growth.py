@@ -36,3 +36,8 @@ def test_waits_hold_no_list_of_all_waits(spark):
     found = reports.waits_between_stations(silver.union(silver), master)
     assert "percentile" not in _plan(found)
     assert {tuple(r) for r in found.collect()} == {("s0", "s1", 8, 3.0, 3, 3), ("s1", "s0", 6, 3.0, 3, 3)}
+
+
+def test_vehicle_totals_keep_no_map_of_all_vehicles(spark):
+    silver, master, stations, _ = _tables(spark)
+    assert "bitmap" not in _plan(vehicles.vehicle_totals(star.fact_inspections(silver), master, stations))

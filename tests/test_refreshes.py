@@ -195,8 +195,7 @@ def test_misread_numbers_are_matched_only_when_unambiguous(spark):
     }
 
 
-def test_vehicle_totals_count_each_vehicle_once(spark, monkeypatch):
-    monkeypatch.setattr(vehicles, "GROUP_VEHICLES", 2)
+def test_vehicle_totals_count_each_vehicle_once(spark):
     fact = spark.createDataFrame(
         [("v1", "A", 20260301, 0), ("v1", "A", 20260301, 0), ("v1", "B", 20260402, 1), ("v2", "A", None, 0), ("v3", "X", 20260301, 1),
          ("unknown", "A", 20260301, 1), (None, "A", 20260301, 1)],
