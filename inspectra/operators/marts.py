@@ -80,9 +80,8 @@ def weighted_star(
     One row per fact row and distinct combination of the requested
     attributes of its matches (by default model and colour, station id and
     zone, severity); ``w`` is how many star rows that combination stands for.
-    The four marts are sums over these rows, so a pipeline can join the fact
-    once (one shuffle of the fact by vin at most) and aggregate every mart in
-    a single pass (:func:`mart_totals`).  A single mart asks only for the
+    The four marts are sums over these rows, so a pipeline can aggregate every
+    mart in a single pass (:func:`mart_rows` and :func:`mart_totals`).  A single mart asks only for the
     attributes it groups by, which keeps its lookups as small as possible.
     """
     out = attach_weight(fact, defect, "defect_id", defect_attrs, "_wd", max_broadcast_rows)
@@ -91,6 +90,24 @@ def weighted_star(
     return out.withColumn("w", F.col("_wd") * F.col("_ws") * F.col("_wv")).drop("_wd", "_ws", "_wv")
 
 
+def mart_rows(
+    fact: DataFrame,
+    vehicle: DataFrame,
+    station: DataFrame,
+    defect: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Weighted star rows for all four marts, where only defective ones have their vehicle's model and colour.
+
+    No mart groups other rows by these.  So a vehicle master too large to
+    broadcast has only the defective part of the fact shuffled by vin.
+    """
+    flagged = F.coalesce(F.col("is_defective_flag") == 1, F.lit(False))
+    defective = weighted_star(fact.where(flagged), vehicle, station, defect, max_broadcast_rows)
+    others = weighted_star(fact.where(~flagged), vehicle, station, defect, max_broadcast_rows, vehicle_attrs=())
+    return defective.unionByName(others, allowMissingColumns=True)
+
+
 def _wsum(cond: Column) -> Column:
     """Weighted count of the rows where ``cond`` holds (0 when none)."""
     return F.coalesce(F.sum(F.when(cond, F.col("w")).otherwise(F.lit(0))), F.lit(0)).cast("long")

@@ -334,7 +334,7 @@ def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     vehicle, station, defect = _dims(spark, root)
     fact = _fact(spark, root)
     location = fresh_location(spark, "mart-totals")
-    tables.write_table(marts.mart_totals(marts.weighted_star(fact, vehicle, station, defect)), location, overwrite_schema=True)
+    tables.write_table(marts.mart_totals(marts.mart_rows(fact, vehicle, station, defect)), location, overwrite_schema=True)
     built = marts.split_marts(tables.read_table(spark, location))
     return reports.mart_reconciliation(
         _raw(spark, root, INSPECTION_LOGS),

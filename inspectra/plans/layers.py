@@ -160,8 +160,7 @@ def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     stored, one-pass version of the same tables.
     """
     gold = build_gold_tables(silver)
-    weighted = marts.weighted_star(gold["fact_inspections"], gold["dim_vehicle"], gold["dim_station"],
-                                   gold["dim_defect"])
+    weighted = marts.mart_rows(gold["fact_inspections"], gold["dim_vehicle"], gold["dim_station"], gold["dim_defect"])
     gold.update({
         "agg_daily_defects_by_model": marts.daily_defects_by_model(weighted),
         "agg_station_bottlenecks": marts.station_bottlenecks(weighted),
@@ -207,7 +206,7 @@ def write_marts(fact: DataFrame, gold_root: str, write: TableWriter, fmt: str =
     spark = fact.sparkSession
     totals_path = table_path(gold_root, MART_TOTALS)
     dims = [read_table(spark, table_path(gold_root, n), fmt) for n in ("dim_vehicle", "dim_station", "dim_defect")]
-    write_table(marts.mart_totals(marts.weighted_star(fact, *dims)), totals_path, fmt, overwrite_schema=True)
+    write_table(marts.mart_totals(marts.mart_rows(fact, *dims)), totals_path, fmt, overwrite_schema=True)
     for name, df in marts.split_marts(read_table(spark, totals_path, fmt)).items():
         write(name, df)
 

@@ -41,3 +41,14 @@ def test_waits_hold_no_list_of_all_waits(spark):
 def test_vehicle_totals_keep_no_map_of_all_vehicles(spark):
     silver, master, stations, _ = _tables(spark)
     assert "bitmap" not in _plan(vehicles.vehicle_totals(star.fact_inspections(silver), master, stations))
+
+
+def test_only_defective_rows_look_up_vehicle_attributes(spark):
+    silver, *dims = _tables(spark)
+    fact = star.fact_inspections(silver)
+    rows = marts.mart_rows(fact, *dims, max_broadcast_rows=0)
+    assert rows.where("is_defective_flag = 0 AND model IS NOT NULL").isEmpty()
+    assert not rows.where("is_defective_flag = 1 AND model IS NOT NULL").isEmpty()
+    plain = marts.split_marts(marts.mart_totals(marts.weighted_star(fact, *dims)))
+    for name, mart in marts.split_marts(marts.mart_totals(rows)).items():
+        assert sorted(map(str, mart.collect())) == sorted(map(str, plain[name].collect()))
