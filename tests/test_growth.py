@@ -35,7 +35,8 @@ def test_waits_hold_no_list_of_all_waits(spark):
     silver, master, _, _ = _tables(spark)
     found = reports.waits_between_stations(silver.union(silver), master)
     assert "percentile" not in _plan(found)
-    assert {tuple(r) for r in found.collect()} == {("s0", "s1", 8, 3.0, 3, 3), ("s1", "s0", 6, 3.0, 3, 3)}
+    # Two vehicles with eight visits each, three minutes apart and at alternate stations.
+    assert {tuple(r) for r in found.collect()} == {("s0", "s1", 7, 180.0, 180, 180), ("s1", "s0", 7, 180.0, 180, 180)}
 
 
 def test_vehicle_totals_keep_no_map_of_all_vehicles(spark):
