@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import words
-from inspectra.llm.tables import stored, table
+from inspectra.llm.tables import map_batches, stored, table
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -116,8 +116,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     windows = stored(
-        items.where("item_id IS NOT NULL").mapInArrow(
-            _benchmark_windows(WINDOW_WORDS, GRAM_WORDS), "item_id long, length long, window long, mark long"
+        map_batches(
+            items.where("item_id IS NOT NULL"), _benchmark_windows(WINDOW_WORDS, GRAM_WORDS),
+            "item_id long, length long, window long, mark long"
         ),
         "benchmark-windows",
     )
@@ -135,7 +136,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = [r["length"] for r in windows.where(F.col("length") < WINDOW_WORDS).select("length").distinct().collect()]
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = texts.mapInArrow(
+    found = map_batches(
+        texts,
         _candidates(bits, short, WINDOW_WORDS, GRAM_WORDS),
         "doc_id long, n_words long, starts array<long>, lengths array<long>, windows array<long>",
     )

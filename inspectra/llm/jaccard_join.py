@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from inspectra.llm import set_trie, words
 from inspectra.llm.set_trie import required_overlap
-from inspectra.llm.tables import bit_map, connected_components, partitions, spread_join, stored, table
+from inspectra.llm.tables import bit_map, connected_components, map_batches, partitions, spread_join, stored, table
 from inspectra.session import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -355,12 +355,12 @@ def _candidate_groups(texts: DataFrame, found: DataFrame, levels, length: int, p
 
     def early(bits=None) -> DataFrame:
         packed = _early_shingles(levels, targets, length, percent, bits)
-        return texts.mapInArrow(packed, "target int, keys binary, items binary").repartition(targets, "target")
+        return map_batches(texts, packed, "target int, keys binary, items binary").repartition(targets, "target")
 
     # Similar sets share several of their first n-grams when a few more are looked
     # at.  Sets that only have a passage in common with others mostly do not.
-    counts = early().mapInArrow(_shared_counts(targets), "target int, keys binary, counts binary")
-    counts = counts.repartition(targets, "target").mapInArrow(_summed_counts, "set_key long, shared long")
+    counts = map_batches(early(), _shared_counts(targets), "target int, keys binary, counts binary")
+    counts = map_batches(counts.repartition(targets, "target"), _summed_counts, "set_key long, shared long")
     sizes = found.where("n_shingles > 0").select("set_key", "n_shingles").distinct()
     least_shared = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
     able = stored(counts.join(sizes, "set_key").where(F.col("shared") >= least_shared).select("set_key"), "similar-sets")
@@ -368,7 +368,7 @@ def _candidate_groups(texts: DataFrame, found: DataFrame, levels, length: int, p
 
     # Sets that share an early n-gram belong to one group; a star around the
     # least set of each n-gram holds the group together without naming pairs.
-    stars = early(able_bits).mapInArrow(_stars, "set_key long, low long")
+    stars = map_batches(early(able_bits), _stars, "set_key long, low long")
     groups = connected_components(stars, "candidate-groups")
     return stored(groups.select(F.expr("node & -2").alias("set_key"), "component"), "candidate-groups")
 
@@ -391,13 +391,13 @@ def near_duplicates(
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = sent.select("text")
     found = stored(
-        sent.mapInArrow(_members(length), "doc_id long, set_key long, n_shingles long, chunk int, counts binary"), "set-keys"
+        map_batches(sent, _members(length), "doc_id long, set_key long, n_shingles long, chunk int, counts binary"), "set-keys"
     )
     levels = spark.sparkContext.broadcast(_levels(found))
 
     groups = _candidate_groups(texts, found, levels, length, percent)
     bits = spark.sparkContext.broadcast(_set_map(groups))
-    sets = texts.mapInArrow(_grouped_sets(levels, bits, length), "set_key long, n_shingles long, items binary")
+    sets = map_batches(texts, _grouped_sets(levels, bits, length), "set_key long, n_shingles long, items binary")
     # The sets are large, so the groups are sent to them unless there are very many.
     grouped = sets.join(bounded_broadcast(groups, BROADCAST_GROUPS), "set_key")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import words
-from inspectra.llm.tables import stored, table
+from inspectra.llm.tables import map_batches, stored, table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -277,7 +277,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> Da
     sent = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    pieces = stored(sent.mapInArrow(_pieces(tokenizer, capacity), PIECE), "pieces")
+    pieces = stored(map_batches(sent, _pieces(tokenizer, capacity), PIECE), "pieces")
 
     # Number the pieces of each length across tasks: a task's own numbers and what came before it.
     sizes = pieces.groupBy("length", "task").count()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from inspectra.session import fresh_location
 
@@ -31,6 +33,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def returning_memory(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``run`` followed by handing Arrow's unused memory back to the system.
+
+    Python workers outlive their tasks, and Arrow keeps what the largest batches
+    took for later ones, in every worker that is waiting for its next task.
+    """
+
+    def tidy(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidy
+
+
+def map_batches(df: DataFrame, run: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow``, whose workers keep no memory of a task that is done."""
+    return df.mapInArrow(returning_memory(run), schema)
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which its owner fits to the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

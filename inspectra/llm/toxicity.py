@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from inspectra.llm import words
-from inspectra.llm.tables import table
+from inspectra.llm.tables import map_batches, table
 from inspectra.llm.word_scores import WordScores, character_grams
 
 GRAMS = (3, 4, 5)
@@ -148,7 +148,7 @@ def score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*kept, column])
 
     # A new schema, since adding to that of ``sent`` would change it.
-    return sent.mapInArrow(run, StructType([*sent.schema, StructField(column, DoubleType())]))
+    return map_batches(sent, run, StructType([*sent.schema, StructField(column, DoubleType())]))
 
 
 def _held_out() -> Column:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inspectra.llm import licenses, lyndon, periodic_runs, source_divergence
 from inspectra.llm.license_rules import ANCHORS, NAMES, PHRASES, rules
+from inspectra.llm.tables import returning_memory
 
 DOCS = "doc_id long, text string, lang string, source string, runs string, words string, term string, licenses string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -196,3 +200,17 @@ def test_run_digests_name_the_longest_run(spark):
     assert tuple(found[1])[1:6] == (2, 6, 10, 2, 5000)
     assert tuple(found[2])[1:6] == (0, None, None, None, None)
     assert periodic_runs.collapse_runs(_docs(spark, [])).collect() == []
+
+
+def test_a_waiting_worker_keeps_no_memory_of_its_last_batches():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def run(batches):
+        held = [pa.array([str(n) for n in range(100_000)]) for _ in range(100)]
+        yield from batches
+        del held
+
+    before = resident()
+    assert list(returning_memory(run)(iter([]))) == []
+    assert resident() - before < 40_000_000
