@@ -20,6 +20,7 @@ from inspectra.plans.layers import (
     SILVER,
     build_gold_tables,
     by_event_day,
+    dealt_by_date,
     read_silver,
     require_delivery_name,
     write_marts,
@@ -34,10 +35,10 @@ def _on(days: list[int | None], column: str) -> Column:
     return known | F.col(column).isNull() if None in days else known
 
 
-def _write_days(df: DataFrame, path: str) -> None:
-    """Replace the stored days that ``df`` has; other days keep their files."""
-    dealt = df.hint("rebalance", "date_key")
-    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(path)
+def _write_days(gold_root: str, name: str, df: DataFrame) -> None:
+    """Replace the days of a Gold table that ``df`` has; other days keep their files."""
+    writer = dealt_by_date(name, df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("date_key").parquet(table_path(gold_root, name))
 
 
 def add_delivery(spark: SparkSession, logs: DataFrame, warehouse_root: str, delivery: str) -> list[int | None]:
@@ -72,9 +73,9 @@ def add_delivery(spark: SparkSession, logs: DataFrame, warehouse_root: str, deli
     touched = read_table(spark, log_path).where(_on(days, EVENT_DAY)).drop(DELIVERY, EVENT_DAY)
     rebuilt = build_gold_tables(tables | {INSPECTION_LOGS: touched})
     for name in ("dim_date", GOLD_FACT):
-        _write_days(rebuilt[name], table_path(gold_root, name))
+        _write_days(gold_root, name, rebuilt[name])
     fact = read_table(spark, table_path(gold_root, GOLD_FACT)).where(_on(days, "date_key"))
-    write_marts(fact, gold_root, lambda name, df: _write_days(df, table_path(gold_root, name)))
+    write_marts(fact, gold_root, lambda name, df: _write_days(gold_root, name, df))
     return days
 
 

@@ -83,6 +83,15 @@ def by_event_day(silver_log: DataFrame) -> DataFrame:
     return silver_log.withColumn(EVENT_DAY, date_key("timestamp")).hint("rebalance", EVENT_DAY)
 
 
+def dealt_by_date(name: str, df: DataFrame) -> DataFrame:
+    """Rows of the Gold table ``name``, ready to be written into a folder for each date.
+
+    The fact is as large as the Silver log and comes from files of one event day
+    each, so its tasks write few days as they are; it is not shuffled again.
+    """
+    return df if name == GOLD_FACT else df.hint("rebalance", "date_key")
+
+
 def bronze_to_silver(
     spark: SparkSession,
     bronze_root: str,
@@ -183,12 +192,12 @@ def silver_to_gold(
     The marts are computed from the stored Gold fact and dimensions in one
     aggregation pass, so the Silver log is read twice in all (date dimension
     and fact) and the fact once for all marts.  Each Gold write replaces rows
-    and schema.  With ``by_day``, tables that have event days are stored in one
-    folder for each day.
+    and schema.  With ``by_day``, which needs a Silver log kept by delivery, tables
+    that have event days are stored in one folder for each day.
     """
     def write(name: str, df: DataFrame) -> None:
         days = by_day and name in DAY_TABLES
-        df = df.hint("rebalance", "date_key") if days else df
+        df = dealt_by_date(name, df) if days else df
         write_table(df, table_path(gold_root, name), fmt, overwrite_schema=True, partition_by=["date_key"] if days else None)
         _written(on_table_written, GOLD, name)
 

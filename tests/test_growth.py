@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from inspectra.operators import marts, reports, star, vehicles
+from inspectra.plans import layers
+from inspectra.schemas import GOLD_FACT
+from inspectra.session import fresh_location
 
 SILVER = (
     "inspection_id long, vin string, station_id string, defect_id string, inspection_duration_seconds long, "
@@ -53,3 +56,12 @@ def test_only_defective_rows_look_up_vehicle_attributes(spark):
     plain = marts.split_marts(marts.mart_totals(marts.weighted_star(fact, *dims)))
     for name, mart in marts.split_marts(marts.mart_totals(rows)).items():
         assert sorted(map(str, mart.collect())) == sorted(map(str, plain[name].collect()))
+
+
+def test_the_fact_of_a_log_kept_by_day_is_not_shuffled_again(spark):
+    silver, *_ = _tables(spark)
+    place = fresh_location(spark, "silver-log")
+    layers.by_event_day(silver).write.partitionBy(layers.EVENT_DAY).parquet(place)
+    fact = star.fact_inspections(spark.read.parquet(place))
+    assert "Exchange" not in _plan(layers.dealt_by_date(GOLD_FACT, fact))
+    assert "Exchange" in _plan(layers.dealt_by_date("dim_date", fact))
